@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frota import session
 from frota.operators import clean, marts, reports
-from frota.sources import tables
+from frota.plans import builds
+from frota.plans.store import TableStore
+from frota.sources import landing, payloads, tables
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +79,97 @@ def line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_with_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     pings = _clean(spark, data_dir)
     return reports.lines_with_trips(marts.lines_compact(pings), marts.trips_compact(pings))
+
+
+# --------------------------------------------------------------------------- stored layers and builds
+
+
+def _store(spark: SparkSession, job: str) -> TableStore:
+    return TableStore(spark, session.new_run_dir(spark, job))
+
+
+def clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean pings, written once (partitioned by event date) for every mart to read."""
+    session.prepare(spark)
+    store = _store(spark, "clean_pings")
+    return builds.store_clean_pings(store, tables.landed_pings(spark, data_dir))
+
+
+def full_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    store = _store(spark, "full_marts_build")
+    return builds.full_marts_build(spark, tables.landed_pings(spark, data_dir), store)
+
+
+def compact_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    store = _store(spark, "compact_marts_build")
+    stored = builds.store_clean_pings(store, tables.landed_pings(spark, data_dir))
+    return builds.compact_marts_build(spark, stored, store)
+
+
+def validate_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    raw = tables.landed_pings(spark, data_dir)
+    layers = {"raw": raw, "clean": clean.clean_pings(raw)}
+    return builds.validate_layers(spark, tables.check_rules(spark, data_dir), layers)
+
+
+def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    store = _store(spark, "batch_refresh")
+    return builds.batch_refresh(spark, tables.landed_pings(spark, data_dir),
+                                tables.feed_payloads(spark, data_dir), store)
+
+
+# --------------------------------------------------------------------------- feed responses
+
+
+def payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return payloads.payload_flatten(tables.feed_payloads(spark, data_dir))
+
+
+def land_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed's records as a header CSV batch; returns the landed records."""
+    session.prepare(spark)
+    feed = tables.feed_payloads(spark, data_dir)
+    root = session.new_run_dir(spark, "land_payloads")
+    builds.land_payloads(spark, feed, f"{root}/landing", quarantine_dir=f"{root}/quarantine")
+    return payloads.landing_records(feed)
+
+
+def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return payloads.payload_quarantine(tables.feed_payloads(spark, data_dir))
+
+
+def payload_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return payloads.payload_schema_audit(tables.feed_payloads(spark, data_dir))
+
+
+def normalize_mixed_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture times read from mixed formats; rejected texts are also stored."""
+    session.prepare(spark)
+    result = payloads.normalize_mixed_times(tables.feed_payloads(spark, data_dir))
+    rejects = session.new_run_dir(spark, "normalize_mixed_times")
+    result.filter("rejeitado").write.mode("errorifexists").parquet(f"{rejects}/rejects")
+    return result
+
+
+# --------------------------------------------------------------------------- landing CSV files
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return landing.csv_scan(tables.landing_csv(spark, data_dir))
+
+
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed and short landing records; also stored as a quarantine table."""
+    session.prepare(spark)
+    result = landing.csv_quarantine(tables.landing_csv(spark, data_dir))
+    out = session.new_run_dir(spark, "csv_quarantine")
+    result.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return result
