@@ -10,9 +10,10 @@ wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from frota import session
-from frota.operators import clean, marts, reports
+from frota.operators import analytics, clean, identity, marts, quality, reports
 from frota.plans import builds
 from frota.plans.store import TableStore
 from frota.sources import landing, payloads, tables
@@ -173,3 +174,158 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     out = session.new_run_dir(spark, "csv_quarantine")
     result.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return result
+
+
+# --------------------------------------------------------------------------- data-quality checks
+
+
+def _check_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    raw = tables.landed_pings(spark, data_dir)
+    return {"raw": clean.bronze_typed(raw), "clean": clean.clean_pings(raw)}
+
+
+def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing values of every declared raw and clean check; also stored."""
+    session.prepare(spark)
+    rules = tables.check_rules(spark, data_dir)
+    failures = quality.check_violations(rules, _check_layers(spark, data_dir))
+    out = session.new_run_dir(spark, "check_violations")
+    failures.write.mode("errorifexists").parquet(f"{out}/failures")
+    return spark.read.parquet(f"{out}/failures")
+
+
+def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary per declared raw and clean check, derived from the stored failures."""
+    session.prepare(spark)
+    rules = tables.check_rules(spark, data_dir)
+    failures = quality.check_violations(rules, _check_layers(spark, data_dir))
+    out = session.new_run_dir(spark, "check_suite")
+    failures.write.mode("errorifexists").parquet(f"{out}/failures")
+    return quality.check_suite(rules, spark.read.parquet(f"{out}/failures"))
+
+
+def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the four full marts; failing values are stored."""
+    pings = _clean(spark, data_dir)
+    summary, failures = quality.gold_checks({
+        "trips": marts.trips_full(pings), "lines": marts.lines_full(pings),
+        "vehicles": marts.vehicles_full(pings), "hourly": marts.hourly_full(pings)})
+    out = session.new_run_dir(spark, "gold_checks")
+    failures.write.mode("errorifexists").parquet(f"{out}/failures")
+    rules = quality.gold_rules(spark)
+    return quality.summarize(rules, spark.read.parquet(f"{out}/failures")).select(
+        F.col("camada").alias("tabela"), "coluna", "tipo", "falhas", "status")
+
+
+def check_geofence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_geofence(_clean(spark, data_dir))
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return quality.table_profile(tables.landed_pings(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- reports
+
+
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return analytics.load_summary(tables.landed_pings(spark, data_dir))
+
+
+def capture_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return analytics.capture_lag_report(tables.landed_pings(spark, data_dir))
+
+
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the newest landing file; the kept/dropped report is stored beside them."""
+    session.prepare(spark)
+    kept, report = analytics.latest_snapshot(tables.landed_pings(spark, data_dir))
+    out = session.new_run_dir(spark, "latest_snapshot")
+    report.write.mode("errorifexists").parquet(f"{out}/report")
+    return kept
+
+
+def vehicle_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return analytics.vehicle_latest_state(tables.landed_pings(spark, data_dir))
+
+
+def vehicle_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot versions per vehicle code, stored as a snapshot table."""
+    session.prepare(spark)
+    history = analytics.vehicle_state_history(tables.landed_pings(spark, data_dir))
+    store = _store(spark, "vehicle_state_history")
+    store.replace(history, "vehicle_snapshots")
+    return store.table("vehicle_snapshots")
+
+
+def repeated_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.repeated_captures(_clean(spark, data_dir))
+
+
+def plate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.plate_conflicts(_clean(spark, data_dir))
+
+
+def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.trailing_window(_clean(spark, data_dir))
+
+
+def hourly_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.hourly_local_time(_clean(spark, data_dir))
+
+
+def vehicle_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rollup, written partitioned by date and read back."""
+    rollup = analytics.vehicle_daily_rollup(_clean(spark, data_dir))
+    store = _store(spark, "vehicle_daily_rollup")
+    store.replace(rollup, "vehicle_daily_rollup", partition_by=["data_gps"])
+    return store.table("vehicle_daily_rollup").select(*rollup.columns)
+
+
+def line_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.line_hourly_metrics(_clean(spark, data_dir))
+
+
+def day_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.day_type_profile(_clean(spark, data_dir))
+
+
+def trip_duration_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.trip_duration_mix(marts.trips_full(_clean(spark, data_dir)))
+
+
+def fleet_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fleet_class_summary(marts.vehicles_full(_clean(spark, data_dir)))
+
+
+def speed_band_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.speed_band_by_line(_clean(spark, data_dir))
+
+
+def geofence_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.geofence_by_line(_clean(spark, data_dir))
+
+
+def daily_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_fleet_summary(_clean(spark, data_dir))
+
+
+def approx_hourly_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_hourly_fleet(_clean(spark, data_dir))
+
+
+def approx_line_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_line_fleet(_clean(spark, data_dir))
+
+
+def line_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.line_speed_percentiles(_clean(spark, data_dir))
+
+
+def fleet_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.shared_dir(spark)
+    return identity.fleet_identity_groups(_clean(spark, data_dir))
