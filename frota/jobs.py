@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from frota import session
 from frota.operators import analytics, clean, identity, marts, quality, reports
-from frota.plans import builds
+from frota.plans import builds, refresh
 from frota.plans.store import TableStore
 from frota.sources import landing, payloads, tables
+from frota.streaming import jobs as streams
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,3 +330,100 @@ def line_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     session.shared_dir(spark)
     return identity.fleet_identity_groups(_clean(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- layouts and refreshes
+
+
+def calendar_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean pings stored under year/month/day/hour folders; rows per folder."""
+    pings = _clean(spark, data_dir)
+    root = session.new_run_dir(spark, "calendar_partitions")
+    return refresh.calendar_partitions(pings, f"{root}/pings", grain="hour")
+
+
+def landing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    store = _store(spark, "landing_refresh")
+    return refresh.landing_refresh(store, tables.landed_pings(spark, data_dir), tables.feed_payloads(spark, data_dir))
+
+
+INCREMENTAL_TRIP_COLUMNS = [
+    "id_viagem", "codigo_veiculo", "placa_veiculo", "linha_brt", "sentido_trajeto", "descricao_trajeto",
+    "data_viagem", "hora_viagem", "total_registros_gps", "duracao_minutos", "velocidade_media",
+    "distancia_percorrida_km", "classificacao_duracao",
+]
+
+
+def incremental_trips_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip table kept current load by load, rebuilding only the touched dates.
+
+    Landing files are applied in modification order, grouped into one load per
+    week of modification so the run needs a few Spark jobs per load rather
+    than per file; the stored table is the same for any grouping.
+    """
+    session.prepare(spark)
+    trips = refresh.trips_refresh(_store(spark, "incremental_trips_merge"))
+    landed = tables.landed_pings(spark, data_dir)
+    refresh.merge_loads(trips, landed, F.date_format(F.date_trunc("week", "modificado_em"), "yyyy-MM-dd"),
+                        "modificado_em")
+    return trips.table("trips_full").select(*INCREMENTAL_TRIP_COLUMNS)
+
+
+# --------------------------------------------------------------------------- streams over the stored tables
+
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _stream_root(spark: SparkSession, job: str) -> str:
+    session.prepare(spark)
+    return session.new_run_dir(spark, job)
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "stream_ingest")
+    streams.stream_ingest(spark, data_dir, root, file_glob="feed_payloads.parquet",
+                          trigger=AVAILABLE_NOW, dev_trigger=AVAILABLE_NOW)
+    return streams.landed_records(spark, root)
+
+
+def stream_capture_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "stream_capture_batches")
+    store = streams.stream_capture_batches(spark, data_dir, root, file_glob="landed_pings.parquet",
+                                           trigger=AVAILABLE_NOW)
+    return store.table("capture_batches")
+
+
+def stream_clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "stream_clean_pings")
+    stored = streams.stream_clean_pings(spark, data_dir, root, file_glob="landed_pings.parquet",
+                                        trigger=AVAILABLE_NOW)
+    return stored.stored_clean().select(*streams.CLEAN_STREAM_COLUMNS)
+
+
+def stream_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "stream_hourly_refresh")
+    stored = streams.stream_hourly_refresh(spark, data_dir, root, file_glob="landed_pings.parquet",
+                                           trigger=AVAILABLE_NOW)
+    return stored.table("hourly_compact").select(*marts.hourly_compact_columns())
+
+
+def stream_trips_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "stream_trips_refresh")
+    stored = streams.stream_trips_refresh(spark, data_dir, root, file_glob="landed_pings.parquet",
+                                          trigger=AVAILABLE_NOW)
+    return stored.table("trips_full").select(*[c for c in INCREMENTAL_TRIP_COLUMNS if c != "id_viagem"])
+
+
+def stream_line_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "stream_line_dimension")
+    store = streams.stream_line_dimension(spark, data_dir, root, file_glob="landed_pings.parquet",
+                                          trigger=AVAILABLE_NOW)
+    return store.table("lines_compact")
+
+
+def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "stream_latest_state")
+    store = streams.stream_latest_state(spark, data_dir, root, file_glob="landed_pings.parquet",
+                                        trigger=AVAILABLE_NOW)
+    return store.table("latest_state")

@@ -135,6 +135,11 @@ def hourly_compact(clean: DataFrame) -> DataFrame:
     )
 
 
+def hourly_compact_columns() -> list[str]:
+    return ["data_gps", "hora_gps", "veiculos_ativos", "linhas_ativas", "total_registros", "velocidade_media",
+            "velocidade_minima", "velocidade_maxima", "velocidade_desvio_padrao", "veiculos_parados"]
+
+
 # --------------------------------------------------------------------------- full
 
 TRIP_KEYS = ["codigo_veiculo", "placa_veiculo", "linha_brt", "sentido_trajeto",

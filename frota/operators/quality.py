@@ -206,6 +206,12 @@ def check_geofence(clean: DataFrame) -> DataFrame:
             .groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("invalid_count")))
 
 
+def type_name(data_type: T.DataType) -> str:
+    """Lower-case type name; timestamps with or without a zone are both ``timestamp``."""
+    name = data_type.simpleString().lower()
+    return "timestamp" if name == "timestamp_ntz" else name
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """Per column, in table order: position, name, type, NULL count, and the
     table's row and column counts.  One aggregate scans the table once."""
@@ -213,7 +219,7 @@ def table_profile(df: DataFrame) -> DataFrame:
     stats = df.agg(F.count(F.lit(1)).alias("__linhas"),
                    *[F.count_if(F.col(f.name).isNull()).alias(f"__n{i}") for i, f in enumerate(fields)])
     entries = [F.struct(F.lit(i + 1).cast("long").alias("posicao"), F.lit(f.name).alias("coluna"),
-                        F.lit(f.dataType.simpleString().lower()).alias("tipo"),
+                        F.lit(type_name(f.dataType)).alias("tipo"),
                         F.col(f"__n{i}").alias("nulos"))
                for i, f in enumerate(fields)]
     return stats.select(F.explode(F.array(*entries)).alias("e"), "__linhas").select(
