@@ -12,22 +12,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from frota.schemas import TIME_FORMAT
 
 NULL_TOKEN = "~"
 SEPARATOR = "|"
 
 
 def key_part(col: Column, kind: str) -> Column:
-    """Render one key input as text that can be split back unambiguously."""
+    """Render one key input as text that can be split back unambiguously.
+
+    Strings are length-prefixed; timestamps are epoch microseconds; doubles
+    are whole millionths (``floor(x * 1e6 + 0.5)``), which tells apart any two
+    values rounded to 6 places or fewer.  All of it is integer or plain
+    double arithmetic, cheap inside generated code.
+    """
     if kind == "string":
         text = F.concat(F.length(col).cast("string"), F.lit(":"), col)
     elif kind == "timestamp":
-        text = F.date_format(col, TIME_FORMAT)
+        text = F.unix_micros(col).cast("string")
     elif kind == "double":
-        text = col.cast(T.DecimalType(18, 6)).cast("string")
+        text = F.floor(col * F.lit(1e6) + F.lit(0.5)).cast("string")
     elif kind in ("date", "long"):
         text = col.cast("string")
     else:

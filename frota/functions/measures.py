@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 def round_half_away(col: Column, places: int) -> Column:
     """Round to ``places`` decimals, halves away from zero.
 
-    Scaling first and rounding to an integer gives the same answer as the
-    usual SQL engines' ``round`` on doubles, independent of how the decimal
-    expansion of the double is printed.
+    The value is scaled, rounded to a whole number and scaled back, which is
+    what SQL engines' ``round`` on doubles computes.  The whole-number step
+    is ``floor(|y| + 0.5)``, corrected by one when the addition itself rounded
+    up (``|y|`` just below a half), so it is exact and stays in plain double
+    arithmetic inside generated code instead of going through a decimal per
+    value.  NaN and infinities pass through.
     """
-    scale = float(10 ** places)
-    return F.round(col * F.lit(scale)) / F.lit(scale)
+    scale = F.lit(float(10 ** places))
+    scaled = col * scale
+    size = F.abs(scaled)
+    whole = F.floor(size + F.lit(0.5)).cast("double")
+    whole = F.when(whole - size > F.lit(0.5), whole - F.lit(1.0)).otherwise(whole)
+    special = F.isnan(scaled) | (size == F.lit(float("inf")))
+    return F.when(special, scaled).otherwise(F.signum(scaled) * whole) / scale
 
 
 def safe_percent(part: Column, whole: Column) -> Column:

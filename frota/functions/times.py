@@ -26,6 +26,14 @@ def parse_time_strict(text: Column, what: str) -> Column:
     ).otherwise(parsed)
 
 
+def fail_unparsed(text: Column, parsed: Column, what: str) -> Column:
+    """``parsed``, failing the query where non-NULL ``text`` did not parse."""
+    return F.when(
+        text.isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit(f"{what}: not a {TIME_FORMAT} time: "), text)),
+    ).otherwise(parsed)
+
+
 def render_time(ts: Column) -> Column:
     """Timestamp as UTC ``yyyy-MM-dd HH:mm:ss`` text, fraction dropped."""
     return F.date_format(ts, TIME_FORMAT)

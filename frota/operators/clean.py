@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from frota.functions import keys, labels
 from frota.functions.measures import round_half_away
-from frota.functions.times import parse_time_lenient, parse_time_strict
+from frota.functions.times import fail_unparsed, parse_time_lenient
 from frota.schemas import CLEAN_COLUMNS
 
 
@@ -67,11 +67,16 @@ def clean_pings(raw: DataFrame) -> DataFrame:
     coordinates and a raw speed within 0-150.  Every kept row stays, repeats
     included.  A non-NULL time text that does not parse fails the query.
     """
-    event = parse_time_strict(F.col("dataHora"), "dataHora")
-    capture = parse_time_strict(F.col("timestamp_captura"), "timestamp_captura")
+    parsed = raw.filter(required_present()).select(
+        "*",
+        parse_time_lenient(F.col("dataHora")).alias("_evento"),
+        parse_time_lenient(F.col("timestamp_captura")).alias("_captura"),
+    )
+    event = fail_unparsed(F.col("dataHora"), F.col("_evento"), "dataHora")
+    capture = fail_unparsed(F.col("timestamp_captura"), F.col("_captura"), "timestamp_captura")
     cap_pe = F.col("capacidadePeVeiculo").cast("long")
     cap_sentado = F.col("capacidadeSentadoVeiculo").cast("long")
-    typed = raw.filter(required_present()).select(
+    typed = parsed.select(
         _trim("codigo").alias("codigo_veiculo"),
         F.upper(_trim("placa")).alias("placa_veiculo"),
         _trim("linha").alias("linha_brt"),

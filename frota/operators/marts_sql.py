@@ -8,6 +8,7 @@ differences are written to mean the same thing in both engines.
 
 # Clean pings: required fields, valid raw coordinates and speed, normalised text,
 # rounded position and speed, calendar fields and the injective row key.
+# Rounding is half away from zero of the scaled value, as DuckDB's round does.
 CLEAN_PINGS_SQL = """
 WITH base AS (
     SELECT * FROM landed_pings
@@ -49,11 +50,11 @@ SELECT
     is_valid_coordinates, is_valid_velocity,
     md5(concat_ws('|',
         coalesce(CAST(length(codigo_veiculo) AS VARCHAR) || ':' || codigo_veiculo, '~'),
-        coalesce(strftime(data_hora_gps, '%Y-%m-%d %H:%M:%S'), '~'),
-        coalesce(CAST(CAST(latitude AS DECIMAL(18, 6)) AS VARCHAR), '~'),
-        coalesce(CAST(CAST(longitude AS DECIMAL(18, 6)) AS VARCHAR), '~'),
-        coalesce(CAST(CAST(velocidade_kmh AS DECIMAL(18, 6)) AS VARCHAR), '~'),
-        coalesce(strftime(data_hora_captura, '%Y-%m-%d %H:%M:%S'), '~'))) AS id_registro
+        coalesce(CAST(epoch_us(data_hora_gps) AS VARCHAR), '~'),
+        coalesce(CAST(CAST(floor(latitude * 1000000.0 + 0.5) AS BIGINT) AS VARCHAR), '~'),
+        coalesce(CAST(CAST(floor(longitude * 1000000.0 + 0.5) AS BIGINT) AS VARCHAR), '~'),
+        coalesce(CAST(CAST(floor(velocidade_kmh * 1000000.0 + 0.5) AS BIGINT) AS VARCHAR), '~'),
+        coalesce(CAST(epoch_us(data_hora_captura) AS VARCHAR), '~'))) AS id_registro
 FROM typed
 WHERE is_valid_coordinates AND is_valid_velocity
 """
@@ -157,9 +158,9 @@ def _skey(*parts: tuple[str, str]) -> str:
         if kind == "string":
             text = f"CAST(length({col}) AS VARCHAR) || ':' || {col}"
         elif kind == "timestamp":
-            text = f"strftime({col}, '%Y-%m-%d %H:%M:%S')"
+            text = f"CAST(epoch_us({col}) AS VARCHAR)"
         elif kind == "double":
-            text = f"CAST(CAST({col} AS DECIMAL(18, 6)) AS VARCHAR)"
+            text = f"CAST(CAST(floor({col} * 1000000.0 + 0.5) AS BIGINT) AS VARCHAR)"
         else:
             text = f"CAST({col} AS VARCHAR)"
         rendered.append(f"coalesce({text}, '~')")
