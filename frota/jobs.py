@@ -20,22 +20,32 @@ from frota.sources import landing, payloads, tables
 from frota.streaming import jobs as streams
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed pings, spread over the cores when the stored table is small."""
+    session.prepare(spark)
+    return tables.spread_small(tables.landed_pings(spark, data_dir))
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return clean.clean_pings(tables.landed_pings(spark, data_dir))
+    return tables.spread_small(tables.feed_payloads(spark, data_dir))
+
+
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.clean_pings(_landed(spark, data_dir))
 
 
 def bronze_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed raw pings, published as the ``bronze_typed`` view."""
     session.prepare(spark)
-    view = clean.bronze_typed(tables.landed_pings(spark, data_dir))
+    view = clean.bronze_typed(_landed(spark, data_dir))
     view.createOrReplaceTempView("bronze_typed")
     return spark.table("bronze_typed")
 
 
 def clean_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return clean.clean_rejects(tables.landed_pings(spark, data_dir))
+    return clean.clean_rejects(_landed(spark, data_dir))
 
 
 def dedupe_clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +69,12 @@ def hourly_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.trips_full(_clean(spark, data_dir))
+    """Full trip fact, stored partitioned by day and clustered by line, then vehicle."""
+    trips = marts.trips_full(_clean(spark, data_dir))
+    store = _store(spark, "trips_full")
+    store.replace(trips, "trips_full", partition_by=["data_viagem"],
+                  cluster_by=["data_viagem", "linha_brt", "codigo_veiculo"])
+    return store.table("trips_full").select(*trips.columns)
 
 
 def lines_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +86,11 @@ def vehicles_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.hourly_full(_clean(spark, data_dir))
+    """Full hourly metrics, stored partitioned by day."""
+    hourly = marts.hourly_full(_clean(spark, data_dir))
+    store = _store(spark, "hourly_full")
+    store.replace(hourly, "hourly_full", partition_by=["data_analise"])
+    return store.table("hourly_full").select(*hourly.columns)
 
 
 def line_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,25 +113,25 @@ def clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean pings, written once (partitioned by event date) for every mart to read."""
     session.prepare(spark)
     store = _store(spark, "clean_pings")
-    return builds.store_clean_pings(store, tables.landed_pings(spark, data_dir))
+    return builds.store_clean_pings(store, _landed(spark, data_dir))
 
 
 def full_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     store = _store(spark, "full_marts_build")
-    return builds.full_marts_build(spark, tables.landed_pings(spark, data_dir), store)
+    return builds.full_marts_build(spark, _landed(spark, data_dir), store)
 
 
 def compact_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     store = _store(spark, "compact_marts_build")
-    stored = builds.store_clean_pings(store, tables.landed_pings(spark, data_dir))
+    stored = builds.store_clean_pings(store, _landed(spark, data_dir))
     return builds.compact_marts_build(spark, stored, store)
 
 
 def validate_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    raw = tables.landed_pings(spark, data_dir)
+    raw = _landed(spark, data_dir)
     layers = {"raw": raw, "clean": clean.clean_pings(raw)}
     return builds.validate_layers(spark, tables.check_rules(spark, data_dir), layers)
 
@@ -120,8 +139,8 @@ def validate_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     store = _store(spark, "batch_refresh")
-    return builds.batch_refresh(spark, tables.landed_pings(spark, data_dir),
-                                tables.feed_payloads(spark, data_dir), store)
+    return builds.batch_refresh(spark, _landed(spark, data_dir),
+                                _feed(spark, data_dir), store)
 
 
 # --------------------------------------------------------------------------- feed responses
@@ -129,13 +148,13 @@ def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return payloads.payload_flatten(tables.feed_payloads(spark, data_dir))
+    return payloads.payload_flatten(_feed(spark, data_dir))
 
 
 def land_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed's records as a header CSV batch; returns the landed records."""
     session.prepare(spark)
-    feed = tables.feed_payloads(spark, data_dir)
+    feed = _feed(spark, data_dir)
     root = session.new_run_dir(spark, "land_payloads")
     builds.land_payloads(spark, feed, f"{root}/landing", quarantine_dir=f"{root}/quarantine")
     return payloads.landing_records(feed)
@@ -143,18 +162,18 @@ def land_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return payloads.payload_quarantine(tables.feed_payloads(spark, data_dir))
+    return payloads.payload_quarantine(_feed(spark, data_dir))
 
 
 def payload_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return payloads.payload_schema_audit(tables.feed_payloads(spark, data_dir))
+    return payloads.payload_schema_audit(_feed(spark, data_dir))
 
 
 def normalize_mixed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture times read from mixed formats; rejected texts are also stored."""
     session.prepare(spark)
-    result = payloads.normalize_mixed_times(tables.feed_payloads(spark, data_dir))
+    result = payloads.normalize_mixed_times(_feed(spark, data_dir))
     rejects = session.new_run_dir(spark, "normalize_mixed_times")
     result.filter("rejeitado").write.mode("errorifexists").parquet(f"{rejects}/rejects")
     return result
@@ -181,7 +200,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _check_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    raw = tables.landed_pings(spark, data_dir)
+    raw = _landed(spark, data_dir)
     return {"raw": clean.bronze_typed(raw), "clean": clean.clean_pings(raw)}
 
 
@@ -224,7 +243,7 @@ def check_geofence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return quality.table_profile(tables.landed_pings(spark, data_dir))
+    return quality.table_profile(_landed(spark, data_dir))
 
 
 # --------------------------------------------------------------------------- reports
@@ -232,18 +251,18 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return analytics.load_summary(tables.landed_pings(spark, data_dir))
+    return analytics.load_summary(_landed(spark, data_dir))
 
 
 def capture_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return analytics.capture_lag_report(tables.landed_pings(spark, data_dir))
+    return analytics.capture_lag_report(_landed(spark, data_dir))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the newest landing file; the kept/dropped report is stored beside them."""
     session.prepare(spark)
-    kept, report = analytics.latest_snapshot(tables.landed_pings(spark, data_dir))
+    kept, report = analytics.latest_snapshot(_landed(spark, data_dir))
     out = session.new_run_dir(spark, "latest_snapshot")
     report.write.mode("errorifexists").parquet(f"{out}/report")
     return kept
@@ -251,13 +270,13 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return analytics.vehicle_latest_state(tables.landed_pings(spark, data_dir))
+    return analytics.vehicle_latest_state(_landed(spark, data_dir))
 
 
 def vehicle_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot versions per vehicle code, stored as a snapshot table."""
     session.prepare(spark)
-    history = analytics.vehicle_state_history(tables.landed_pings(spark, data_dir))
+    history = analytics.vehicle_state_history(_landed(spark, data_dir))
     store = _store(spark, "vehicle_state_history")
     store.replace(history, "vehicle_snapshots")
     return store.table("vehicle_snapshots")
@@ -345,7 +364,7 @@ def calendar_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     store = _store(spark, "landing_refresh")
-    return refresh.landing_refresh(store, tables.landed_pings(spark, data_dir), tables.feed_payloads(spark, data_dir))
+    return refresh.landing_refresh(store, _landed(spark, data_dir), _feed(spark, data_dir))
 
 
 INCREMENTAL_TRIP_COLUMNS = [
@@ -364,7 +383,7 @@ def incremental_trips_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     session.prepare(spark)
     trips = refresh.trips_refresh(_store(spark, "incremental_trips_merge"))
-    landed = tables.landed_pings(spark, data_dir)
+    landed = _landed(spark, data_dir)
     refresh.merge_loads(trips, landed, F.date_format(F.date_trunc("week", "modificado_em"), "yyyy-MM-dd"),
                         "modificado_em")
     return trips.table("trips_full").select(*INCREMENTAL_TRIP_COLUMNS)

@@ -11,11 +11,13 @@ every table equal to a full rebuild, late rows included.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from frota import session
 from frota.operators import clean, marts
 from frota.plans.store import TableStore
 from frota.schemas import CLEAN_COLUMNS, RAW_COLUMNS
@@ -82,21 +84,37 @@ def landing_refresh(store: TableStore, landed: DataFrame, feed: DataFrame, table
 # --------------------------------------------------------------------------- per-load refresh
 
 
+@dataclass
+class MartSpec:
+    """How a date-partitioned mart is rebuilt: its builder over clean pings,
+    its date column and, when its groups never cross a clock hour, its hour
+    column (then only touched hours are rebuilt)."""
+
+    builder: Callable[[DataFrame], DataFrame]
+    date_col: str
+    hour_col: str | None = None
+
+
 class DateRefresh:
     """Keep date-partitioned marts equal to a full rebuild as loads arrive.
 
-    ``marts`` maps a table name to (builder over clean pings, date column of
-    its output).  ``apply(load_id, raw)`` stores the load's clean pings under
-    ``data_gps`` and ``carga``, rebuilds every touched date of every mart from
-    all stored pings of that date, and records the load as done.
+    ``apply(load_id, raw)`` stores the load's clean pings under ``data_gps``
+    and ``carga`` (sorted by hour inside each file), then, for every mart,
+    replaces each touched date partition.  A mart with an hour column is
+    rebuilt only for the touched (date, hour) slices, reading just those
+    pings (the hour filter prunes row groups), and keeps the date's other
+    hours as stored; any other mart is rebuilt from all pings of the touched
+    dates.  Finally the load is recorded as done.  A replayed load rewrites
+    its own pings and recomputes the same slices, so it changes nothing.
     """
 
-    def __init__(self, store: TableStore, mart_builders: dict[str, tuple[Callable[[DataFrame], DataFrame], str]]):
+    def __init__(self, store: TableStore, mart_specs: dict[str, MartSpec]):
         self.store = store
         self.spark = store.spark
-        self.marts = mart_builders
+        self.marts = mart_specs
         self.clean_path = store.partitioned_path("clean_by_load")
         self.progress_path = store.partitioned_path("loads_done")
+        session.shared_dir(self.spark)
 
     def done(self) -> set[str]:
         try:
@@ -107,30 +125,56 @@ class DateRefresh:
     def stored_clean(self) -> DataFrame:
         return self.spark.read.parquet(self.clean_path).select(*CLEAN_COLUMNS)
 
+    def _exists(self, path: str) -> bool:
+        try:
+            self.spark.read.parquet(path).schema
+            return True
+        except Exception:
+            return False
+
+    @staticmethod
+    def _slices(date_col: str, hour_col: str, hours: dict) -> Column:
+        cond = F.lit(False)
+        for day, day_hours in hours.items():
+            cond = cond | ((F.col(date_col) == F.lit(day)) & F.col(hour_col).isin(day_hours))
+        return cond
+
     def apply(self, load_id: str, raw: DataFrame) -> list:
         load_clean = clean.clean_pings(raw).withColumn("carga", F.lit(load_id))
-        (load_clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("data_gps", "carga").parquet(self.clean_path))
-        touched = [r["data_gps"] for r in
-                   self.spark.read.parquet(self.clean_path).filter(F.col("carga") == load_id)
-                   .select("data_gps").distinct().collect()]
-        if touched:
-            dates = self.stored_clean().filter(F.col("data_gps").isin(touched))
-            for name, (builder, date_col) in self.marts.items():
-                rebuilt = builder(dates)
+        (load_clean.sortWithinPartitions("data_gps", "hora_gps").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("data_gps", "carga").parquet(self.clean_path))
+        pairs = (self.spark.read.parquet(self.clean_path).filter(F.col("carga") == load_id)
+                 .select("data_gps", "hora_gps").distinct().collect())
+        hours: dict = {}
+        for r in pairs:
+            hours.setdefault(r["data_gps"], []).append(r["hora_gps"])
+        days = sorted(hours)
+        if days:
+            day_pings = self.stored_clean().filter(F.col("data_gps").isin(days))
+            for name, spec in self.marts.items():
+                path = self.store.partitioned_path(name)
+                if spec.hour_col is None:
+                    rebuilt = spec.builder(day_pings)
+                else:
+                    rebuilt = spec.builder(day_pings.filter(self._slices("data_gps", "hora_gps", hours)))
+                    if self._exists(path):
+                        kept = (self.spark.read.parquet(path).filter(F.col(spec.date_col).isin(days))
+                                .filter(~self._slices(spec.date_col, spec.hour_col, hours)))
+                        rebuilt = kept.unionByName(rebuilt.select(*kept.columns)).checkpoint()
                 (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(date_col).parquet(self.store.partitioned_path(name)))
-        (self.spark.createDataFrame([(load_id, len(touched))], "carga string, datas bigint").write.mode("overwrite")
+                 .partitionBy(spec.date_col).parquet(path))
+        (self.spark.createDataFrame([(load_id, len(days))], "carga string, datas bigint").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("carga").parquet(self.progress_path))
-        return touched
+        return days
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.store.partitioned_path(name))
 
 
 def trips_refresh(store: TableStore) -> DateRefresh:
-    """Per-load refresh of the full trip table (partitioned by ``data_viagem``)."""
-    return DateRefresh(store, {"trips_full": (lambda d: marts.trips_full(d), "data_viagem")})
+    """Per-load refresh of the full trip table (partitioned by ``data_viagem``);
+    a trip never leaves its clock hour, so only touched hours are rebuilt."""
+    return DateRefresh(store, {"trips_full": MartSpec(marts.trips_full, "data_viagem", "hora_viagem")})
 
 
 def merge_loads(refresh: DateRefresh, landed: DataFrame, load_key, order_key) -> None:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from frota.functions.times import parse_time_lenient
 from frota.operators import analytics, clean, marts
-from frota.plans.refresh import DateRefresh
+from frota.plans.refresh import DateRefresh, MartSpec
 from frota.plans.store import TableStore
 from frota.schemas import LANDED_SCHEMA, RAW_COLUMNS
 from frota.sources import landing, payloads
@@ -175,8 +175,10 @@ def stream_hourly_refresh(spark: SparkSession, source: str, root: str, max_files
                           file_glob: str | None = None,
                           trigger: dict | None = None, wait: bool = True) -> DateRefresh:
     """Keep the compact hourly table equal to a batch rebuild: every batch
-    rebuilds the dates its pings touch from all pings stored for them."""
-    return _date_refresh_stream(spark, source, root, {"hourly_compact": (marts.hourly_compact, "data_gps")},
+    rebuilds the (date, hour) slices its pings touch from all pings stored
+    for them and keeps the other hours of those dates."""
+    specs = {"hourly_compact": MartSpec(marts.hourly_compact, "data_gps", "hora_gps")}
+    return _date_refresh_stream(spark, source, root, specs,
                                 "hourly", max_files, file_glob, trigger or EVERY_TEN_MINUTES, wait)
 
 
@@ -184,8 +186,10 @@ def stream_trips_refresh(spark: SparkSession, source: str, root: str, max_files:
                          file_glob: str | None = None,
                          trigger: dict | None = None, wait: bool = True) -> DateRefresh:
     """Keep the full trip table current: every batch rebuilds the trips of the
-    dates its pings touch, so a trip that gains pings later passes its filter then."""
-    return _date_refresh_stream(spark, source, root, {"trips_full": (marts.trips_full, "data_viagem")},
+    (date, hour) slices its pings touch from all stored pings of those hours,
+    so a trip that gains pings later passes its filter then."""
+    specs = {"trips_full": MartSpec(marts.trips_full, "data_viagem", "hora_viagem")}
+    return _date_refresh_stream(spark, source, root, specs,
                                 "trips", max_files, file_glob, trigger or EVERY_TEN_MINUTES, wait)
 
 
