@@ -10,6 +10,7 @@ which replaces only the partitions present in the new rows.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from dataclasses import dataclass
@@ -24,9 +25,19 @@ def _version() -> str:
 
 @dataclass
 class TableStore:
+    """Tables below ``root``, registered in catalog namespace ``namespace``.
+
+    Without an explicit namespace each root gets its own (``frota_`` plus a
+    hash of the root), so two stores never see each other's tables.
+    """
+
     spark: SparkSession
     root: str
-    namespace: str = "frota"
+    namespace: str | None = None
+
+    def __post_init__(self) -> None:
+        if not self.namespace:
+            self.namespace = "frota_" + hashlib.sha1(self.root.rstrip("/").encode()).hexdigest()[:12]
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{self.namespace}/{name}"

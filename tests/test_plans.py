@@ -21,6 +21,7 @@ def plan(df) -> str:
 def raw(spark, sf0001):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.catalog.clearCache()  # plans must show the file scan, not a cached copy
     yield tables.landed_pings(spark, sf0001)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
