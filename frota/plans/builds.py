@@ -135,7 +135,7 @@ def raw_pings(spark: SparkSession, landed: DataFrame, landing_dir: str | None) -
         new = landing.read_landing(spark, f"{landing_dir.rstrip('/')}/gps_*.csv", recursive=False)
     except Exception:
         return base
-    return base.unionByName(new.select(*RAW_COLUMNS))
+    return landing.accumulate_snapshots(new.select(*RAW_COLUMNS), base)
 
 
 def batch_refresh(spark: SparkSession, landed: DataFrame, feed: DataFrame, store: TableStore,

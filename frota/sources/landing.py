@@ -135,6 +135,17 @@ def write_landing(records: DataFrame, landing_dir: str, prefix: str = "gps") ->
     return path
 
 
+def accumulate_snapshots(current: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Append a snapshot of pings to earlier ones, keeping every duplicate.
+
+    Columns are matched by name; a column missing on either side is NULL
+    there, so snapshots whose feed added or dropped a key still stack.
+    """
+    if earlier is None:
+        return current
+    return earlier.unionByName(current, allowMissingColumns=True)
+
+
 def read_landing(spark: SparkSession, path: str, recursive: bool = True,
                  file_glob: str | None = None) -> DataFrame:
     """Raw pings from landing CSV files with the fixed schema, headers skipped,

@@ -256,3 +256,12 @@ def test_landing_round_trip(spark, csv_frames):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, scanned.select(*RAW_COLUMNS).collect()))
     assert landing.write_landing(scanned.filter(F.lit(False)), f"{root}/empty") is None
     assert not os.path.exists(f"{root}/empty")
+
+
+def test_accumulate_snapshots_keeps_duplicates_and_missing_columns(spark):
+    earlier = spark.createDataFrame([("A", 1.0), ("A", 1.0)], "codigo string, latitude double")
+    current = spark.createDataFrame([("A", "x")], "codigo string, placa string")
+    out = landing.accumulate_snapshots(current, earlier)
+    assert out.count() == 3
+    assert sorted(out.columns) == ["codigo", "latitude", "placa"]
+    assert landing.accumulate_snapshots(current) is current
