@@ -40,7 +40,7 @@ def calendar_partitions(clean_pings: DataFrame, root: str, grain: str = "hour")
 
     Folders hold text values, read back with a string schema so padding stays.
     A rerun replaces the folders it writes (dynamic partition overwrite) and
-    never duplicates their rows.  The write needs no shuffle.
+    never duplicates their rows.
     """
     spark = clean_pings.sparkSession
     levels = CALENDAR_GRAINS.get(grain)
@@ -49,6 +49,10 @@ def calendar_partitions(clean_pings: DataFrame, root: str, grain: str = "hour")
         return spark.createDataFrame([], "caminho string, registros bigint")
     t = F.col("data_hora_gps")
     laid_out = clean_pings.withColumns({lvl: F.date_format(t, _LEVEL_FORMATS[lvl]) for lvl in levels})
+    # Rebalance on the folder columns: each folder's rows meet in one task (AQE
+    # splits a folder that is too big and packs small ones together), so a
+    # folder gets a few files instead of one per input task.
+    laid_out = laid_out.hint("rebalance", *levels)
     (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*levels).parquet(root))
     back = read_calendar(spark, root, clean_pings.schema, grain)
