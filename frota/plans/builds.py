@@ -122,7 +122,10 @@ def land_payloads(spark: SparkSession, feed: DataFrame, landing_dir: str, quaran
     for an empty load."""
     if quarantine_dir:
         payloads.payload_quarantine(feed).write.mode("overwrite").parquet(quarantine_dir)
-    return landing.write_landing(payloads.landing_records(feed), landing_dir, prefix)
+    # The batch name comes from the responses' capture times, which needs no
+    # JSON parsing; the bodies are parsed once, by the write itself.
+    stamp = payloads.latest_capture_text(feed)
+    return landing.write_landing(payloads.landing_records(feed), landing_dir, prefix, stamp=stamp)
 
 
 def raw_pings(spark: SparkSession, landed: DataFrame, landing_dir: str | None) -> DataFrame:

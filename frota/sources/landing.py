@@ -117,20 +117,22 @@ def landing_name(prefix: str, stamp: str) -> str:
     return f"{prefix}_{stamp}.csv"
 
 
-def write_landing(records: DataFrame, landing_dir: str, prefix: str = "gps") -> str | None:
+def write_landing(records: DataFrame, landing_dir: str, prefix: str = "gps",
+                  stamp: str | None = None) -> str | None:
     """Write records as one header CSV landing batch; return its path, or None
     when the load is empty (nothing is written then).
 
-    The batch is named by its latest capture time, so landing the same load
-    again rewrites the same batch instead of adding a copy.  Whitespace is kept
-    as is and quotes are doubled.
+    The batch is named by ``stamp`` (``yyyy-MM-dd HH:mm:ss``), by default the
+    latest capture time of the records, so landing the same load again
+    rewrites the same batch instead of adding a copy.  Whitespace is kept as
+    is and quotes are doubled.
     """
-    stats = records.agg(F.count(F.lit(1)).alias("n"),
-                        F.max("timestamp_captura").alias("ultima")).first()
-    if not stats or stats["n"] == 0:
+    if records.isEmpty():
         return None
-    stamp = (stats["ultima"] or "0000-00-00 00:00:00").replace("-", "").replace(":", "").replace(" ", "_")
-    path = f"{landing_dir.rstrip('/')}/{landing_name(prefix, stamp)}"
+    if stamp is None:
+        stamp = records.agg(F.max("timestamp_captura")).first()[0]
+    name = (stamp or "0000-00-00 00:00:00").replace("-", "").replace(":", "").replace(" ", "_")
+    path = f"{landing_dir.rstrip('/')}/{landing_name(prefix, name)}"
     (records.select(*RAW_COLUMNS).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path))
     return path
 

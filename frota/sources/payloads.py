@@ -48,10 +48,21 @@ def parsed_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.select(
         "payload_id", "fonte", "capturado_em", "recebido_em",
         doc.alias("doc"),
-        F.coalesce(parse_mixed(F.col("capturado_em")), F.col("recebido_em").cast("timestamp")).alias("captura"),
+        capture_time(payloads).alias("captura"),
     ).withColumn("elementos", _record_array(F.col("doc")))
 
 
+def capture_time(payloads: DataFrame) -> Column:
+    """A response's capture time: ``capturado_em`` by the mixed-format rules,
+    else the time it was stored."""
+    return F.coalesce(parse_mixed(F.col("capturado_em")), F.col("recebido_em").cast("timestamp"))
+
+
+def latest_capture_text(payloads: DataFrame) -> str | None:
+    """Latest capture time of the responses as ``yyyy-MM-dd HH:mm:ss`` (no body parsing)."""
+    return payloads.agg(render_time(F.max(capture_time(payloads))).alias("t")).first()["t"]
+
+
 def record_objects(payloads: DataFrame) -> DataFrame:
     """One row per object element of every response's record array (``registro``)."""
     parsed = parsed_payloads(payloads)
