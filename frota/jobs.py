@@ -306,6 +306,10 @@ def vehicle_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table("vehicle_daily_rollup").select(*rollup.columns)
 
 
+def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.route_changes(_clean(spark, data_dir))
+
+
 def line_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.line_hourly_metrics(_clean(spark, data_dir))
 

@@ -257,6 +257,22 @@ def daily_fleet_summary(clean: DataFrame) -> DataFrame:
                          F.col("registros").cast("long"), "km")
 
 
+def route_changes(clean: DataFrame) -> DataFrame:
+    """Vehicle-hours on a line whose route description changes within the hour
+    (detours and mid-run changes): the distinct routes in code-point order,
+    pings, and first and last event time.  The full trip mart splits such an
+    hour into one row per route; this report puts them back side by side."""
+    keys = ["codigo_veiculo", "linha_brt", "data_gps", "hora_gps"]
+    g = clean.filter(F.col("descricao_trajeto").isNotNull()).groupBy(*keys).agg(
+        F.count_distinct("descricao_trajeto").alias("n_trajetos"),
+        F.sort_array(F.collect_set("descricao_trajeto")).alias("trajetos"),
+        F.count(F.lit(1)).alias("registros"),
+        F.min("data_hora_gps").alias("primeiro_evento"),
+        F.max("data_hora_gps").alias("ultimo_evento"))
+    return g.filter(F.col("n_trajetos") > 1).select(*keys, "trajetos", "registros", "primeiro_evento",
+                                                     "ultimo_evento")
+
+
 # --------------------------------------------------------------------------- approximate aggregates
 
 

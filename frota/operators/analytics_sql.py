@@ -191,6 +191,16 @@ SELECT v.data_gps, count(*) AS veiculos, any_value(l.linhas) AS linhas,
 FROM v JOIN l USING (data_gps) GROUP BY v.data_gps
 """)
 
+ROUTE_CHANGES_SQL = with_clean("""
+SELECT codigo_veiculo, linha_brt, data_gps, hora_gps,
+       list_sort(list(DISTINCT descricao_trajeto)) AS trajetos, count(*) AS registros,
+       min(data_hora_gps) AS primeiro_evento, max(data_hora_gps) AS ultimo_evento
+FROM clean_pings
+WHERE descricao_trajeto IS NOT NULL
+GROUP BY codigo_veiculo, linha_brt, data_gps, hora_gps
+HAVING count(DISTINCT descricao_trajeto) > 1
+""")
+
 VEHICLE_STATE_HISTORY_SQL = f"""
 WITH v AS (
     SELECT codigo, arquivo, modificado_em, try_strptime(dataHora, {_FMT}) AS ev

@@ -27,6 +27,7 @@ CASES = [
     ("daily_fleet_summary", jobs.daily_fleet_summary, analytics_sql.DAILY_FLEET_SUMMARY_SQL),
     ("vehicle_state_history", jobs.vehicle_state_history, analytics_sql.VEHICLE_STATE_HISTORY_SQL),
     ("table_profile", jobs.table_profile, analytics_sql.TABLE_PROFILE_SQL),
+    ("route_changes", jobs.route_changes, analytics_sql.ROUTE_CHANGES_SQL),
     ("validate_layers", jobs.validate_layers, analytics_sql.VALIDATE_LAYERS_SQL),
     ("stream_hourly_refresh", jobs.stream_hourly_refresh, marts_sql.HOURLY_COMPACT_SQL),
     ("stream_line_dimension", jobs.stream_line_dimension, marts_sql.LINES_COMPACT_SQL),
