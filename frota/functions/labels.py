@@ -1,7 +1,7 @@
 """Category labels: direction, ignition, day type, day period and classes.
 
-Label values are part of the tables' contract and stay in Portuguese, as the
-feed and its consumers use them.
+Label values are part of the tables' public interface and stay in Portuguese,
+as the feed and its consumers use them.
 """
 
 from __future__ import annotations

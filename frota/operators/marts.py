@@ -193,7 +193,8 @@ def trips_full(clean: DataFrame, as_of=None, min_pings: int = 2, min_minutes: in
         "hodometro_inicial", "hodometro_final",
         distance.alias("distancia_percorrida_km"),
         "capacidade_media", "registros_ignicao_ligada", "registros_ignicao_desligada",
-        safe_percent(F.col("registros_ignicao_ligada"), F.col("total_registros_gps")).alias("percentual_tempo_ligado"),
+        safe_percent(F.col("registros_ignicao_ligada"),
+                     F.col("total_registros_gps")).alias("percentual_tempo_ligado"),
         "primeira_captura", "ultima_captura",
         guarded_rate(distance, F.col("duracao_minutos"), 60.0).alias("velocidade_media_calculada"),
         labels.duration_class(F.col("duracao_minutos")).alias("classificacao_duracao"),

@@ -101,7 +101,8 @@ def summarize(rules_df: DataFrame, failures: DataFrame) -> DataFrame:
         F.sum("ocorrencias").alias("n_linhas"), F.count(F.lit(1)).alias("n_valores"))
     joined = rules_df.join(per_rule, "regra_id", "left")
     counts_rows = F.col("tipo").isin("not_null", "range")
-    falhas = F.coalesce(F.when(counts_rows, F.col("n_linhas")).otherwise(F.col("n_valores")), F.lit(0)).cast("long")
+    per_type = F.when(counts_rows, F.col("n_linhas")).otherwise(F.col("n_valores"))
+    falhas = F.coalesce(per_type, F.lit(0)).cast("long")
     return joined.select(
         F.col("regra_id").cast("long").alias("regra_id"), "camada", "coluna", "tipo",
         falhas.alias("falhas"),

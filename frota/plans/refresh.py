@@ -122,7 +122,8 @@ class DateRefresh:
 
     def done(self) -> set[str]:
         try:
-            return {r["carga"] for r in self.spark.read.parquet(self.progress_path).select("carga").distinct().collect()}
+            loads = self.spark.read.parquet(self.progress_path).select("carga").distinct()
+            return {r["carga"] for r in loads.collect()}
         except Exception:
             return set()
 

@@ -226,7 +226,8 @@ def stream_capture_batches(spark: SparkSession, source: str, root: str, max_file
     stream = read_landed_stream(spark, source, max_files, file_glob)
     cap = parse_time_lenient(F.col("timestamp_captura"))
     rows = stream.select(cap.alias("captura"), F.btrim(F.col("codigo"), F.lit(" ")).alias("codigo"),
-                         parse_time_lenient(F.col("dataHora")).alias("evento")).filter(F.col("captura").isNotNull())
+                         parse_time_lenient(F.col("dataHora")).alias("evento"))
+    rows = rows.filter(F.col("captura").isNotNull())
     agg = rows.groupBy(F.window("captura", "10 minutes").alias("janela")).agg(
         F.count(F.lit(1)).alias("registros"),
         F.size(F.collect_set("codigo")).cast("long").alias("veiculos"),

@@ -60,7 +60,8 @@ def test_validate_layers_reports_failures_and_errors(spark, small):
     assert got[2]["status"] == "FAIL"
     assert got[3]["status"] == "ERROR" and got[3]["registros"] is None and got[3]["erro"]
     with pytest.raises(builds.ValidationFailed):
-        builds.validate_layers(spark, rules.filter("regra_id < 3"), {"raw": raw, "clean": pings}, raise_on_fail=True)
+        builds.validate_layers(spark, rules.filter("regra_id < 3"), {"raw": raw, "clean": pings},
+                               raise_on_fail=True)
 
 
 def test_landing_refresh_only_swaps_for_non_empty_loads(spark, small, sf0001):

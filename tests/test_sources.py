@@ -133,7 +133,8 @@ def test_payload_flatten_matches_brute_force(feed_frames):
 def test_landing_records_render_times(feed_frames):
     odd = feed_frames[1]
     recs = {r["codigo"]: r for r in payloads.landing_records(odd).collect()}
-    assert recs["A"]["dataHora"] == dt.datetime.fromtimestamp(1790022218, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    expected = dt.datetime.fromtimestamp(1790022218, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    assert recs["A"]["dataHora"] == expected
     assert recs["B"]["dataHora"] is None  # epoch beyond year 9999
     assert recs["A"]["timestamp_captura"] == "2026-09-01 10:00:00"
     assert recs["D"]["timestamp_captura"] == "2026-09-01 13:06:00"
@@ -178,7 +179,8 @@ def test_normalize_mixed_times(feed_frames):
 # Made-up landing files: quoted comma, quote and line break; short row; extra
 # field; bad numbers; empty fields; a header-only file.
 HEADER = ",".join(RAW_COLUMNS)
-GOOD = 'B1,P1,31,-22.9,-43.2,2026-09-01 10:00:00,12.5,7,I,"Rua A, ""centro""\nvolta",100.5,90,L,60,40,2026-09-01 10:01:00'
+GOOD = ('B1,P1,31,-22.9,-43.2,2026-09-01 10:00:00,12.5,7,I,"Rua A, ""centro""\nvolta",'
+        '100.5,90,L,60,40,2026-09-01 10:01:00')
 ODD_FILES = [
     ("landing_dev/coletor-01/gps_20260901_101000.csv", HEADER + "\n" + GOOD + "\n"
      + "B2,P2,31,-22.9,-43.2,2026-09-01 10:00:00,12.5\n"
