@@ -1,13 +1,12 @@
 """Declared data checks: not-null, unique, accepted values, ranges, the city
 geofence, and table profiles.
 
-Rules are rows of a small rule table.  For each checked table, every
-not-null, accepted-values and range rule becomes one conditional element of an
-array built per row; the failing elements are exploded and counted in one
-``groupBy``, so a table is scanned once for all of its rules, and the partial
-aggregate before the shuffle collapses repeated failing values.  Unique rules
-need their own ``groupBy`` on the checked column.  Check summaries derive from
-the stored failures, so the two always agree.
+Rules are rows of a small rule table.  For each checked table, every rule
+becomes one conditional element of an array built per row; the elements are
+exploded and counted in one ``groupBy`` (rule, value), so a table is scanned
+once for all of its rules, and the partial aggregate before the shuffle
+collapses repeated values.  Check summaries derive from the stored failures,
+so the two always agree.
 """
 
 from __future__ import annotations
@@ -65,33 +64,30 @@ def _value_parts(df: DataFrame, rule) -> tuple[Column, Column]:
 def violations(df: DataFrame, rules: list) -> DataFrame:
     """Failing values per rule for one table: (regra_id, valor_texto,
     valor_numero, ocorrencias).  ``rules`` are rows with regra_id, coluna,
-    tipo, valores, minimo, maximo."""
+    tipo, valores, minimo, maximo.
+
+    Every rule, unique rules included, becomes one conditional element per
+    row; one ``explode`` and one ``groupBy`` (rule, value) count them all, so
+    the table is read once.  Unique rules emit every non-NULL value and keep
+    the values counted more than once.
+    """
     spark = df.sparkSession
-    row_rules = [r for r in rules if r["tipo"] in ("not_null", "accepted_values", "range")]
-    parts = []
-    if row_rules:
-        elems = []
-        for r in row_rules:
-            text, num = _value_parts(df, r)
-            elems.append(F.when(_fails(df, r), F.struct(
-                F.lit(int(r["regra_id"])).cast("long").alias("regra_id"),
-                text.alias("valor_texto"), num.alias("valor_numero"))))
-        failing = df.select(F.explode(F.filter(F.array(*elems), lambda e: e.isNotNull())).alias("v"))
-        parts.append(failing.groupBy("v.regra_id", "v.valor_texto", "v.valor_numero")
-                     .agg(F.count(F.lit(1)).alias("ocorrencias")))
-    for r in [r for r in rules if r["tipo"] == "unique"]:
-        col = r["coluna"]
-        text, num = _value_parts(df, r)
-        repeated = (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("ocorrencias"))
-                    .filter(F.col("ocorrencias") > 1))
-        parts.append(repeated.select(F.lit(int(r["regra_id"])).cast("long").alias("regra_id"),
-                                     text.alias("valor_texto"), num.alias("valor_numero"), "ocorrencias"))
-    if not parts:
+    checked = [r for r in rules if r["tipo"] in ("not_null", "accepted_values", "range", "unique")]
+    if not checked:
         return spark.createDataFrame([], VIOLATION_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    elems = []
+    for r in checked:
+        text, num = _value_parts(df, r)
+        emits = F.col(r["coluna"]).isNotNull() if r["tipo"] == "unique" else _fails(df, r)
+        elems.append(F.when(emits, F.struct(
+            F.lit(int(r["regra_id"])).cast("long").alias("regra_id"),
+            F.lit(r["tipo"] == "unique").alias("unico"),
+            text.alias("valor_texto"), num.alias("valor_numero"))))
+    failing = df.select(F.explode(F.filter(F.array(*elems), lambda e: e.isNotNull())).alias("v"))
+    counted = (failing.groupBy("v.regra_id", "v.unico", "v.valor_texto", "v.valor_numero")
+               .agg(F.count(F.lit(1)).alias("ocorrencias")))
+    return (counted.filter(~F.col("unico") | (F.col("ocorrencias") > 1))
+            .select("regra_id", "valor_texto", "valor_numero", "ocorrencias"))
 
 
 def summarize(rules_df: DataFrame, failures: DataFrame) -> DataFrame:
