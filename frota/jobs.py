@@ -225,15 +225,17 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared checks on the four full marts; failing values are stored."""
-    pings = _clean(spark, data_dir)
+    """Declared checks on the four full marts as a build stores them (clean
+    pings written once, each mart read back); failing values are stored."""
+    store = _store(spark, "gold_checks")
+    builds.full_marts_build(spark, _landed(spark, data_dir), store)
     summary, failures = quality.gold_checks({
-        "trips": marts.trips_full(pings), "lines": marts.lines_full(pings),
-        "vehicles": marts.vehicles_full(pings), "hourly": marts.hourly_full(pings)})
-    out = session.new_run_dir(spark, "gold_checks")
-    failures.write.mode("errorifexists").parquet(f"{out}/failures")
+        "trips": store.table("trips_full"), "lines": store.table("lines_full"),
+        "vehicles": store.table("vehicles_full"), "hourly": store.table("hourly_full")})
+    out = f"{store.root}/gold_check_failures"
+    failures.write.mode("errorifexists").parquet(out)
     rules = quality.gold_rules(spark)
-    return quality.summarize(rules, spark.read.parquet(f"{out}/failures")).select(
+    return quality.summarize(rules, spark.read.parquet(out)).select(
         F.col("camada").alias("tabela"), "coluna", "tipo", "falhas", "status")
 
 
