@@ -43,10 +43,3 @@ def elapsed_minutes(start: Column, end: Column) -> Column:
 def day_span(first: Column, last: Column) -> Column:
     """Days from the first to the last date; 0 for a single day."""
     return F.datediff(last, first).cast("long")
-
-
-def exact_mean_cents(col: Column) -> Column:
-    """Mean of a 2-place measure, summed as whole cents so the order of
-    summation cannot change the last bit (and so a later rounding)."""
-    cents = F.round(col * F.lit(100.0)).cast("long")
-    return F.sum(cents) / F.count(cents) / F.lit(100.0)

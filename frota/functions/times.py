@@ -17,15 +17,6 @@ def parse_time_lenient(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(TIME_FORMAT))
 
 
-def parse_time_strict(text: Column, what: str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` as a UTC timestamp; other non-NULL text fails the query."""
-    parsed = F.try_to_timestamp(text, F.lit(TIME_FORMAT))
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"{what}: not a {TIME_FORMAT} time: "), text)),
-    ).otherwise(parsed)
-
-
 def fail_unparsed(text: Column, parsed: Column, what: str) -> Column:
     """``parsed``, failing the query where non-NULL ``text`` did not parse."""
     return F.when(
@@ -51,8 +42,9 @@ def epoch_ms_to_text(ms: Column) -> Column:
 
 
 def to_local(ts: Column, zone: str) -> Column:
-    """Wall-clock time in ``zone`` of a UTC instant (as a zone-less timestamp)."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts.cast("timestamp_ntz"))
+    """Wall-clock time in ``zone`` of an instant, by the zone's rules for that
+    instant (UTC session)."""
+    return F.from_utc_timestamp(ts, zone)
 
 
 def trailing_window(ts: Column, end: Column, minutes: int) -> Column:

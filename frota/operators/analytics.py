@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frota.functions import labels
+from frota.functions import times
 from frota.functions.times import parse_time_lenient
 from frota.operators import marts
 from frota.operators.quality import outside_city
@@ -162,15 +163,13 @@ def trailing_window(clean: DataFrame, minutes: int = 10) -> DataFrame:
     end = clean.agg(F.max("data_hora_gps").alias("fim")).first()["fim"]
     if end is None:
         return clean.select(*TRAILING_COLUMNS).limit(0)
-    end_lit = F.lit(end).cast("timestamp")
-    start = end_lit - F.make_interval(mins=F.lit(minutes))
-    t = F.col("data_hora_gps")
-    return clean.filter((t > start) & (t <= end_lit)).select(*TRAILING_COLUMNS)
+    in_window = times.trailing_window(F.col("data_hora_gps"), F.lit(end).cast("timestamp"), minutes)
+    return clean.filter(in_window).select(*TRAILING_COLUMNS)
 
 
 def hourly_local_time(clean: DataFrame, zone: str = "America/Sao_Paulo") -> DataFrame:
     """Hourly fleet metrics by local date and hour in ``zone``."""
-    local = F.from_utc_timestamp(F.col("data_hora_gps"), zone)
+    local = times.to_local(F.col("data_hora_gps"), zone)
     with_local = clean.select(
         F.to_date(local).alias("data_local"), F.hour(local).cast("long").alias("hora_local"),
         "codigo_veiculo", "linha_brt", SPEED)

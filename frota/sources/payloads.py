@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frota.functions.mixed_times import mixed_format, parse_mixed
-from frota.functions.times import epoch_ms_to_timestamp, render_time
+from frota.functions.times import epoch_ms_to_text, render_time
 from frota.schemas import DOUBLE_KEYS, LONG_KEYS, RECORD_KEYS
 
 REASON_INVALID = "invalid_json"
@@ -103,8 +103,7 @@ def landing_records(payloads: DataFrame, with_source: bool = False) -> DataFrame
     cols = ["payload_id"] + (["fonte"] if with_source else [])
     return flat.select(
         *cols,
-        *[render_time(epoch_ms_to_timestamp(F.col(k))).alias(k) if k == "dataHora" else F.col(k)
-          for k in RECORD_KEYS],
+        *[epoch_ms_to_text(F.col(k)).alias(k) if k == "dataHora" else F.col(k) for k in RECORD_KEYS],
         render_time(F.col("captura")).alias("timestamp_captura"),
     )
 
