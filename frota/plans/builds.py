@@ -118,13 +118,16 @@ def validate_layers(spark: SparkSession, rules: DataFrame, layers: dict[str, Dat
 def land_payloads(spark: SparkSession, feed: DataFrame, landing_dir: str, quarantine_dir: str | None = None,
                   prefix: str = "gps") -> str | None:
     """Land the records of stored feed responses as one header CSV batch and
-    store the responses that gave no records.  Returns the batch path, or None
-    for an empty load."""
-    if quarantine_dir:
-        payloads.payload_quarantine(feed).write.mode("overwrite").parquet(quarantine_dir)
+    store the responses that gave no records beside it, under the batch's
+    name in ``quarantine_dir``.  Returns the batch path, or None for an empty
+    load (then nothing is written)."""
     # The batch name comes from the responses' capture times, which needs no
     # JSON parsing; the bodies are parsed once, by the write itself.
     stamp = payloads.latest_capture_text(feed)
+    if quarantine_dir:
+        batch = landing.landing_name(prefix, stamp).removesuffix(".csv")
+        (payloads.payload_quarantine(feed).write.mode("overwrite")
+         .parquet(f"{quarantine_dir.rstrip('/')}/{batch}"))
     return landing.write_landing(payloads.landing_records(feed), landing_dir, prefix, stamp=stamp)
 
 

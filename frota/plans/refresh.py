@@ -39,13 +39,15 @@ def calendar_partitions(clean_pings: DataFrame, root: str, grain: str = "hour")
     their event time and report rows per folder written.
 
     Folders hold text values, read back with a string schema so padding stays.
-    A rerun replaces the folders it writes (dynamic partition overwrite) and
-    never duplicates their rows.
+    A rerun replaces the folders it writes (dynamic partition overwrite: only
+    the year/month/day/hour folders present in the new rows) and never
+    duplicates their rows.
     """
     spark = clean_pings.sparkSession
     levels = CALENDAR_GRAINS.get(grain)
     if not levels:
-        clean_pings.write.mode("overwrite").parquet(root)
+        # No folders: the files go straight under ``root``, which must not exist yet.
+        clean_pings.write.mode("errorifexists").parquet(root)
         return spark.createDataFrame([], "caminho string, registros bigint")
     t = F.col("data_hora_gps")
     laid_out = clean_pings.withColumns({lvl: F.date_format(t, _LEVEL_FORMATS[lvl]) for lvl in levels})

@@ -3,9 +3,10 @@
 A ``TableStore`` is a folder below the shared storage plus a catalog namespace.
 Full replacements write a new version folder and then repoint the catalog
 table at it, so a failure before the swap leaves the previous version in
-place and readers never see a half-written table.  Date-partitioned tables
-that are refreshed a few dates at a time use dynamic partition overwrite,
-which replaces only the partitions present in the new rows.
+place and readers never see a half-written table.  Tables refreshed a few
+dates at a time live in ``partitioned_path(name)`` and are rewritten with
+dynamic partition overwrite by the refresh jobs, which replaces only the
+partitions present in the new rows.
 """
 
 from __future__ import annotations
@@ -84,11 +85,5 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
-    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-        path = f"{self.path(name)}/current"
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).format("parquet").save(path))
-
     def partitioned_path(self, name: str) -> str:
         return f"{self.path(name)}/current"

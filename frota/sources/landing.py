@@ -112,9 +112,11 @@ def csv_quarantine(files: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- writing
 
 
-def landing_name(prefix: str, stamp: str) -> str:
-    """File name of one landing batch: ``<prefix>_YYYYmmdd_HHMMSS.csv``."""
-    return f"{prefix}_{stamp}.csv"
+def landing_name(prefix: str, stamp: str | None) -> str:
+    """File name of one landing batch, ``<prefix>_YYYYmmdd_HHMMSS.csv``, from a
+    ``yyyy-MM-dd HH:mm:ss`` stamp."""
+    compact = (stamp or "0000-00-00 00:00:00").replace("-", "").replace(":", "").replace(" ", "_")
+    return f"{prefix}_{compact}.csv"
 
 
 def write_landing(records: DataFrame, landing_dir: str, prefix: str = "gps",
@@ -131,8 +133,7 @@ def write_landing(records: DataFrame, landing_dir: str, prefix: str = "gps",
         return None
     if stamp is None:
         stamp = records.agg(F.max("timestamp_captura")).first()[0]
-    name = (stamp or "0000-00-00 00:00:00").replace("-", "").replace(":", "").replace(" ", "_")
-    path = f"{landing_dir.rstrip('/')}/{landing_name(prefix, name)}"
+    path = f"{landing_dir.rstrip('/')}/{landing_name(prefix, stamp)}"
     (records.select(*RAW_COLUMNS).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path))
     return path
 
