@@ -173,3 +173,23 @@ def test_registered_jobs_return_their_columns(spark, sf0001):
     for name, cols in expected.items():
         assert getattr(jobs, name)(spark, sf0001).columns == cols, name
     assert jobs.landing_refresh(spark, sf0001).columns == RAW_COLUMNS
+
+
+def test_stored_trips_are_partitioned_by_day_and_sorted(spark, small):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    _, pings = small
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-layout-"))
+    trips = marts.trips_full(pings)
+    n = store.replace(trips, "trips_full", partition_by=["data_viagem"],
+                      cluster_by=["data_viagem", "linha_brt", "codigo_veiculo"])
+    assert n == trips.count()
+    files = glob.glob(os.path.join(store.path("trips_full"), "version-*", "data_viagem=*", "*.parquet"))
+    assert files
+    for f in files:
+        t = pq.read_table(f, columns=["linha_brt", "codigo_veiculo"]).to_pylist()
+        keys = [((r["linha_brt"] is not None, r["linha_brt"] or ""), r["codigo_veiculo"]) for r in t]
+        assert keys == sorted(keys), f
