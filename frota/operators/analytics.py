@@ -283,12 +283,25 @@ def approx_hourly_fleet(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("linha_brt", rsd).alias("linhas_aprox"))
 
 
-def approx_line_fleet(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per non-empty line: exact pings and an estimate of distinct vehicles."""
-    g = marts.named_lines(clean).groupBy("linha_brt").agg(
-        F.count(F.lit(1)).alias("total_viagens"),
-        F.approx_count_distinct("codigo_veiculo", rsd).alias("veiculos_aprox"))
-    return g.select(F.col("linha_brt").alias("codigo_linha"), "total_viagens", "veiculos_aprox")
+def daily_line_sketches(clean: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per non-empty line and day: exact pings and a mergeable HyperLogLog
+    sketch of its vehicle codes.  Stored, these roll up to any span of days
+    without rereading pings."""
+    return marts.named_lines(clean).groupBy("linha_brt", "data_gps").agg(
+        F.count(F.lit(1)).alias("registros"),
+        F.hll_sketch_agg("codigo_veiculo", lg_k).alias("esboco"))
+
+
+def approx_line_fleet(clean: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per non-empty line over all history: exact pings and an estimate of
+    distinct vehicles, from the union of the line's daily sketches (relative
+    standard error about 0.8% at ``lg_k`` 14; small sets are counted exactly)."""
+    daily = daily_line_sketches(clean, lg_k)
+    g = daily.groupBy("linha_brt").agg(
+        F.sum("registros").alias("total_viagens"),
+        F.hll_sketch_estimate(F.hll_union_agg("esboco", True)).alias("veiculos_aprox"))
+    return g.select(F.col("linha_brt").alias("codigo_linha"), F.col("total_viagens").cast("long"),
+                    F.col("veiculos_aprox").cast("long"))
 
 
 def line_speed_percentiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
