@@ -48,3 +48,18 @@ def test_line_report_has_no_join(raw):
     p = plan(reports.line_report(clean.clean_pings(raw)))
     assert "Join" not in p
     assert "TakeOrderedAndProject" in p
+
+
+def test_refresh_reads_prune_date_partitions(spark, raw, tmp_path):
+    from pyspark.sql import functions as F
+
+    from frota.plans import refresh
+    from frota.plans.store import TableStore
+
+    trips = refresh.trips_refresh(TableStore(spark, str(tmp_path)))
+    trips.apply("0", raw)
+    day = trips.stored_clean().select(F.min("data_gps")).first()[0]
+    p = plan(trips.stored_clean().filter(F.col("data_gps").isin([day])).filter(F.col("hora_gps") == 10))
+    partition_filters = [line for line in p.splitlines() if "PartitionFilters" in line]
+    assert partition_filters and all("data_gps" in line for line in partition_filters)
+    assert any("EqualTo(hora_gps,10)" in line for line in p.splitlines() if "PushedFilters" in line)
