@@ -123,6 +123,16 @@ def test_stream_ingest_equals_batch_landing(spark, sf001):
                           trigger=ONE_BATCH_PER_FILE, dev_trigger=ONE_BATCH_PER_FILE)
     expected = payloads.landing_records(tables.feed_payloads(spark, sf001), with_source=True)
     assert multiset(streams.landed_records(spark, root)) == multiset(expected)
+    # Development records land as CSV under their own prefix, production ones under landing/.
+    for fonte, prefix in (("producao", "landing"), ("desenvolvimento", "landing_dev")):
+        n = expected.filter(F.col("fonte") == fonte).count()
+        batches = [d for d, _, files in os.walk(os.path.join(root, prefix))
+                   if os.path.basename(d).startswith("gps_") and any(f.endswith(".csv") for f in files)]
+        assert bool(batches) == (n > 0), prefix
+        if batches:
+            back = spark.read.options(header="true", multiLine="true", escape='"').csv(
+                [os.path.join(b, "*.csv") for b in batches])
+            assert back.count() == n
 
 
 def test_incremental_merge_equals_rebuild_and_replays(spark, sf0001):
