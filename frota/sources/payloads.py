@@ -71,12 +71,15 @@ def record_objects(payloads: DataFrame) -> DataFrame:
 
 
 def _field(name: str) -> Column:
+    """A record field: text as stored (other JSON values as their JSON text),
+    numbers from JSON numbers or numeric strings; a JSON boolean is not a
+    number and gives NULL."""
     path = f"$.{name}"
     rec = F.col("registro")
-    if name in DOUBLE_KEYS:
-        return F.try_variant_get(rec, path, "double")
-    if name in LONG_KEYS or name == "dataHora":
-        return F.try_variant_get(rec, path, "bigint")
+    if name in DOUBLE_KEYS or name in LONG_KEYS or name == "dataHora":
+        target = "double" if name in DOUBLE_KEYS else "bigint"
+        kind = F.schema_of_variant(F.try_variant_get(rec, path, "variant"))
+        return F.when(kind != F.lit("BOOLEAN"), F.try_variant_get(rec, path, target))
     return F.try_variant_get(rec, path, "string")
 
 

@@ -32,6 +32,9 @@ ODD_FEED = [
     (6, "producao", "01/09/2026 10:05:00", dt.datetime(2026, 9, 1, 10, 5, 5), "[1, 2, 3]"),
     (7, "producao", "2026-09-01 10:06:00-03:00", dt.datetime(2026, 9, 1, 10, 6, 5),
      '{"veiculos": [{"codigo": "D", "sentido": "I", "ignicao": "L"}], "total": 1}'),
+    (8, "producao", "2026-09-01 10:07:00", dt.datetime(2026, 9, 1, 10, 7, 5),
+     '[{"codigo": "E", "latitude": true, "capacidadePeVeiculo": false, "velocidade": " 12 ", '
+     '"hodometro": "1e3", "capacidadeSentadoVeiculo": "40.5", "dataHora": 60.5, "direcao": [1, 2]}]'),
 ]
 
 ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$")
@@ -102,7 +105,7 @@ def py_field(rec, key):
         return _num(v, "long")
     if v is None or isinstance(v, str):
         return v
-    return json.dumps(v)
+    return json.dumps(v, separators=(",", ":"))
 
 
 def feeds(spark, data_dir):
