@@ -9,7 +9,8 @@ Formats, tried in order (all fields zero-padded, no surrounding spaces):
 * ``dia_mes_ano``  ``dd/MM/yyyy HH:mm:ss``
 
 A shape test by regular expression picks the fields and ``try_make_timestamp``
-rejects dates that do not exist (30 February) and out-of-range times.
+rejects dates that do not exist (30 February, year 0) and out-of-range times
+or offsets.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def _build(text: Column, pattern: str, order: tuple[int, int, int, int, int, int
         off = _group(text, pattern, offset)
         zone = F.when(off.isin("", "Z"), F.lit("UTC")).otherwise(off)
     ts = F.try_make_timestamp(y, mo, d, h, mi, seconds, zone)
-    ok = text.rlike(pattern) & (s < 60)
+    ok = text.rlike(pattern) & (s < 60) & (y >= 1)
     return F.when(ok, ts)
 
 

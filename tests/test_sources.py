@@ -32,6 +32,8 @@ ODD_FEED = [
     (6, "producao", "01/09/2026 10:05:00", dt.datetime(2026, 9, 1, 10, 5, 5), "[1, 2, 3]"),
     (7, "producao", "2026-09-01 10:06:00-03:00", dt.datetime(2026, 9, 1, 10, 6, 5),
      '{"veiculos": [{"codigo": "D", "sentido": "I", "ignicao": "L"}], "total": 1}'),
+    (9, "producao", "0000-01-01 00:00:00", dt.datetime(2026, 9, 1, 10, 8, 5), "[]"),
+    (10, "producao", "2026-09-01T10:09:00+25:00", dt.datetime(2026, 9, 1, 10, 9, 5), "[]"),
     (8, "producao", "2026-09-01 10:07:00", dt.datetime(2026, 9, 1, 10, 7, 5),
      '[{"codigo": "E", "latitude": true, "capacidadePeVeiculo": false, "velocidade": " 12 ", '
      '"hodometro": "1e3", "capacidadeSentadoVeiculo": "40.5", "dataHora": 60.5, "direcao": [1, 2]}]'),
@@ -55,9 +57,15 @@ def py_mixed(text):
         if t is not None:
             off = m.group(8)
             if off and off != "Z":
-                sign = 1 if off[0] == "+" else -1
-                t = t - sign * dt.timedelta(hours=int(off[1:3]), minutes=int(off[4:6]))
-            return t, "iso"
+                hours, minutes = int(off[1:3]), int(off[4:6])
+                # UTC offsets run from -18:00 to +18:00
+                if minutes > 59 or hours * 60 + minutes > 18 * 60:
+                    t = None
+                else:
+                    sign = 1 if off[0] == "+" else -1
+                    t = t - sign * dt.timedelta(hours=hours, minutes=minutes)
+            if t is not None:
+                return t, "iso"
     for pattern, order, name in ((COMPACT, (0, 1, 2), "compacto"), (DAY_FIRST, (2, 1, 0), "dia_mes_ano")):
         m = pattern.match(text)
         if m:
