@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.llm import byte_bpe, language, ngrams, token_counts
+from frota.llm import byte_bpe, decontamination, language, near_duplicates, ngrams, token_counts, toxicity
 from frota.sources.tables import read_table
 
 
@@ -38,3 +38,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     done = language.identify(docs, language.train(docs), keep=["doc_id"])
     return done.select("row.doc_id", ngrams.held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from the labelled ones that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels"))
+    done = toxicity.score(docs, model, keep=["doc_id"])
+    return done.select("row.doc_id", ngrams.held_out(F.col("row.doc_id")).alias("held_out"), "score", "predicted")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document its class of near duplicates and the number of documents it is similar to."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item that stands in a document, with its number of edits there."""
+    found = decontamination.find_items(read_table(spark, data_dir, "documents"),
+                                       read_table(spark, data_dir, "benchmark"), keep=["doc_id"])
+    return found.select("row.doc_id", "item_id", "edits")
