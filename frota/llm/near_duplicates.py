@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frota.llm.batches import by_group, deal_tiles, map_texts, spanning_roots
+from frota.llm.links import FOUND, classes
 from frota.operators.components import connected_components
 
 _LEVELS = 3
@@ -29,10 +30,12 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, 4096, np.uint64) * np.uint64(2) + np.uint64(1)
 
 #: Sketches that agree in this share of places stand for one another in a bucket.
-_SAME = 0.95
-#: Sketches that agree in this share link two sets for the exact comparison: two sets of similarity 0.8 that each
-#: stand close to another one still have at least 0.5 between those, and chance takes 0.15 at most.
+_SAME = 0.8
+#: Sketches that agree in this share link two sets for the exact comparison.  It is far below the similarity asked
+#: for, so that a set also finds those that another set stands for; chance and a common passage seldom reach it.
 _LINK = 0.35
+#: The same between sets that stand for others on both sides.
+_LINK_BETWEEN = 0.2
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -142,36 +145,39 @@ def _buckets(nodes: DataFrame, limit: int) -> DataFrame:
                        (salts > 1).alias("divided")).distinct()
 
 
-def _link_likely(table: pa.Table) -> pa.RecordBatch:
-    """Links each set of a bucket to the leaders it resembles; a set close to a leader needs no links of its own."""
+def link_likely(table: pa.Table, least: float) -> pa.RecordBatch:
+    """Links the sets of a bucket that resemble each other, with one row for each set.
+
+    Leaders are compared with all sets that no earlier leader stands for; each
+    set names the first one that its links reach.
+    """
     names = table.column("node").to_numpy()
     marks = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, _SKETCH)
+    root, leads = np.arange(len(names)), np.zeros(len(names), bool)
     rest = np.arange(len(names))
-    left, right = [], []
     while len(rest):
-        leader, rest_marks = rest[0], marks[rest]
-        alike = (rest_marks == rest_marks[0]).mean(axis=1)
-        linked = rest[alike >= _LINK]
-        left.append(np.full(len(linked), names[leader]))
-        right.append(names[linked])
+        leads[rest[0]] = True
+        alike = (marks[rest] == marks[rest[0]]).mean(axis=1)
         alike[0] = 1
+        joined = np.unique(root[rest[alike >= least]])
+        if len(joined) > 1:
+            root[np.isin(root, joined)] = joined[0]
         rest = rest[alike < _SAME]
-    leaders, members = np.concatenate(left), np.concatenate(right)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(leaders), table.column("bucket")[0].as_py())), pa.array(leaders), pa.array(members),
-         pa.array(np.full(len(leaders), table.column("divided")[0].as_py()))], ["bucket", "leader", "member", "divided"])
+    same = {name: pa.array(np.full(len(names), table.column(name)[0].as_py())) for name in ("bucket", "divided")}
+    return pa.RecordBatch.from_arrays([same["bucket"], same["divided"], pa.array(names), pa.array(names[root]), pa.array(leads)],
+                                      ["bucket", "divided", "node", "root", "leads"])
 
 
 def _clusters(nodes: DataFrame, limit: int) -> DataFrame:
     """(node, component): sets that may be similar, directly or over others."""
     marked = _buckets(nodes, limit).join(nodes.select("node", "sketch"), "node")
-    schema = "bucket long, leader long, member long, divided boolean"
-    links = by_group(marked, ["bucket", "salt"], _link_likely, schema).checkpoint()
-    leaders = (links.where("divided").select("bucket", F.col("leader").alias("node"), F.lit(False).alias("divided"))
-               .distinct().join(nodes.select("node", "sketch"), "node"))
-    between = by_group(leaders, ["bucket"], _link_likely, schema)
-    return connected_components(links.unionByName(between)
-                                .select(F.col("leader").alias("a"), F.col("member").alias("b")))
+    schema = "bucket long, divided boolean, node long, root long, leads boolean"
+    links = by_group(marked, ["bucket", "salt"], lambda table: link_likely(table, _LINK), schema).checkpoint()
+    leaders = (links.where("divided and leads").select("bucket", "node", "divided").distinct()
+               .join(nodes.select("node", "sketch"), "node"))
+    between = by_group(leaders, ["bucket"], lambda table: link_likely(table, _LINK_BETWEEN), schema)
+    return connected_components(links.unionByName(between).where(F.col("node") != F.col("root"))
+                                .select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 
 def compare_sets(table: pa.Table, similarity: float) -> pa.RecordBatch | None:
@@ -233,15 +239,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
             .where(F.col("row.node") == F.col("own")).select("row.*", "grams"))
     tiles = deal_tiles(sets, "component", F.greatest(F.octet_length("grams"), F.lit(4096)), 8 << 20)
     found = by_group(tiles, ["component", "tile"], lambda table: compare_sets(table, similarity),
-                     "node long, links long, root long").checkpoint()
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    placed = (nodes.select("node", "first_id", "copies").join(groups, "node", "left").join(links, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    lowest = placed.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    classes = placed.join(lowest, "component").select(
-        "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    linked = known.select("doc_id", "node").join(classes, "node").select("doc_id", "class_id", "n_links")
+                     FOUND).checkpoint()
+    placed = classes(nodes, found)
+    linked = known.select("doc_id", "node").join(placed, "node").select("doc_id", "class_id", "n_links")
     alone = _without_words(docs)
     return linked.unionByName(alone)
 

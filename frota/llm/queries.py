@@ -7,11 +7,24 @@ default the one that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.llm import byte_bpe, decontamination, language, near_duplicates, ngrams, token_counts, toxicity
+from frota.llm import (
+    byte_bpe,
+    decontamination,
+    embedding_duplicates,
+    language,
+    licenses,
+    near_duplicates,
+    ngrams,
+    personal_data,
+    secrets,
+    token_counts,
+    toxicity,
+)
 from frota.sources.tables import read_table
 
 
@@ -58,3 +71,39 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.find_items(read_table(spark, data_dir, "documents"),
                                        read_table(spark, data_dir, "benchmark"), keep=["doc_id"])
     return found.select("row.doc_id", "item_id", "edits")
+
+
+def _span_digests(found: DataFrame, kinds: Sequence[str], plain: Column, names: Sequence[str]) -> DataFrame:
+    """Counts per kind and a digest of the spans that fixed rules find, and all spans as text."""
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(name) for kind, name in zip(kinds, names)]
+    return found.select("doc_id", *counts, F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document, by a span classifier that learns from all documents."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find(docs, personal_data.train(docs), keep=["doc_id"]).select("row.doc_id", "spans")
+    return _span_digests(found, personal_data.KINDS, F.filter("spans", lambda s: s["plain"]),
+                         ["n_email", "n_ip", "n_card", "n_phone"])
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links among embeddings of a label, and the one vector to keep of each linked group."""
+    return embedding_duplicates.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, tokens and keys in each document."""
+    return _span_digests(secrets.find(read_table(spark, data_dir, "documents")), secrets.KINDS[:3],
+                         F.filter("spans", lambda s: s["kind"] != "random"), ["n_assign", "n_access", "n_hex"])
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names."""
+    return licenses.find(read_table(spark, data_dir, "documents"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frota.llm.batches import map_texts, text_slices
+from frota.llm.logistic import fit_logistic, sigmoid
 from frota.llm.ngrams import hashed_ngrams, held_out, sample_per_class
 
 _LENGTHS = (4, 5, 6)
@@ -53,25 +54,7 @@ class ToxicityModel:
 
     def score(self, texts: Sequence[str], place: np.ndarray) -> np.ndarray:
         found = presence(texts, place, len(self.grams)).astype(np.float32)
-        return 1 / (1 + np.exp(-np.clip(found @ self.weights + self.offset, -30, 30)))
-
-
-def fit_logistic(rows: np.ndarray, targets: np.ndarray, penalty: float, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and offset of a logistic regression with a squared penalty, by accelerated gradient steps."""
-    counts = len(rows)
-    weights, ahead, offset = np.zeros(rows.shape[1], np.float32), np.zeros(rows.shape[1], np.float32), 0.0
-    vector = np.ones(rows.shape[1], np.float32)
-    for _ in range(12):  # power iteration for the largest curvature
-        vector = rows.T @ (rows @ vector)
-        vector /= max(float(np.linalg.norm(vector)), 1e-12)
-    size = 1 / (0.25 * float(np.linalg.norm(rows @ vector)) ** 2 / counts + 0.25 + penalty)
-    for step in range(steps):
-        wrong = (1 / (1 + np.exp(-np.clip(rows @ ahead + offset, -30, 30))) - targets).astype(np.float32)
-        new = ahead - size * (rows.T @ wrong / counts + penalty * ahead)
-        offset -= size * float(wrong.mean())
-        ahead = new + step / (step + 3) * (new - weights)
-        weights = new
-    return weights, offset
+        return sigmoid(found @ self.weights + self.offset)
 
 
 def _class_counts(sample: DataFrame) -> DataFrame:
