@@ -173,14 +173,19 @@ def read_ranks(spark: SparkSession, path: str) -> str:
 
 
 def encode(docs: DataFrame, ranks: str, keep: Sequence[str] | None = None) -> DataFrame:
-    """Adds `ids` (array<int>), the token ids of each whole text; NULL and empty texts have none."""
+    """Adds `ids` (array<int>), the token ids of each whole text, and `exact`: whether they decode to the text again.
+
+    NULL and empty texts have no ids.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ByteBpe(parse_ranks(ranks)))
 
     def run(texts: list[str]) -> list:
         coder = shared.value
-        return [[np.frombuffer(coder.encode(text), "<i4") for text in texts]]
+        encoded = [coder.encode(text) for text in texts]
+        return [[np.frombuffer(ids, "<i4") for ids in encoded],
+                [coder.decode(ids) == text.encode() for ids, text in zip(encoded, texts)]]
 
-    return map_texts(docs, run, "ids array<int>", keep=keep, max_rows=512)
+    return map_texts(docs, run, "ids array<int>, exact boolean", keep=keep, max_rows=512)
 
 
 def round_trip_digests(docs: DataFrame, ranks: str, keep: Sequence[str] | None = None) -> DataFrame:
