@@ -94,7 +94,7 @@ def train(docs: DataFrame, per_language: int = 500, landmarks: int = 256) -> Lan
                        "found binary", keep=["doc_id", "lang"], max_rows=64)
     rows = packed.select("row.doc_id", "row.lang", "found").collect()
     rows.sort(key=lambda row: (row.lang, row.doc_id, bytes(row.found)))
-    found = np.unpackbits(np.frombuffer(b"".join(bytes(row.found) for row in rows), np.uint8)).reshape(len(rows), -1)
+    found = np.unpackbits(np.frombuffer(b"".join(bytes(row.found) for row in rows), np.uint8)).reshape(len(rows), 1 << _BITS)
     return fit_model(found, [row.lang for row in rows], landmarks)
 
 
