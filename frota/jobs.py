@@ -21,14 +21,13 @@ from frota.streaming import jobs as streams
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed pings, spread over the cores when the stored table is small."""
     session.prepare(spark)
-    return tables.spread_small(tables.landed_pings(spark, data_dir))
+    return tables.landed_pings(spark, data_dir)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return tables.spread_small(tables.feed_payloads(spark, data_dir))
+    return tables.feed_payloads(spark, data_dir)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +43,11 @@ def bronze_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed pings that the clean layer drops, stored as a quarantine table."""
     session.prepare(spark)
-    return clean.clean_rejects(_landed(spark, data_dir))
+    store = _store(spark, "clean_rejects", data_dir)
+    store.replace(clean.clean_rejects(_landed(spark, data_dir)), "clean_rejects")
+    return store.table("clean_rejects")
 
 
 def dedupe_clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,7 @@ def hourly_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full trip fact, stored partitioned by day and clustered by line, then vehicle."""
     trips = marts.trips_full(_clean(spark, data_dir))
-    store = _store(spark, "trips_full")
+    store = _store(spark, "trips_full", data_dir)
     store.replace(trips, "trips_full", partition_by=["data_viagem"],
                   cluster_by=["data_viagem", "linha_brt", "codigo_veiculo"])
     return store.table("trips_full").select(*trips.columns)
@@ -88,7 +90,7 @@ def vehicles_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full hourly metrics, stored partitioned by day."""
     hourly = marts.hourly_full(_clean(spark, data_dir))
-    store = _store(spark, "hourly_full")
+    store = _store(spark, "hourly_full", data_dir)
     store.replace(hourly, "hourly_full", partition_by=["data_analise"])
     return store.table("hourly_full").select(*hourly.columns)
 
@@ -105,26 +107,27 @@ def lines_with_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- stored layers and builds
 
 
-def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, session.new_run_dir(spark, job))
+def _store(spark: SparkSession, job: str, data_dir: str) -> TableStore:
+    """The job's tables for this input; a new run replaces them."""
+    return TableStore(spark, session.job_dir(spark, job, data_dir))
 
 
 def clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean pings, written once (partitioned by event date) for every mart to read."""
     session.prepare(spark)
-    store = _store(spark, "clean_pings")
+    store = _store(spark, "clean_pings", data_dir)
     return builds.store_clean_pings(store, _landed(spark, data_dir))
 
 
 def full_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    store = _store(spark, "full_marts_build")
+    store = _store(spark, "full_marts_build", data_dir)
     return builds.full_marts_build(spark, _landed(spark, data_dir), store)
 
 
 def compact_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    store = _store(spark, "compact_marts_build")
+    store = _store(spark, "compact_marts_build", data_dir)
     stored = builds.store_clean_pings(store, _landed(spark, data_dir))
     return builds.compact_marts_build(spark, stored, store)
 
@@ -138,7 +141,7 @@ def validate_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    store = _store(spark, "batch_refresh")
+    store = _store(spark, "batch_refresh", data_dir)
     return builds.batch_refresh(spark, _landed(spark, data_dir),
                                 _feed(spark, data_dir), store)
 
@@ -227,7 +230,7 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared checks on the four full marts as a build stores them (clean
     pings written once, each mart read back); failing values are stored."""
-    store = _store(spark, "gold_checks")
+    store = _store(spark, "gold_checks", data_dir)
     builds.full_marts_build(spark, _landed(spark, data_dir), store)
     summary, failures = quality.gold_checks({
         "trips": store.table("trips_full"), "lines": store.table("lines_full"),
@@ -279,7 +282,7 @@ def vehicle_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot versions per vehicle code, stored as a snapshot table."""
     session.prepare(spark)
     history = analytics.vehicle_state_history(_landed(spark, data_dir))
-    store = _store(spark, "vehicle_state_history")
+    store = _store(spark, "vehicle_state_history", data_dir)
     store.replace(history, "vehicle_snapshots")
     return store.table("vehicle_snapshots")
 
@@ -303,7 +306,7 @@ def hourly_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rollup, written partitioned by date and read back."""
     rollup = analytics.vehicle_daily_rollup(_clean(spark, data_dir))
-    store = _store(spark, "vehicle_daily_rollup")
+    store = _store(spark, "vehicle_daily_rollup", data_dir)
     store.replace(rollup, "vehicle_daily_rollup", partition_by=["data_gps"])
     return store.table("vehicle_daily_rollup").select(*rollup.columns)
 
@@ -369,7 +372,7 @@ def calendar_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    store = _store(spark, "landing_refresh")
+    store = _store(spark, "landing_refresh", data_dir)
     return refresh.landing_refresh(store, _landed(spark, data_dir), _feed(spark, data_dir))
 
 
@@ -381,17 +384,14 @@ INCREMENTAL_TRIP_COLUMNS = [
 
 
 def incremental_trips_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip table kept current load by load, rebuilding only the touched dates.
+    """Trip table kept current as landing files arrive, rebuilding only the dates they touch.
 
-    Landing files are applied in modification order, grouped into one load per
-    week of modification so the run needs a few Spark jobs per load rather
-    than per file; the stored table is the same for any grouping.
+    Files recorded by an earlier run are not applied again; all new ones are
+    applied together.
     """
     session.prepare(spark)
-    trips = refresh.trips_refresh(_store(spark, "incremental_trips_merge"))
-    landed = _landed(spark, data_dir)
-    refresh.merge_loads(trips, landed, F.date_format(F.date_trunc("week", "modificado_em"), "yyyy-MM-dd"),
-                        "modificado_em")
+    trips = refresh.trips_refresh(_store(spark, "incremental_trips_merge", data_dir))
+    refresh.merge_loads(trips, _landed(spark, data_dir))
     return trips.table("trips_full").select(*INCREMENTAL_TRIP_COLUMNS)
 
 

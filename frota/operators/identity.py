@@ -1,14 +1,7 @@
 """Fleet identities: vehicle codes and plates linked through shared use.
 
 Nodes are vehicle codes and plates; every (vehicle, plate) pair seen in a
-clean ping is an edge.  Components are found by min-label propagation on the
-bipartite graph: a plate takes the smallest label of its vehicles, a vehicle
-the smallest label of its plates, until no label changes.  Every round is two
-aggregates over the edge table (one row per distinct pair, far smaller than
-the pings), and a vehicle or plate with many partners only costs partial
-aggregates.  Each round's labels are written with a reliable ``checkpoint()``
-(to ``spark.checkpoint.dir``), which cuts the lineage, so a lost executor
-recomputes one round, not the whole chain back to the pings.
+clean ping is an edge (one row per distinct pair, far fewer than the pings).
 """
 
 from __future__ import annotations
@@ -16,27 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frota.operators.components import connected_components
+
 
 def identity_edges(clean: DataFrame) -> DataFrame:
     return (clean.filter(F.col("codigo_veiculo").isNotNull() & F.col("placa_veiculo").isNotNull())
             .select(F.col("codigo_veiculo").alias("v"), F.col("placa_veiculo").alias("p")).distinct())
 
 
-def vehicle_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def vehicle_components(edges: DataFrame) -> DataFrame:
     """Component label (smallest vehicle code) per vehicle code: columns ``v``, ``grupo``."""
-    labels = edges.select("v").distinct().withColumn("grupo", F.col("v"))
-    for _ in range(max_rounds):
-        plate_label = (edges.join(labels, "v").groupBy("p").agg(F.min("grupo").alias("grupo_p")))
-        proposed = (edges.join(plate_label, "p").groupBy("v").agg(F.min("grupo_p").alias("novo")))
-        updated = (labels.join(proposed, "v", "left")
-                   .select("v", F.least(F.col("grupo"), F.coalesce(F.col("novo"), F.col("grupo"))).alias("grupo"),
-                           (F.col("novo") < F.col("grupo")).alias("mudou")))
-        updated = updated.checkpoint()
-        changed = updated.filter(F.col("mudou")).limit(1).count()
-        labels = updated.select("v", "grupo")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    nodes = connected_components(edges.select(F.concat(F.lit("v"), "v").alias("a"), F.concat(F.lit("p"), "p").alias("b")))
+    vehicles = nodes.where(F.col("node").startswith("v")).select(F.expr("substring(node, 2)").alias("v"), "component")
+    smallest = vehicles.groupBy("component").agg(F.min("v").alias("grupo"))
+    return vehicles.join(smallest, "component").select("v", "grupo")
 
 
 def fleet_identity_groups(clean: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frota import session
 from frota.operators import clean, marts
 from frota.plans.store import TableStore
 from frota.schemas import CLEAN_COLUMNS, RAW_COLUMNS
@@ -31,11 +32,10 @@ def store_clean_pings(store: TableStore, raw: DataFrame, name: str = "clean_ping
     """Write clean pings once, partitioned by event date, and return the stored copy
     in the clean layer's column order.
 
-    The write needs no shuffle: rows go from the scan straight to the date
-    folders of the task that read them, and landing files hold rows of few
-    dates each.
+    The rows of a date meet in few tasks, so the number of files per date does
+    not grow with the number of tasks; a date that is too large is split.
     """
-    store.replace(clean.clean_pings(raw), name, partition_by=["data_gps"])
+    store.replace(clean.clean_pings(raw).hint("rebalance", "data_gps"), name, partition_by=["data_gps"])
     return store.table(name).select(*CLEAN_COLUMNS)
 
 
@@ -89,7 +89,7 @@ def check_min_rows(spark: SparkSession, checks: list[tuple], raise_on_fail: bool
             rows = loader().count()
             status, error = (PASS if rows >= minimum else FAIL), None
         except Exception as exc:
-            rows, status, error = None, ERROR, str(exc).splitlines()[0][:500]
+            rows, status, error = None, ERROR, str(exc)
         out.append((check_id, layer, table, status, rows, int(minimum), error))
     result = spark.createDataFrame(
         out, "regra_id bigint, camada string, tabela string, status string, registros bigint, "
@@ -124,11 +124,12 @@ def land_payloads(spark: SparkSession, feed: DataFrame, landing_dir: str, quaran
     # The batch name comes from the responses' capture times, which needs no
     # JSON parsing; the bodies are parsed once, by the write itself.
     stamp = payloads.latest_capture_text(feed)
+    load = feed.agg(F.sum(F.pmod(F.xxhash64("payload_id", "recebido_em"), F.lit(1_000_003)))).first()[0] or 0
     if quarantine_dir:
-        batch = landing.landing_name(prefix, stamp).removesuffix(".csv")
+        batch = landing.landing_name(prefix, stamp, load)
         (payloads.payload_quarantine(feed).write.mode("overwrite")
          .parquet(f"{quarantine_dir.rstrip('/')}/{batch}"))
-    return landing.write_landing(payloads.landing_records(feed), landing_dir, prefix, stamp=stamp)
+    return landing.write_landing(payloads.landing_records(feed), landing_dir, prefix, stamp=stamp, load=load)
 
 
 def raw_pings(spark: SparkSession, landed: DataFrame, landing_dir: str | None) -> DataFrame:
@@ -137,10 +138,10 @@ def raw_pings(spark: SparkSession, landed: DataFrame, landing_dir: str | None) -
     base = landed.select(*RAW_COLUMNS)
     if not landing_dir:
         return base
-    try:
-        new = landing.read_landing(spark, f"{landing_dir.rstrip('/')}/gps_*.csv", recursive=False)
-    except Exception:
+    pattern = f"{landing_dir.rstrip('/')}/gps_*.csv"
+    if not session.matching_paths(spark, pattern):
         return base
+    new = landing.read_landing(spark, pattern, recursive=False)
     return landing.accumulate_snapshots(new.select(*RAW_COLUMNS), base)
 
 

@@ -10,17 +10,18 @@ every table equal to a full rebuild, late rows included.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frota import session
 from frota.operators import clean, marts
 from frota.plans.store import TableStore
-from frota.schemas import CLEAN_COLUMNS, RAW_COLUMNS
+from frota.schemas import CLEAN_COLUMNS, LANDED_SCHEMA, RAW_COLUMNS
 from frota.sources import payloads
 
 # --------------------------------------------------------------------------- calendar layout
@@ -92,109 +93,99 @@ def landing_refresh(store: TableStore, landed: DataFrame, feed: DataFrame, table
 
 @dataclass
 class MartSpec:
-    """How a date-partitioned mart is rebuilt: its builder over clean pings,
-    its date column and, when its groups never cross a clock hour, its hour
-    column (then only touched hours are rebuilt)."""
+    """How a date-partitioned mart is rebuilt: its builder over clean pings and its date column."""
 
     builder: Callable[[DataFrame], DataFrame]
     date_col: str
-    hour_col: str | None = None
 
 
 class DateRefresh:
-    """Keep date-partitioned marts equal to a full rebuild as loads arrive.
+    """Keep marts equal to a full rebuild as loads arrive.
 
     ``apply(load_id, raw)`` stores the load's clean pings under ``data_gps``
-    and ``carga`` (sorted by hour inside each file), then, for every mart,
-    replaces each touched date partition.  A mart with an hour column is
-    rebuilt only for the touched (date, hour) slices, reading just those
-    pings (the hour filter prunes row groups), and keeps the date's other
-    hours as stored; any other mart is rebuilt from all pings of the touched
-    dates.  Finally the load is recorded as done.  A replayed load rewrites
-    its own pings and recomputes the same slices, so it changes nothing.
+    and ``carga``, rebuilds every date they touch from all stored pings of
+    that date and replaces only those date partitions.  Marts in ``whole``
+    have no date and are replaced in full.  The load is recorded last: pings
+    of a load that stopped before that are ignored, and applying it again
+    gives the same tables.  Nothing is read from the marts themselves.
     """
 
-    def __init__(self, store: TableStore, mart_specs: dict[str, MartSpec]):
+    def __init__(self, store: TableStore, mart_specs: dict[str, MartSpec],
+                 whole: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
         self.store = store
         self.spark = store.spark
         self.marts = mart_specs
+        self.whole = whole or {}
         self.clean_path = store.partitioned_path("clean_by_load")
         self.progress_path = store.partitioned_path("loads_done")
         session.shared_dir(self.spark)
 
-    def done(self) -> set[str]:
-        try:
-            loads = self.spark.read.parquet(self.progress_path).select("carga").distinct()
-            return {r["carga"] for r in loads.collect()}
-        except Exception:
-            return set()
-
-    def stored_clean(self) -> DataFrame:
-        return self.spark.read.parquet(self.clean_path).select(*CLEAN_COLUMNS)
-
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except Exception:
-            return False
-
-    @staticmethod
-    def _slices(date_col: str, hour_col: str, hours: dict) -> Column:
-        cond = F.lit(False)
-        for day, day_hours in hours.items():
-            cond = cond | ((F.col(date_col) == F.lit(day)) & F.col(hour_col).isin(day_hours))
-        return cond
-
-    def apply(self, load_id: str, raw: DataFrame) -> list:
-        load_clean = clean.clean_pings(raw).withColumn("carga", F.lit(load_id))
-        (load_clean.sortWithinPartitions("data_gps", "hora_gps").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("data_gps", "carga").parquet(self.clean_path))
-        pairs = (self.spark.read.parquet(self.clean_path).filter(F.col("carga") == load_id)
-                 .select("data_gps", "hora_gps").distinct().collect())
-        hours: dict = {}
-        for r in pairs:
-            hours.setdefault(r["data_gps"], []).append(r["hora_gps"])
-        days = sorted(hours)
-        if days:
-            day_pings = self.stored_clean().filter(F.col("data_gps").isin(days))
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        """A stored table with its types as written (text stays text), empty before the first load."""
+        if not session.matching_paths(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def loads(self) -> DataFrame:
+        """(nome, carga) of everything applied: the name that a load was given and where its pings are."""
+        return self._read(self.progress_path, T.StructType.fromDDL("nome string, carga string"))
+
+    def stored_clean(self, load_id: str | None = None) -> DataFrame:
+        """Clean pings of all recorded loads and, while it is applied, of ``load_id``."""
+        schema = clean.clean_pings(self.spark.createDataFrame([], LANDED_SCHEMA)).schema.add("carga", "string")
+        known = self.loads().select("carga")
+        if load_id is not None:
+            known = known.union(self.spark.createDataFrame([(load_id,)], "carga string"))
+        return self._read(self.clean_path, schema).join(known.distinct(), "carga", "left_semi").select(*CLEAN_COLUMNS)
+
+    def apply(self, load_id: str, raw: DataFrame, names: DataFrame | None = None) -> None:
+        """Apply one load; ``names`` (column ``nome``) lists what it holds, by default its own id."""
+        (clean.clean_pings(raw).withColumn("carga", F.lit(load_id)).hint("rebalance", "data_gps")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("data_gps", "carga").parquet(self.clean_path))
+        pings = self.stored_clean(load_id)
+        if session.matching_paths(self.spark, f"{self.clean_path}/data_gps=*/carga={_folder_value(load_id)}"):
+            touched = (self.spark.read.parquet(self.clean_path).where(F.col("carga").cast("string") == load_id)
+                       .select("data_gps").distinct())
             for name, spec in self.marts.items():
-                path = self.store.partitioned_path(name)
-                if spec.hour_col is None:
-                    rebuilt = spec.builder(day_pings)
-                else:
-                    rebuilt = spec.builder(day_pings.filter(self._slices("data_gps", "hora_gps", hours)))
-                    if self._exists(path):
-                        kept = (self.spark.read.parquet(path).filter(F.col(spec.date_col).isin(days))
-                                .filter(~self._slices(spec.date_col, spec.hour_col, hours)))
-                        rebuilt = kept.unionByName(rebuilt.select(*kept.columns)).checkpoint()
-                (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(spec.date_col).parquet(path))
-        (self.spark.createDataFrame([(load_id, len(days))], "carga string, datas bigint").write.mode("overwrite")
+                (spec.builder(pings.join(touched, "data_gps", "left_semi").select(*CLEAN_COLUMNS))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(spec.date_col).parquet(self.store.partitioned_path(name)))
+            for name, builder in self.whole.items():
+                self.store.replace(builder(pings), name)
+        if names is None:
+            names = self.spark.createDataFrame([(load_id,)], "nome string")
+        (names.select("nome", F.lit(load_id).alias("carga")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("carga").parquet(self.progress_path))
-        return days
 
     def table(self, name: str) -> DataFrame:
+        if name in self.whole:
+            return self.store.table(name)
         return self.spark.read.parquet(self.store.partitioned_path(name))
 
 
+def _folder_value(load_id: str) -> str:
+    if not load_id.replace("-", "").replace("_", "").isalnum():
+        raise ValueError(f"a load id has letters, digits, - and _ only: {load_id!r}")
+    return load_id
+
+
 def trips_refresh(store: TableStore) -> DateRefresh:
-    """Per-load refresh of the full trip table (partitioned by ``data_viagem``);
-    a trip never leaves its clock hour, so only touched hours are rebuilt."""
-    return DateRefresh(store, {"trips_full": MartSpec(marts.trips_full, "data_viagem", "hora_viagem")})
+    """Per-load refresh of the full trip table, partitioned by ``data_viagem``."""
+    return DateRefresh(store, {"trips_full": MartSpec(marts.trips_full, "data_viagem")})
 
 
-def merge_loads(refresh: DateRefresh, landed: DataFrame, load_key, order_key) -> None:
-    """Apply the loads of ``landed`` in order, skipping loads already done.
+def merge_loads(refresh: DateRefresh, landed: DataFrame, load_key: str = "arquivo") -> int:
+    """Apply the rows of all loads that are not recorded yet, and return how many loads these are.
 
-    ``load_key`` names each row's load (a column or expression), ``order_key``
-    orders the loads.  Only the list of load names reaches the driver.
+    Each distinct value of ``load_key`` is a load of its own in the record, so
+    a file that arrives late is applied whatever was applied before.
     """
-    keyed = landed.withColumn("__carga", F.col(load_key) if isinstance(load_key, str) else load_key)
-    order = keyed.groupBy("__carga").agg(F.min(order_key).alias("__ordem"))
-    loads = [r["__carga"] for r in order.orderBy("__ordem", "__carga").collect()]
-    finished = refresh.done()
-    for load in loads:
-        if str(load) in finished:
-            continue
-        refresh.apply(str(load), keyed.filter(F.col("__carga") == F.lit(load)).drop("__carga"))
+    keyed = landed.withColumn("__nome", F.coalesce(F.col(load_key).cast("string"), F.lit("")))
+    names = (keyed.select(F.col("__nome").alias("nome")).distinct()
+             .join(refresh.loads(), "nome", "left_anti").checkpoint())
+    count = names.count()
+    if count:
+        new = keyed.join(names.withColumnRenamed("nome", "__nome"), "__nome", "left_semi").drop("__nome")
+        refresh.apply(uuid.uuid4().hex, new, names)
+    return count

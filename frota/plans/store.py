@@ -19,9 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frota import session
+
 
 def _version() -> str:
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    """Names that sort by time."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass
@@ -79,11 +82,19 @@ class TableStore:
         if partition_by:
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
 
+    def location(self, name: str) -> str | None:
+        """Folder of the newest complete version, found in storage, so that a new session sees it too."""
+        found = session.matching_paths(self.spark, f"{self.path(name)}/version-*/_SUCCESS")
+        return found[-1].removesuffix("/_SUCCESS") if found else None
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        location = self.location(name)
+        if location is None:
+            raise LookupError(f"no table {name} below {self.root}")
+        return self.spark.read.parquet(location)
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+        return self.location(name) is not None
 
     def partitioned_path(self, name: str) -> str:
         return f"{self.path(name)}/current"

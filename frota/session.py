@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -16,9 +17,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
     Every time text in the feed is UTC with no offset, and every date, hour and
     weekday is derived in UTC, so parsing and rendering must not depend on the
-    session default.
+    session default.  A response that repeats a key is still valid JSON; the
+    last value counts.
     """
     spark.conf.set("spark.sql.session.timeZone", TIME_ZONE)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -58,6 +61,20 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in whatever store it names; other errors than a missing path are raised."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of a job's tables for one input folder, the same in every run."""
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir") or shared_dir(spark)
+    shared_dir(spark)
+    return _join(base, "tables", f"{job}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     base = shared_dir(spark)

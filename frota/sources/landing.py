@@ -13,9 +13,12 @@ can be told apart from empty fields.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from frota import session
 from frota.schemas import DOUBLE_KEYS, LONG_KEYS, RAW_COLUMNS, RAW_SCHEMA
 
 REASON_EXTRA = "extra_fields"
@@ -112,30 +115,42 @@ def csv_quarantine(files: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- writing
 
 
-def landing_name(prefix: str, stamp: str | None) -> str:
-    """File name of one landing batch, ``<prefix>_YYYYmmdd_HHMMSS.csv``, from a
-    ``yyyy-MM-dd HH:mm:ss`` stamp."""
+def landing_name(prefix: str, stamp: str | None, load: int) -> str:
+    """Name of one landing batch, ``<prefix>_YYYYmmdd_HHMMSS_<load>``, from a
+    ``yyyy-MM-dd HH:mm:ss`` stamp and a number that tells loads of one second apart."""
     compact = (stamp or "0000-00-00 00:00:00").replace("-", "").replace(":", "").replace(" ", "_")
-    return f"{prefix}_{compact}.csv"
+    return f"{prefix}_{compact}_{load}"
 
 
 def write_landing(records: DataFrame, landing_dir: str, prefix: str = "gps",
-                  stamp: str | None = None) -> str | None:
-    """Write records as one header CSV landing batch; return its path, or None
-    when the load is empty (nothing is written then).
+                  stamp: str | None = None, load: int | None = None) -> str | None:
+    """Write records as header CSV files ``<batch>-<part>.csv``; return the glob
+    pattern of the batch, or None when the load is empty (nothing is written then).
 
     The batch is named by ``stamp`` (``yyyy-MM-dd HH:mm:ss``), by default the
-    latest capture time of the records, so landing the same load again
-    rewrites the same batch instead of adding a copy.  Whitespace is kept as
-    is and quotes are doubled.
+    latest capture time of the records, and by ``load``, by default a digest
+    of the records; landing the same load again adds no copy.  Files get their
+    names once they are complete.  Whitespace is kept as is and quotes are doubled.
     """
     if records.isEmpty():
         return None
-    if stamp is None:
-        stamp = records.agg(F.max("timestamp_captura")).first()[0]
-    path = f"{landing_dir.rstrip('/')}/{landing_name(prefix, stamp)}"
-    (records.select(*RAW_COLUMNS).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path))
-    return path
+    spark = records.sparkSession
+    records = records.select(*RAW_COLUMNS)
+    if stamp is None or load is None:
+        digest = F.sum(F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(1_000_003)))
+        latest, number = records.agg(F.max("timestamp_captura"), digest).first()
+        stamp, load = stamp or latest, number if load is None else load
+    batch = landing_name(prefix, stamp, load)
+    folder = f"{landing_dir.rstrip('/')}/_writing-{batch}-{uuid.uuid4().hex}"
+    records.write.options(**CSV_WRITE_OPTIONS).csv(folder)
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    files = path_of(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    for number, part in enumerate(session.matching_paths(spark, f"{folder}/part-*.csv")):
+        target = path_of(f"{landing_dir.rstrip('/')}/{batch}-{number:05d}.csv")
+        if not files.exists(target):
+            files.rename(path_of(part), target)
+    files.delete(path_of(folder), True)
+    return f"{landing_dir.rstrip('/')}/{batch}-*.csv"
 
 
 def accumulate_snapshots(current: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -152,8 +167,9 @@ def accumulate_snapshots(current: DataFrame, earlier: DataFrame | None = None) -
 def read_landing(spark: SparkSession, path: str, recursive: bool = True,
                  file_glob: str | None = None) -> DataFrame:
     """Raw pings from landing CSV files with the fixed schema, headers skipped,
-    quoted line breaks allowed, short rows padded with NULL."""
-    reader = spark.read.schema(RAW_SCHEMA).options(**CSV_READ_OPTIONS)
+    quoted line breaks allowed, short rows padded with NULL.  An empty field is
+    NULL, a quoted empty field is empty text."""
+    reader = spark.read.schema(RAW_SCHEMA).options(**CSV_READ_OPTIONS).option("nullValue", "\u0000")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if file_glob:

@@ -22,7 +22,7 @@ REASON_INVALID = "invalid_json"
 REASON_SHAPE = "unexpected_shape"
 REASON_EMPTY = "empty"
 
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _is_object(v: Column) -> Column:
@@ -37,6 +37,18 @@ def _record_array(doc: Column) -> Column:
     )
 
 
+def whole_json(text: Column) -> Column:
+    """Parsed JSON, NULL for invalid text.
+
+    The parser stops after the first value, so text behind it shows only when
+    the whole stands inside an array and inside an object.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.size(F.try_variant_get(inside, "$", "array<variant>")) == 1
+    closed = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone & closed, F.try_parse_json(text))
+
+
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
     """Responses with the parsed body (``doc``), the record array (``elementos``)
     and the capture time every record of the response shares.
@@ -44,7 +56,7 @@ def parsed_payloads(payloads: DataFrame) -> DataFrame:
     Capture time is ``capturado_em`` read by the mixed-format rules, else the
     time the response was stored.
     """
-    doc = F.try_parse_json(F.col("corpo"))
+    doc = whole_json(F.col("corpo"))
     return payloads.select(
         "payload_id", "fonte", "capturado_em", "recebido_em",
         doc.alias("doc"),
@@ -79,7 +91,9 @@ def _field(name: str) -> Column:
     if name in DOUBLE_KEYS or name in LONG_KEYS or name == "dataHora":
         target = "double" if name in DOUBLE_KEYS else "bigint"
         kind = F.schema_of_variant(F.try_variant_get(rec, path, "variant"))
-        return F.when(kind != F.lit("BOOLEAN"), F.try_variant_get(rec, path, target))
+        # a cast to double would also take the suffixes of number types, as in "12d"
+        suffixed = (kind == "STRING") & F.try_variant_get(rec, path, "string").rlike(r"[0-9.]\s*[dDfF]\s*\z")
+        return F.when((kind != "BOOLEAN") & ~suffixed, F.try_variant_get(rec, path, target))
     return F.try_variant_get(rec, path, "string")
 
 

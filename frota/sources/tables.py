@@ -13,20 +13,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread a table that scans into fewer partitions than the session has
-    cores (one file with one row group, say) round-robin over all cores, so
-    the narrow work after the scan runs in parallel.
-
-    Large inputs already scan into many more splits than cores and are
-    returned unchanged, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def landed_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw pings read from landing files: the 16 record columns, then ``arquivo``
     (landing file) and ``modificado_em`` (its modification time)."""

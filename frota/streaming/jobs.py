@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frota import session
 from frota.functions.times import parse_time_lenient
 from frota.operators import analytics, clean, marts
 from frota.plans.refresh import DateRefresh, MartSpec
@@ -126,10 +127,8 @@ def landed_records(spark: SparkSession, root: str) -> DataFrame:
     cols = ["payload_id", "fonte"] + RAW_COLUMNS
     parts = []
     for prefix in ("landing", "landing_dev"):
-        try:
+        if session.matching_paths(spark, f"{root}/records/{prefix}"):
             parts.append(spark.read.parquet(f"{root}/records/{prefix}").select(*cols))
-        except Exception:
-            continue
     if not parts:
         return spark.createDataFrame([], payloads.landing_records(
             spark.createDataFrame([], FEED_SCHEMA), with_source=True).schema)
@@ -175,9 +174,8 @@ def stream_hourly_refresh(spark: SparkSession, source: str, root: str, max_files
                           file_glob: str | None = None,
                           trigger: dict | None = None, wait: bool = True) -> DateRefresh:
     """Keep the compact hourly table equal to a batch rebuild: every batch
-    rebuilds the (date, hour) slices its pings touch from all pings stored
-    for them and keeps the other hours of those dates."""
-    specs = {"hourly_compact": MartSpec(marts.hourly_compact, "data_gps", "hora_gps")}
+    rebuilds the dates its pings touch from all pings stored for them."""
+    specs = {"hourly_compact": MartSpec(marts.hourly_compact, "data_gps")}
     return _date_refresh_stream(spark, source, root, specs,
                                 "hourly", max_files, file_glob, trigger or EVERY_TEN_MINUTES, wait)
 
@@ -185,14 +183,33 @@ def stream_hourly_refresh(spark: SparkSession, source: str, root: str, max_files
 def stream_trips_refresh(spark: SparkSession, source: str, root: str, max_files: int | None = None,
                          file_glob: str | None = None,
                          trigger: dict | None = None, wait: bool = True) -> DateRefresh:
-    """Keep the full trip table current: every batch rebuilds the trips of the
-    (date, hour) slices its pings touch from all stored pings of those hours,
-    so a trip that gains pings later passes its filter then."""
-    specs = {"trips_full": MartSpec(marts.trips_full, "data_viagem", "hora_viagem")}
+    """Keep the full trip table current: every batch rebuilds the dates its
+    pings touch from all stored pings of those dates, so a trip that gains
+    pings later passes its filter then."""
+    specs = {"trips_full": MartSpec(marts.trips_full, "data_viagem")}
     return _date_refresh_stream(spark, source, root, specs,
                                 "trips", max_files, file_glob, trigger or EVERY_TEN_MINUTES, wait)
 
 
+def stream_all_marts(spark: SparkSession, source: str, root: str, max_files: int | None = None,
+                     file_glob: str | None = None, trigger: dict | None = None, wait: bool = True) -> DateRefresh:
+    """Keep all eight marts current: those with a date are rebuilt for the dates
+    a batch touches, the others in full, all from the stored clean pings."""
+    refresh = DateRefresh(
+        TableStore(spark, root),
+        {"trips_full": MartSpec(marts.trips_full, "data_viagem"), "hourly_full": MartSpec(marts.hourly_full, "data_analise"),
+         "hourly_compact": MartSpec(marts.hourly_compact, "data_gps")},
+        {"lines_full": marts.lines_full, "vehicles_full": marts.vehicles_full, "trips_compact": marts.trips_compact,
+         "lines_compact": marts.lines_compact, "vehicles_compact": marts.vehicles_compact})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        refresh.apply(str(batch_id), batch)
+
+    stream = read_landed_stream(spark, source, max_files, file_glob)
+    _finish(_run(stream, f"{root}/_checkpoints/all_marts", handle, trigger or EVERY_TEN_MINUTES), wait)
+    return refresh
+
+
 # --------------------------------------------------------------------------- stateful aggregates with upserts
 
 

@@ -126,12 +126,12 @@ def test_stream_ingest_equals_batch_landing(spark, sf001):
     # Development records land as CSV under their own prefix, production ones under landing/.
     for fonte, prefix in (("producao", "landing"), ("desenvolvimento", "landing_dev")):
         n = expected.filter(F.col("fonte") == fonte).count()
-        batches = [d for d, _, files in os.walk(os.path.join(root, prefix))
-                   if os.path.basename(d).startswith("gps_") and any(f.endswith(".csv") for f in files)]
+        batches = [os.path.join(d, f) for d, _, files in os.walk(os.path.join(root, prefix))
+                   for f in files if f.startswith("gps_") and f.endswith(".csv")]
         assert bool(batches) == (n > 0), prefix
         if batches:
             back = spark.read.options(header="true", multiLine="true", escape='"').csv(
-                [os.path.join(b, "*.csv") for b in batches])
+                batches)
             assert back.count() == n
 
 
@@ -139,14 +139,23 @@ def test_incremental_merge_equals_rebuild_and_replays(spark, sf0001):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     landed = tables.landed_pings(spark, sf0001)
     trips = refresh.trips_refresh(TableStore(spark, tempfile.mkdtemp(prefix="run-merge-")))
-    day = F.date_format("modificado_em", "yyyy-MM-dd")
-    refresh.merge_loads(trips, landed, day, "modificado_em")
+    files = landed.select("arquivo").distinct().count()
+    middle = landed.agg(F.expr("percentile_approx(modificado_em, 0.5)")).first()[0]
+    late = landed.select(F.min("arquivo")).first()[0]
+    first = landed.filter((F.col("modificado_em") <= middle) & (F.col("arquivo") != late))
+    applied = refresh.merge_loads(trips, first)
+    assert 0 < applied < files
+    # Everything that is new is applied, a late file of an old week too.
+    assert refresh.merge_loads(trips, landed) == files - applied
     cols = ["id_viagem", "codigo_veiculo", "placa_veiculo", "linha_brt", "sentido_trajeto", "descricao_trajeto",
             "data_viagem", "hora_viagem", "total_registros_gps", "duracao_minutos", "classificacao_duracao"]
     expected = multiset(marts.trips_full(clean.clean_pings(landed)), cols)
     assert multiset(trips.table("trips_full"), cols) == expected
-    # A restart skips finished loads; replaying one load changes nothing.
-    refresh.merge_loads(trips, landed, day, "modificado_em")
-    first_day = landed.select(F.min(day)).first()[0]
-    trips.apply(str(first_day), landed.filter(day == first_day))
+    # A new run finds nothing to do, and pings of a load that was not recorded do not count.
+    assert refresh.merge_loads(trips, landed) == 0
+    (clean.clean_pings(landed.limit(50)).withColumn("carga", F.lit("stopped")).write.mode("append")
+     .partitionBy("data_gps", "carga").parquet(trips.clean_path))
+    trips.apply("empty", landed.limit(0))
+    again = landed.select("arquivo").first()[0]
+    assert trips.stored_clean().count() == clean.clean_pings(landed).count(), again
     assert multiset(trips.table("trips_full"), cols) == expected
