@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from frota import session
 from frota.llm import byte_bpe, decontamination, language, near_duplicates, personal_data
+from frota.llm.membership import split_by_membership
 from frota.sources.tables import read_table
 
 
@@ -28,10 +29,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Repeated rows are kept once.  Rows without a doc_id stay as they are.
     """
-    classes = near_duplicates.near_duplicates(docs)
-    first = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    classes = (near_duplicates.near_duplicates(docs).groupBy("doc_id")
+               .agg(F.bool_or(F.col("doc_id") == F.col("class_id")).alias("first"), F.count(F.lit(1)).alias("rows")).checkpoint())
+    touched = classes.where(~F.col("first") | (F.col("rows") > 1)).select("doc_id")
+    likely, untouched = split_by_membership(docs, "doc_id", touched)
+    kept = likely.join(classes.where("first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return untouched.unionByName(kept.select(*docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from frota.llm.batches import by_group, deal_tiles, map_texts, spanning_roots
 from frota.llm.links import FOUND, classes
+from frota.llm.membership import split_by_membership
 from frota.operators.components import connected_components
 
 _LEVELS = 3
@@ -227,14 +228,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     known = _features(docs.select("doc_id", "text"), runs_for(recall), similarity).checkpoint()
     nodes = (known.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
                                        F.first("sketch").alias("sketch"), F.first("paths").alias("paths")).checkpoint())
-    clusters = _clusters(nodes, limit)
-    members = clusters.join(nodes.select("node", "first_id", "copies"), "node")
+    members = _clusters(nodes, limit).join(nodes.select("node", "first_id", "copies"), "node").checkpoint()
 
     def grams_of(texts: list[str]) -> list:
         sets = word_ngrams(texts)
         return [[grams.tobytes() for grams in sets], [xxhash.xxh3_64_intdigest(grams.tobytes()) - 2 ** 63 for grams in sets]]
 
-    texts = docs.select(F.col("doc_id").alias("first_id"), "text").join(members, "first_id")
+    likely, _ = split_by_membership(docs.select(F.col("doc_id").alias("first_id"), "text"), "first_id", members.select("first_id"))
+    texts = likely.join(members, "first_id")
     sets = (map_texts(texts, grams_of, "grams binary, own long", keep=["node", "component", "copies"], max_rows=256)
             .where(F.col("row.node") == F.col("own")).select("row.*", "grams"))
     tiles = deal_tiles(sets, "component", F.greatest(F.octet_length("grams"), F.lit(4096)), 8 << 20)
