@@ -22,6 +22,7 @@ from frota.llm.links import FOUND, classes
 _BLOCKS = 8
 _ROWS = 2048
 _PAIRS = 1 << 16
+_PIECE = 1 << 18
 
 
 def _rotation(width: int) -> np.ndarray:
@@ -79,15 +80,17 @@ def compare_vectors(table: pa.Table, cosine: float) -> pa.RecordBatch | None:
     sizes = (own * own).sum(axis=1)
     names, copies, low, part = (table.column(name).to_numpy() for name in ("node", "copies", "low", "part"))
     divided = part.min() < part.max()
+    rows = np.flatnonzero(part == part.min())
+    others = np.flatnonzero(part != part.min()) if divided else rows
     lefts, rights = [], []
-    step = max(1, _PIECE // len(names))
-    for start in range(0, len(names), step):
-        near = sizes[start:start + step, None] + sizes - 2 * own[start:start + step] @ own.T <= budgets[block]
-        left, right = np.nonzero(near)
-        left += start
-        keeps = (left < right) & (np.maximum(low[left], low[right]) == cell)
-        if divided:
-            keeps &= part[left] != part[right]
+    step = max(1, _PIECE // len(others))
+    for start in range(0, len(rows), step):
+        one, other = rows[start:start + step], others if divided else others[start:]
+        left, right = np.nonzero(sizes[one, None] + sizes[other] - 2 * own[one] @ own[other].T <= budgets[block])
+        left, right = one[left], other[right]
+        keeps = np.maximum(low[left], low[right]) == cell
+        if not divided:
+            keeps &= left < right
         left, right = left[keeps], right[keeps]
         for at in range(0, len(left), _PAIRS):
             one, other = left[at:at + _PAIRS], right[at:at + _PAIRS]
@@ -107,9 +110,6 @@ def compare_vectors(table: pa.Table, cosine: float) -> pa.RecordBatch | None:
                                       ["node", "links", "root"])
 
 
-_PIECE = 1 << 20
-
-
 def near_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     """For each vector its number of links, its component and whether it is the one to keep.
 
