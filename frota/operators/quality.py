@@ -110,12 +110,20 @@ CHECK_TYPES = ["not_null", "unique", "accepted_values", "range"]
 
 
 def check_violations(rules: DataFrame, layers: dict[str, DataFrame]) -> DataFrame:
-    """Failing values of every declared check over the given layers."""
+    """Failing values of every declared check over the given layers.
+
+    A check on a layer or column that does not exist is an error: nothing
+    could fail there, so it would look as if it had passed.
+    """
     wanted = rules.filter(F.col("tipo").isin(*CHECK_TYPES)).collect()
+    unknown = [f"{r['regra_id']} ({r['camada']}.{r['coluna']})" for r in wanted
+               if r["camada"] not in layers or r["coluna"] not in layers[r["camada"]].columns]
+    if unknown:
+        raise ValueError(f"checks on columns that do not exist: {', '.join(unknown)}")
     spark = rules.sparkSession
     out = None
     for layer, df in layers.items():
-        layer_rules = [r for r in wanted if r["camada"] == layer and r["coluna"] in df.columns]
+        layer_rules = [r for r in wanted if r["camada"] == layer]
         if not layer_rules:
             continue
         v = violations(df, layer_rules)

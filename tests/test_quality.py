@@ -79,6 +79,13 @@ def test_suite_counts_follow_failures(spark, odd_dir):
         assert row["status"] == ("pass" if expected == 0 else "warn")
 
 
+@pytest.mark.parametrize("place", [{"coluna": "no_such_column"}, {"camada": "no_such_layer"}])
+def test_checks_on_missing_columns_fail(spark, odd_dir, layers, place):
+    rules = tables.check_rules(spark, odd_dir).where("tipo = 'not_null'").limit(1)
+    with pytest.raises(ValueError, match="no_such"):
+        quality.check_violations(rules.withColumns({name: F.lit(value) for name, value in place.items()}), layers)
+
+
 def test_gold_checks(spark, odd_dir):
     pings = clean.clean_pings(tables.landed_pings(spark, odd_dir))
     summary, _ = quality.gold_checks({"trips": marts.trips_full(pings), "lines": marts.lines_full(pings),
