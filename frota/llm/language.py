@@ -68,15 +68,15 @@ def fit_model(found: np.ndarray, labels: Sequence[str], landmarks: int = 256, ri
     languages = tuple(sorted(set(labels)))
     if not languages:
         return LanguageModel((), np.zeros((1 << _BITS, 0), np.float32), np.zeros(0, np.float32))
-    rows = _unit_rows(found).astype(np.float64)
     targets = (np.asarray(labels)[:, None] == np.asarray(languages)[None, :]).astype(np.float64)
-    marks = rows[np.unique(np.linspace(0, len(rows) - 1, min(landmarks, len(rows))).astype(int))]
+    count = len(found)
+    marks = _unit_rows(found[np.unique(np.linspace(0, count - 1, min(landmarks, count)).astype(int))]).astype(np.float64)
     values, vectors = np.linalg.eigh(marks @ marks.T)
     used = values > 1e-9 * max(values.max(), 1e-9)
     to_map = marks.T @ (vectors[:, used] / np.sqrt(values[used]))
-    mapped = rows @ to_map
+    mapped = np.concatenate([_unit_rows(found[start:start + landmarks]) @ to_map for start in range(0, count, landmarks)])
     centre, mean = mapped.mean(axis=0), targets.mean(axis=0)
-    gram = (mapped - centre).T @ (mapped - centre) + ridge * len(rows) * np.eye(mapped.shape[1])
+    gram = (mapped - centre).T @ (mapped - centre) + ridge * count * np.eye(mapped.shape[1])
     solved = np.linalg.solve(gram, (mapped - centre).T @ (targets - mean))
     return LanguageModel(languages, (to_map @ solved).astype(np.float32), (mean - centre @ solved).astype(np.float32))
 
