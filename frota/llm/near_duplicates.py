@@ -38,6 +38,9 @@ _LINK = 0.35
 #: The same between sets that stand for others on both sides.
 _LINK_BETWEEN = 0.2
 
+#: Pairs of a tile that are compared at once.
+_CELLS = 1 << 22
+
 
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -191,28 +194,33 @@ def compare_sets(table: pa.Table, similarity: float) -> pa.RecordBatch | None:
     number = np.cumsum(shared) - 1
     used = shared[column]
     owner, column = np.repeat(np.arange(len(sets)), sizes)[used], number[column[used]]
-    common = np.zeros((len(sets), len(sets)), np.float32)
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    width = max(64, min(4096, (1 << 22) // len(sets)))
-    for start in range(0, int(shared.sum()), width):
-        low, high = np.searchsorted(column, (start, start + width))
-        found = np.zeros((len(sets), width), np.float32)
-        found[owner[low:high], column[low:high] - start] = 1
-        common += found @ found.T
-    similar = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-3
-    part = table.column("part").to_numpy()
-    if part.min() < part.max():
-        similar &= part[:, None] != part[None, :]
-    np.fill_diagonal(similar, False)
-    left, right = np.nonzero(similar)
-    if not len(left):
+    count, part, copies = len(sets), table.column("part").to_numpy(), table.column("copies").to_numpy()
+    divided = part.min() < part.max()
+    width, height = (max(64, min(most, _CELLS // count)) for most in (4096, count))
+    links, root = np.zeros(count, np.int64), np.arange(count)
+    for top in range(0, count, height):
+        own = slice(top, min(top + height, count))
+        common = np.zeros((own.stop - top, count), np.float32)
+        for start in range(0, int(shared.sum()), width):
+            low, high = np.searchsorted(column, (start, start + width))
+            found = np.zeros((count, width), np.float32)
+            found[owner[low:high], column[low:high] - start] = 1
+            common += found[own] @ found.T
+        similar = common >= similarity * (sizes[own, None] + sizes - common) - 1e-3
+        if divided:
+            similar &= part[own, None] != part
+        similar[np.arange(len(similar)), np.arange(top, own.stop)] = False
+        left, right = np.nonzero(similar)
+        left += top
+        links += np.bincount(left, copies[right], count).astype(np.int64)
+        root = spanning_roots(count, np.append(left, np.arange(count)), np.append(right, root))
+    if not links.any():
         return None
-    links = np.zeros(len(names), np.int64)
-    np.add.at(links, left, table.column("copies").to_numpy()[right])
     linked = np.flatnonzero(links)
     return pa.RecordBatch.from_arrays(
-        [pa.array(names[linked]), pa.array(links[linked]), pa.array(names[spanning_roots(len(names), left, right)[linked]])],
+        [pa.array(names[linked]), pa.array(links[linked]), pa.array(names[root[linked]])],
         ["node", "links", "root"])
 
 
@@ -238,7 +246,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     texts = likely.join(members, "first_id")
     sets = (map_texts(texts, grams_of, "grams binary, own long", keep=["node", "component", "copies"], max_rows=256)
             .where(F.col("row.node") == F.col("own")).select("row.*", "grams"))
-    tiles = deal_tiles(sets, "component", F.greatest(F.octet_length("grams"), F.lit(4096)), 8 << 20)
+    tiles = deal_tiles(sets, "component", F.greatest(F.octet_length("grams"), F.lit(2048)), 16 << 20)
     found = by_group(tiles, ["component", "tile"], lambda table: compare_sets(table, similarity),
                      FOUND).checkpoint()
     placed = classes(nodes, found)

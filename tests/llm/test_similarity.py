@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from frota.llm import decontamination, embedding_duplicates, near_duplicates
@@ -39,6 +40,17 @@ def corpus():
     return {i: " ".join(text) for i, text in enumerate(texts)}
 
 
+def test_large_tiles_are_compared_in_slices():
+    """Set i holds the numbers i to i + 99, so it is similar to the sets up to 11 places away."""
+    count = 2500
+    order = np.random.default_rng(3).permutation(count)
+    sets = [np.arange(i, i + 100, dtype=np.uint64).tobytes() for i in order]
+    table = pa.table({"node": order, "part": np.zeros(count, int), "copies": np.ones(count, int), "grams": sets})
+    found = near_duplicates.compare_sets(table, 0.8).to_pydict()
+    assert dict(zip(found["node"], found["links"])) == {i: min(i, 11) + min(count - 1 - i, 11) for i in range(count)}
+    assert len(set(found["root"])) == 1
+
+
 def test_near_duplicates_equal_brute_force(spark, corpus):
     sets = {}
     for i, text in corpus.items():
