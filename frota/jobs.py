@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota import session
-from frota.operators import analytics, clean, identity, marts, quality, reports
+from frota.operators import analytics, clean, identity, marts, quality, reports, service
 from frota.plans import builds, refresh
 from frota.plans.store import TableStore
 from frota.sources import landing, payloads, tables
@@ -199,6 +199,13 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends flawless landing files to raw pings and reports every file."""
+    session.prepare(spark)
+    out = session.new_run_dir(spark, "csv_strict_load")
+    return landing.strict_load(tables.landing_csv(spark, data_dir), f"{out}/raw_pings")
+
+
 # --------------------------------------------------------------------------- data-quality checks
 
 
@@ -232,13 +239,12 @@ def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     pings written once, each mart read back); failing values are stored."""
     store = _store(spark, "gold_checks", data_dir)
     builds.full_marts_build(spark, _landed(spark, data_dir), store)
-    summary, failures = quality.gold_checks({
+    _, failures = quality.gold_checks({
         "trips": store.table("trips_full"), "lines": store.table("lines_full"),
         "vehicles": store.table("vehicles_full"), "hourly": store.table("hourly_full")})
-    out = f"{store.root}/gold_check_failures"
-    failures.write.mode("errorifexists").parquet(out)
+    store.replace(failures, "gold_check_failures")
     rules = quality.gold_rules(spark)
-    return quality.summarize(rules, spark.read.parquet(out)).select(
+    return quality.summarize(rules, store.table("gold_check_failures")).select(
         F.col("camada").alias("tabela"), "coluna", "tipo", "falhas", "status")
 
 
@@ -360,6 +366,26 @@ def fleet_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.fleet_identity_groups(_clean(spark, data_dir))
 
 
+def vehicle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.vehicle_runs(_clean(spark, data_dir))
+
+
+def hourly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.hourly_restatements(clean.clean_pings(_landed(spark, data_dir), keep=["modificado_em"]))
+
+
+def line_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.line_bunching(_clean(spark, data_dir))
+
+
+def service_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.service_shortfalls(_clean(spark, data_dir))
+
+
+def speed_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.speed_map(_clean(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- layouts and refreshes
 
 
@@ -452,3 +478,43 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     store = streams.stream_latest_state(spark, data_dir, root, file_glob="landed_pings.parquet",
                                         trigger=AVAILABLE_NOW)
     return store.table("latest_state")
+
+
+def _streamed_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    root = _stream_root(spark, f"stream_{name}")
+    stored = streams.stream_marts(spark, data_dir, root, [name], file_glob="landed_pings.parquet", trigger=AVAILABLE_NOW)
+    return stored.table(name).drop("dbt_updated_at")
+
+
+def stream_hourly_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed_mart(spark, data_dir, "hourly_full")
+
+
+def stream_lines_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed_mart(spark, data_dir, "lines_full")
+
+
+def stream_vehicles_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed_mart(spark, data_dir, "vehicles_full")
+
+
+def stream_trips_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed_mart(spark, data_dir, "trips_compact")
+
+
+def stream_vehicles_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed_mart(spark, data_dir, "vehicles_compact")
+
+
+def stream_gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "stream_gold_checks")
+    return streams.stream_gold_checks(spark, data_dir, root, file_glob="landed_pings.parquet", trigger=AVAILABLE_NOW)
+
+
+def stream_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applies what is new since the last run and reports the stored tables, which keep their place."""
+    session.prepare(spark)
+    root = session.job_dir(spark, "stream_scheduled_run", data_dir)
+    stored = streams.stream_scheduled_run(spark, _landed(spark, data_dir), data_dir, root,
+                                          file_glob="feed_payloads.parquet", trigger=AVAILABLE_NOW)
+    return streams.scheduled_tables(stored)

@@ -6,6 +6,8 @@ into the Parquet scan and fuses into one codegen stage, with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +62,8 @@ def velocity_valid() -> Column:
     return F.coalesce(v.between(0, 150) & ~F.isnan(v), F.lit(False))
 
 
-def clean_pings(raw: DataFrame) -> DataFrame:
-    """Validated, normalised and keyed pings (the silver layer).
+def clean_pings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Validated, normalised and keyed pings (the silver layer), with the raw columns named in ``keep`` at the end.
 
     Keeps rows with vehicle, plate, position and event time present, valid raw
     coordinates and a raw speed within 0-150.  Every kept row stays, repeats
@@ -96,6 +98,7 @@ def clean_pings(raw: DataFrame) -> DataFrame:
         _trim("id_migracao_trajeto").alias("id_migracao_trajeto"),
         coordinates_valid().alias("is_valid_coordinates"),
         velocity_valid().alias("is_valid_velocity"),
+        *keep,
     )
     kept = typed.filter(F.col("is_valid_coordinates") & F.col("is_valid_velocity"))
     return kept.select(
@@ -105,6 +108,7 @@ def clean_pings(raw: DataFrame) -> DataFrame:
         F.dayofweek("data_hora_gps").cast("long").alias("dia_semana"),
         "is_valid_coordinates", "is_valid_velocity",
         ping_key().alias("id_registro"),
+        *keep,
     )
 
 

@@ -91,7 +91,7 @@ def violations(df: DataFrame, rules: list) -> DataFrame:
 
 
 def summarize(rules_df: DataFrame, failures: DataFrame) -> DataFrame:
-    """One row per rule: failures counted the way each rule type defines them,
+    """One row per rule: failures counted the way each rule type defines them, the rows that fail,
     status ``pass`` or the rule's severity."""
     per_rule = failures.groupBy("regra_id").agg(
         F.sum("ocorrencias").alias("n_linhas"), F.count(F.lit(1)).alias("n_valores"))
@@ -101,7 +101,7 @@ def summarize(rules_df: DataFrame, failures: DataFrame) -> DataFrame:
     falhas = F.coalesce(per_type, F.lit(0)).cast("long")
     return joined.select(
         F.col("regra_id").cast("long").alias("regra_id"), "camada", "coluna", "tipo",
-        falhas.alias("falhas"),
+        falhas.alias("falhas"), F.coalesce("n_linhas", F.lit(0)).cast("long").alias("linhas_com_falha"),
         F.when(falhas == 0, F.lit(PASSED)).otherwise(F.coalesce(F.col("severidade"), F.lit(WARN))).alias("status"),
     )
 
@@ -133,7 +133,7 @@ def check_violations(rules: DataFrame, layers: dict[str, DataFrame]) -> DataFram
 
 def check_suite(rules: DataFrame, failures: DataFrame) -> DataFrame:
     """Summary per declared check, from the stored failures."""
-    return summarize(rules.filter(F.col("tipo").isin(*CHECK_TYPES)), failures)
+    return summarize(rules.filter(F.col("tipo").isin(*CHECK_TYPES)), failures).drop("linhas_com_falha")
 
 
 # --------------------------------------------------------------------------- gold checks

@@ -159,9 +159,11 @@ class DateRefresh:
          .option("partitionOverwriteMode", "dynamic").partitionBy("carga").parquet(self.progress_path))
 
     def table(self, name: str) -> DataFrame:
+        """A stored mart with its columns in the builder's order, empty before the first ping."""
         if name in self.whole:
-            return self.store.table(name)
-        return self.spark.read.parquet(self.store.partitioned_path(name))
+            return self.store.table(name) if self.store.exists(name) else self.whole[name](self.stored_clean())
+        schema = self.marts[name].builder(self.stored_clean()).schema
+        return self._read(self.store.partitioned_path(name), schema).select(*schema.names)
 
 
 def _folder_value(load_id: str) -> str:

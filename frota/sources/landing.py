@@ -112,6 +112,24 @@ def csv_quarantine(files: DataFrame) -> DataFrame:
         "arquivo", "linha", "motivo", "texto")
 
 
+def strict_load(files: DataFrame, raw_path: str) -> DataFrame:
+    """Appends the records of flawless landing files to the raw pings in ``raw_path``; other files are refused whole.
+
+    Returns per file its records, those that are malformed or short, whether
+    it was accepted and how many records it added.  A file without records is accepted.
+    """
+    flaws = parsed_records(files).groupBy("arquivo").agg(F.count(F.lit(1)).alias("n"), F.count("motivo").alias("ruins"))
+    counts = files.select("arquivo").distinct().join(flaws, "arquivo", "left").select(
+        "arquivo", F.coalesce("n", F.lit(0)).cast("long").alias("registros"),
+        F.coalesce("ruins", F.lit(0)).cast("long").alias("defeituosos"))
+    report = counts.withColumn("aceito", F.col("defeituosos") == 0).withColumn(
+        "carregados", F.when(F.col("aceito"), F.col("registros")).otherwise(F.lit(0)).cast("long"))
+    accepted = csv_scan(files).join(report.where("aceito").select("arquivo"), "arquivo", "left_semi")
+    accepted.withColumnRenamed("linha_onibus", "__linha").drop("linha").withColumnRenamed("__linha", "linha").select(
+        *RAW_COLUMNS, "arquivo").write.mode("append").parquet(raw_path)
+    return report
+
+
 # --------------------------------------------------------------------------- writing
 
 

@@ -21,12 +21,15 @@ everything available and stops.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota import session
 from frota.functions.times import parse_time_lenient
-from frota.operators import analytics, clean, marts
+from frota.operators import analytics, clean, marts, quality
 from frota.plans.refresh import DateRefresh, MartSpec
 from frota.plans.store import TableStore
 from frota.schemas import LANDED_SCHEMA, RAW_COLUMNS
@@ -191,25 +194,105 @@ def stream_trips_refresh(spark: SparkSession, source: str, root: str, max_files:
                                 "trips", max_files, file_glob, trigger or EVERY_TEN_MINUTES, wait)
 
 
-def stream_all_marts(spark: SparkSession, source: str, root: str, max_files: int | None = None,
-                     file_glob: str | None = None, trigger: dict | None = None, wait: bool = True) -> DateRefresh:
-    """Keep all eight marts current: those with a date are rebuilt for the dates
-    a batch touches, the others in full, all from the stored clean pings."""
-    refresh = DateRefresh(
-        TableStore(spark, root),
-        {"trips_full": MartSpec(marts.trips_full, "data_viagem"), "hourly_full": MartSpec(marts.hourly_full, "data_analise"),
-         "hourly_compact": MartSpec(marts.hourly_compact, "data_gps")},
-        {"lines_full": marts.lines_full, "vehicles_full": marts.vehicles_full, "trips_compact": marts.trips_compact,
-         "lines_compact": marts.lines_compact, "vehicles_compact": marts.vehicles_compact})
+DATED_MARTS = {
+    "trips_full": MartSpec(marts.trips_full, "data_viagem"),
+    "hourly_full": MartSpec(marts.hourly_full, "data_analise"),
+    "trips_compact": MartSpec(marts.trips_compact, "data_viagem"),
+    "hourly_compact": MartSpec(marts.hourly_compact, "data_gps"),
+}
+WHOLE_MARTS = {
+    "lines_full": marts.lines_full, "vehicles_full": marts.vehicles_full,
+    "lines_compact": marts.lines_compact, "vehicles_compact": marts.vehicles_compact,
+}
+FULL_MARTS = {"trips": "trips_full", "lines": "lines_full", "vehicles": "vehicles_full", "hourly": "hourly_full"}
+
+
+def marts_refresh(store: TableStore, names: Iterable[str] = (*DATED_MARTS, *WHOLE_MARTS)) -> DateRefresh:
+    """Refresh of the named marts: those with a date are rebuilt for the dates a load touches, the others in full."""
+    return DateRefresh(store, {name: DATED_MARTS[name] for name in names if name in DATED_MARTS},
+                       {name: WHOLE_MARTS[name] for name in names if name in WHOLE_MARTS})
+
+
+def stream_marts(spark: SparkSession, source: str, root: str, names: Iterable[str] = (*DATED_MARTS, *WHOLE_MARTS),
+                 max_files: int | None = None, file_glob: str | None = None,
+                 trigger: dict | None = None, wait: bool = True) -> DateRefresh:
+    """Keep the named marts equal to a batch rebuild, all from the stored clean pings."""
+    refresh = marts_refresh(TableStore(spark, root), names)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        refresh.apply(str(batch_id), batch)
+
+    stream = read_landed_stream(spark, source, max_files, file_glob)
+    _finish(_run(stream, f"{root}/_checkpoints/marts", handle, trigger or EVERY_TEN_MINUTES), wait)
+    return refresh
+
+
+def stream_gold_checks(spark: SparkSession, source: str, root: str, max_files: int | None = None,
+                       file_glob: str | None = None, trigger: dict | None = None, wait: bool = True) -> DataFrame:
+    """Check the full marts after each refresh and store the failing values under the batch.
+
+    Returns the summary of the last refresh.  A replayed batch replaces its own failures.
+    """
+    refresh = marts_refresh(TableStore(spark, root), FULL_MARTS.values())
+    path = f"{root}/gold_failures"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         refresh.apply(str(batch_id), batch)
+        _, failures = quality.gold_checks({key: refresh.table(name) for key, name in FULL_MARTS.items()})
+        (failures.withColumn("lote", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("lote").parquet(path))
 
     stream = read_landed_stream(spark, source, max_files, file_glob)
-    _finish(_run(stream, f"{root}/_checkpoints/all_marts", handle, trigger or EVERY_TEN_MINUTES), wait)
+    _finish(_run(stream, f"{root}/_checkpoints/gold_checks", handle, trigger or EVERY_TEN_MINUTES), wait)
+    last = refresh.loads().agg(F.max(F.col("carga").cast("long"))).first()[0]
+    failures = spark.createDataFrame([], quality.VIOLATION_SCHEMA)
+    if session.matching_paths(spark, f"{path}/lote={last}"):
+        failures = spark.read.schema(f"{quality.VIOLATION_SCHEMA}, lote bigint").parquet(path).where(F.col("lote") == last)
+    return quality.summarize(quality.gold_rules(spark), failures).select(
+        F.col("camada").alias("tabela"), "coluna", "tipo", "falhas", "linhas_com_falha", "status")
+
+
+# Pings that a row of each mart stands for.
+PINGS_OF = {"trips_full": "total_registros_gps", "hourly_full": "total_registros_gps", "lines_compact": "total_viagens"}
+
+
+def stream_scheduled_run(spark: SparkSession, landed: DataFrame, source: str, root: str, max_files: int | None = None,
+                         file_glob: str | None = None, trigger: dict | None = None, wait: bool = True) -> DateRefresh:
+    """The whole refresh as a standing stream: land new feed responses, append them to raw pings, clean, rebuild the marts.
+
+    ``landed``, the history, is applied once, before the first batch.
+    """
+    refresh = marts_refresh(TableStore(spark, root))
+    raw_path = refresh.store.partitioned_path("raw_pings")
+
+    def add(name: str, rows: DataFrame) -> None:
+        (rows.select(*RAW_COLUMNS).withColumn("carga", F.lit(name)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("carga").parquet(raw_path))
+        refresh.apply(name, rows)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records = payloads.landing_records(batch)
+        landing.write_landing(records, f"{root}/landing/lote={batch_id}")
+        add(str(batch_id), records)
+
+    if refresh.loads().where(F.col("carga") == "history").isEmpty():
+        add("history", landed)
+    feed = read_feed_stream(spark, source, max_files, file_glob)
+    _finish(_run(feed, f"{root}/_checkpoints/scheduled_run", handle, trigger or EVERY_TEN_MINUTES), wait)
     return refresh
 
 
+def scheduled_tables(refresh: DateRefresh) -> DataFrame:
+    """Rows of each stored table and the pings that they account for."""
+    raw = refresh.spark.read.parquet(refresh.store.partitioned_path("raw_pings"))
+    tables = {"raw_pings": (raw, F.lit(1)), "clean_pings": (refresh.stored_clean(), F.lit(1))}
+    for name in (*DATED_MARTS, *WHOLE_MARTS):
+        tables[name] = refresh.table(name), F.col(PINGS_OF.get(name, "total_registros"))
+    counts = [rows.agg(F.lit(name).alias("tabela"), F.count(F.lit(1)).alias("linhas"),
+                       F.coalesce(F.sum(pings), F.lit(0)).cast("long").alias("registros")) for name, (rows, pings) in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # --------------------------------------------------------------------------- stateful aggregates with upserts
 
 
