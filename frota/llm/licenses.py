@@ -28,9 +28,8 @@ SENTENCES = {
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
     "gpl3-notice-short": "licensed under the gnu general public license version 3",
     "gpl2-notice": "licensed under the gnu general public license version 2",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-                "public license as published by the free software foundation either version 3 of the license or at your "
-                "option any later version",
+    "gpl-free": "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+                "the free software foundation either version 3 of the license or at your option any later version",
     "lgpl3-notice": "licensed under the gnu lesser general public license version 3",
     "cc-by-notice": "licensed under cc by 4 0",
     "cc-by-sa-notice": "licensed under cc by sa 4 0",
@@ -73,7 +72,8 @@ RULES = (
 #: Each known sentence has one of these in it, so only sentences with one need to be looked up.
 _CUE = "(?i)licen[sc]|redistribut|permission"
 #: A sentence ends at a blank line, a new line after a stop, or a stop before white space; lists number their sentences.
-_END = r"(?:[.;:!?]+(?:\s+|$)|\n\s*\n)(?:(?:\(?[0-9a-z]\)|[0-9]\.|[*-])\s+)?"
+#: The stop of "v. 2.0" does not end one.
+_END = r"(?:(?<!\b[vV])[.;:!?]+(?:\s+|$)|\n\s*\n)(?:(?:\(?[0-9a-z]\)|[0-9]\.|[*-])\s+)?"
 
 
 def normalise(sentence: Column) -> Column:
