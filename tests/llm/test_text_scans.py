@@ -133,6 +133,31 @@ modification, are permitted provided that the following conditions are met:
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
 purpose with or without fee is hereby granted, provided that the above
 copyright notice and this permission notice appear in all copies."""),
+    ("MIT", "This project is licensed under the MIT License."),
+    ("MIT", "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details."),
+    ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-3.0-or-later", "The code is released under the GPLv3+."),
+    ("GPL-2.0-or-later", """/* This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version. */"""),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation."""),
+    ("LGPL-2.1-or-later", """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""),
+    ("LGPL-3.0-or-later", """This library is free software: you can redistribute it and/or modify
+it under the terms of the GNU Lesser General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""),
+    ("Apache-2.0", """The ASF licenses this file to You under the Apache License, Version 2.0
+(the "License"); you may not use this file except in compliance with
+the License."""),
+    *((licence, f"SPDX-License-Identifier: {licence}") for licence in licenses.NAMES),
 ]
 
 
@@ -142,6 +167,10 @@ def test_licences_of_notices_as_they_are_written(spark):
     found = {row.doc_id: row.licenses for row in licenses.find(docs).collect()}
     assert [(found[i], text) for i, (_, text) in enumerate(NOTICES)] == [([licence], text) for licence, text in NOTICES]
     assert {licence for licence, _ in licenses.RULES} <= {licence for licence, _ in NOTICES}
+    others = ["This project is not licensed under the MIT License.", "Licensed under the GNU General Public License.",
+              "Available under the bed."]
+    docs = spark.createDataFrame(list(enumerate(others)), "doc_id long, text string")
+    assert [row.licenses for row in licenses.find(docs).collect()] == [[]] * len(others)
 
 
 @pytest.fixture(scope="module")
