@@ -26,9 +26,10 @@ _LONG = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?![A-Za-z0-9+/_-])"
 _ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "upper base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-_BINS = 8
 #: p-values are counted in steps of a quarter of a power of ten, down to 1e-20.
 _STEPS = 80
 _FALSE_DISMISSALS = 0.01
@@ -60,31 +61,34 @@ def _tail(z: Column) -> Column:
 
 
 def _encoding(match: Column) -> Column:
-    """hex, base32 or base64; NULL for strings that mix too few kinds of signs to be a key."""
+    """The name of an alphabet; NULL for strings that mix too few kinds of signs to be a key."""
     return (F.when(match.rlike("^[0-9a-fA-F]+$") & match.rlike("[0-9]") & match.rlike("[a-fA-F]"), F.lit("hex"))
             .when(match.rlike("^[A-Z2-7]+$") & match.rlike("[2-7]"), F.lit("base32"))
+            .when(match.rlike("^[a-z0-9]+$") & match.rlike("[a-z]") & match.rlike("[0-9]"), F.lit("base36"))
+            .when(match.rlike("^[A-Z0-9]+$") & match.rlike("[A-Z]") & match.rlike("[0-9]"), F.lit("upper base36"))
             .when(match.rlike("[a-z]") & match.rlike("[A-Z]") & match.rlike("[0-9]"), F.lit("base64")))
 
 
 def randomness(match: Column, encoding: Column) -> Column:
     """The p-value of a string under the hypothesis that it is random in its encoding.
 
-    The least of three p-values, times three: chi-squared for eight equal
-    parts of the alphabet (Wilson-Hilferty), number of runs in the lower and
+    The least of three p-values, times three: chi-squared for eight or nine
+    equal parts of the alphabet (Wilson-Hilferty), number of runs in the lower and
     the upper half, and correlation of neighbours.
     """
     def test(name: str, alphabet: str) -> Column:
         plain = F.lower(match) if name == "hex" else F.translate(match, "-_", "+/")
         size = len(alphabet)
+        bins = 8 if size % 8 == 0 else 9
         values = F.transform(F.split(plain, ""), lambda sign: F.instr(F.lit(alphabet), sign) - 1)
 
         def battery(v: Column) -> Column:
             n = F.size(v).cast("double")
-            expected = n / _BINS
-            parts = F.transform(F.sequence(F.lit(0), F.lit(_BINS - 1)),
-                                lambda b: F.size(F.filter(v, lambda x: F.floor(x * _BINS / size) == b)).cast("double"))
+            expected = n / bins
+            parts = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)),
+                                lambda b: F.size(F.filter(v, lambda x: F.floor(x * bins / size) == b)).cast("double"))
             chi = F.aggregate(parts, F.lit(0.0), lambda s, x: s + (x - expected) * (x - expected) / expected)
-            free = _BINS - 1
+            free = bins - 1
             uneven = (F.pow(chi / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / (2 / (9 * free)) ** 0.5
             upper = F.size(F.filter(v, lambda x: x >= size // 2)).cast("double")
             pairs = F.arrays_zip(F.slice(v, 1, F.size(v) - 1).alias("x"), F.slice(v, 2, F.size(v) - 1).alias("y"))

@@ -75,6 +75,17 @@ def test_secrets_follow_the_rules_and_add_random_strings(spark):
     assert secrets.find(docs.limit(0)).count() == 0
 
 
+def test_keys_of_one_case_are_random_strings(spark):
+    dice = random.Random(9)
+    signs = "abcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(dice.choices(signs, k=40)) for _ in range(40)]
+    texts = [f"key {key} end" for key in keys + [key.upper() for key in keys]] + [f"ab1ab1ab1ab1ab1ab1ab1ab1ab1ab{i}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: [tuple(span) for span in row.spans] for row in secrets.find(docs).collect()}
+    assert sum(found[i] == [("random", 4, 44)] for i in range(80)) >= 76
+    assert not any(found[i] for i in range(80, 120))
+
+
 def test_licences_follow_ordered_sentences(spark):
     mit = [licenses.SENTENCES["mit-grant"], licenses.SENTENCES["mit-keep"]]
     texts = {1: "Some text\nReleased under the MIT License.", 2: ". ".join(mit), 3: ". ".join(reversed(mit)), 4: None, 5: "",
