@@ -20,7 +20,10 @@ from frota.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a language: NULL texts and texts without a letter."""
-    found = language.identify(docs, language.train(docs))
+    model = language.train(docs)
+    if not model.languages:  # without labelled texts all are undetermined
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 
 

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from frota.llm import language, licenses, personal_data, secrets, toxicity
 
 PERSONAL = [
@@ -210,6 +211,13 @@ def test_language_of_held_out_texts(labelled):
     assert {row.lang_pred for row in language.identify(labelled, untrained).select("lang_pred").collect()} == {"und"}
 
 
+def test_documents_stay_when_no_language_is_known(spark, labelled):
+    docs = labelled.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {row.doc_id for row in kept.collect()} == set(range(600))
+
+
 def test_toxicity_of_held_out_texts(labelled):
     model = toxicity.train(labelled, labelled.select("doc_id", "toxic"), per_class=200)
     found = toxicity.score(labelled, model).select("row.doc_id", "row.toxic", "score", "predicted").collect()
