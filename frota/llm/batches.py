@@ -92,7 +92,8 @@ def deal_tiles(rows: DataFrame, key: str, weight: Column, limit: int) -> DataFra
     Rows of a large group are dealt into parts by `node`; tile (i, j) gets
     parts i and j, so each pair of rows meets in one tile if its rows are in
     different parts, and in the tile (i, i) otherwise.  Adds the columns
-    `part` and `tile`.
+    `part`, `tile` and `between`, which tells whether i and j differ (see
+    by_tile).
     """
     large = (rows.groupBy(key).agg(F.sum(weight.cast("long")).alias("total")).where(F.col("total") > limit)
              .select(key, F.ceil(F.col("total") * 2 / limit).cast("int").alias("parts")))
@@ -101,6 +102,7 @@ def deal_tiles(rows: DataFrame, key: str, weight: Column, limit: int) -> DataFra
              .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     return (dealt.withColumn("other", other)
+            .withColumn("between", F.col("part") != F.col("other"))
             .withColumn("tile", F.least("part", "other").cast("long") * F.col("parts") + F.greatest("part", "other"))
             .drop("other", "parts"))
 
@@ -115,6 +117,19 @@ def by_group(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table]
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def by_tile(tiles: DataFrame, key: str, function: Callable[[pa.Table], pa.RecordBatch | None], schema: str) -> DataFrame:
+    """Runs `function` on the tiles that deal_tiles made of the groups of `key`.
+
+    A tile between two parts of which one is empty is left out: its pairs meet
+    in the other part's own tile.
+    """
+    def run(table: pa.Table) -> pa.RecordBatch | None:
+        part = table.column("part").to_numpy()
+        return None if table.column("between")[0].as_py() and part.min() == part.max() else function(table)
+
+    return by_group(tiles, [key, "tile"], run, schema)
+
+
 def spanning_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of `count` nodes the smallest node that the links (left, right) reach."""
     root = np.arange(count)

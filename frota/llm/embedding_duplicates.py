@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frota.llm.batches import by_group, deal_tiles, spanning_roots
+from frota.llm.batches import by_tile, deal_tiles, spanning_roots
 from frota.llm.links import FOUND, classes
 
 _BLOCKS = 8
@@ -129,8 +129,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
              .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"),
                   F.first("embedding").alias("embedding")).withColumn("width", F.size("embedding")).checkpoint())
     cells = _cells(nodes.drop("first_id"), cosine)
-    found = by_group(deal_tiles(cells, "place", F.lit(1), _ROWS), ["place", "tile"],
-                     lambda table: compare_vectors(table, cosine), FOUND).checkpoint()
+    found = by_tile(deal_tiles(cells, "place", F.lit(1), _ROWS), "place",
+                    lambda table: compare_vectors(table, cosine), FOUND).checkpoint()
     done = rows.select("vec_id", "node").join(classes(nodes, found), "node", "left")
     component = F.coalesce("class_id", "vec_id")
     return done.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),

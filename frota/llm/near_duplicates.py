@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frota.llm.batches import by_group, deal_tiles, map_texts, spanning_roots
+from frota.llm.batches import by_group, by_tile, deal_tiles, map_texts, spanning_roots
 from frota.llm.links import FOUND, classes
 from frota.llm.membership import split_by_membership
 from frota.operators.components import connected_components
@@ -38,6 +38,8 @@ _LINK = 0.35
 #: The same between sets that stand for others on both sides.
 _LINK_BETWEEN = 0.2
 
+#: Bytes of n-grams that meet in a tile.
+_TILE_BYTES = 16 << 20
 #: Pairs of a tile that are compared at once.
 _CELLS = 1 << 22
 
@@ -246,9 +248,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     texts = likely.join(members, "first_id")
     sets = (map_texts(texts, grams_of, "grams binary, own long", keep=["node", "component", "copies"], max_rows=256)
             .where(F.col("row.node") == F.col("own")).select("row.*", "grams"))
-    tiles = deal_tiles(sets, "component", F.greatest(F.octet_length("grams"), F.lit(2048)), 16 << 20)
-    found = by_group(tiles, ["component", "tile"], lambda table: compare_sets(table, similarity),
-                     FOUND).checkpoint()
+    tiles = deal_tiles(sets, "component", F.greatest(F.octet_length("grams"), F.lit(2048)), _TILE_BYTES)
+    found = by_tile(tiles, "component", lambda table: compare_sets(table, similarity), FOUND).checkpoint()
     placed = classes(nodes, found)
     linked = known.select("doc_id", "node").join(placed, "node").select("doc_id", "class_id", "n_links")
     alone = _without_words(docs)
