@@ -245,9 +245,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
         return [[grams.tobytes() for grams in sets], [xxhash.xxh3_64_intdigest(grams.tobytes()) - 2 ** 63 for grams in sets]]
 
     likely, _ = split_by_membership(docs.select(F.col("doc_id").alias("first_id"), "text"), "first_id", members.select("first_id"))
-    texts = likely.join(members, "first_id")
-    sets = (map_texts(texts, grams_of, "grams binary, own long", keep=["node", "component", "copies"], max_rows=256)
-            .where(F.col("row.node") == F.col("own")).select("row.*", "grams"))
+
+    def sets_of(texts: DataFrame) -> DataFrame:
+        return (map_texts(texts.join(members, "first_id"), grams_of, "grams binary, own long",
+                          keep=["node", "component", "copies"], max_rows=256)
+                .where(F.col("row.node") == F.col("own")).select("row.*", "grams"))
+
+    repeated = known.groupBy("doc_id", "node").count().where(F.col("count") > 1).select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        sets = sets_of(likely)
+    else:  # a set has one row, and only texts of repeated ids are shuffled for it
+        often, once = split_by_membership(likely, "first_id", repeated)
+        sets = sets_of(once).unionByName(sets_of(often.dropDuplicates(["first_id", "text"])).dropDuplicates(["node"]))
     tiles = deal_tiles(sets, "component", F.greatest(F.octet_length("grams"), F.lit(2048)), _TILE_BYTES)
     found = by_tile(tiles, "component", lambda table: compare_sets(table, similarity), FOUND).checkpoint()
     placed = classes(nodes, found)

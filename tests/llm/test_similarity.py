@@ -82,6 +82,13 @@ def test_pairs_count_once_where_a_part_is_empty(spark, monkeypatch):
     assert {row.vec_id: (row.component_id, row.n_links) for row in found} == {i: (i // 4 * 4, 3) for i in range(40)}
 
 
+def test_repeated_rows_count_each_time(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (1, text), (1, text.upper()), (2, text + " end"), (3, "another text"), (3, "another text"), (4, text + " End")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 4)] * 3 + [(2, 1, 4), (3, 3, 1), (3, 3, 1), (4, 1, 4)]
+
+
 def test_embeddings_equal_brute_force(spark):
     dice = np.random.default_rng(3)
     base = dice.standard_normal((300, 64))
