@@ -50,15 +50,24 @@ def nearest(pattern: dict[str, int], length: int, text: str) -> int:
     return best
 
 
+def splits_word(text: str, place: int) -> bool:
+    """Whether a word goes on over this place."""
+    return 0 < place < len(text) and text[place - 1].isalnum() and text[place].isalnum()
+
+
 class ItemFinder:
-    """Finds items (id, text) with at most `edits` edits per character of the item."""
+    """Finds items (id, text) with at most `edits` edits per character of the item.
 
-    def __init__(self, items: Sequence[tuple[int, str]], edits: float):
-        self.items = [(number, normalise(text)) for number, text in items]
-        self.budgets = [int(len(text) * edits) for _, text in self.items]
+    Items under min_chars characters are found without edits only, and not inside longer words.
+    """
+
+    def __init__(self, items: Sequence[tuple[int, str]], edits: float, min_chars: int = 0):
+        self.items = [(number, plain) for number, text in items if (plain := normalise(text))]
+        self.min_chars = min_chars
+        self.budgets = [int(len(text) * edits) if len(text) >= min_chars else 0 for _, text in self.items]
 
     def __getstate__(self) -> dict:
-        return {"items": self.items, "budgets": self.budgets}
+        return {"items": self.items, "min_chars": self.min_chars, "budgets": self.budgets}
 
     @cached_property
     def pieces(self) -> ahocorasick.Automaton:
@@ -97,6 +106,8 @@ class ItemFinder:
                 if found.get(number) == 0 or tried.get(index) == start:
                     continue
                 tried[index] = start
+                if len(item) < self.min_chars and (splits_word(text, start) or splits_word(text, start + len(item))):
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     found[number] = 0
                     continue
@@ -111,13 +122,13 @@ class ItemFinder:
 
 def _finders(benchmark: DataFrame, edits: float, min_chars: int, block_chars: int):
     """One finder for each block of the benchmark, so a block of any benchmark fits in memory."""
-    items = (benchmark.where(F.col("item_id").isNotNull() & (F.length(F.trim("text")) >= min_chars))
+    items = (benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
              .select("item_id", "text").distinct())
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // block_chars + 1
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) if blocks > 1 else items
-        yield ItemFinder([(row.item_id, row.text) for row in own.orderBy("item_id", "text").collect()], edits)
+        yield ItemFinder([(row.item_id, row.text) for row in own.orderBy("item_id", "text").collect()], edits, min_chars)
 
 
 def find_items(
@@ -132,8 +143,8 @@ def find_items(
 
     Case and white space make no difference.  Up to `edits` edits per
     character of an item are allowed.  Items under min_chars characters say
-    too little and are not searched.  NULL and empty texts hold no item; a
-    repeated document gives repeated rows.
+    little, so they count only without edits and between word boundaries.
+    NULL and empty texts hold no item; a repeated document gives repeated rows.
     """
     found = None
     for finder in _finders(benchmark, edits, min_chars, block_chars):

@@ -109,6 +109,15 @@ def test_embeddings_equal_brute_force(spark):
     assert found == expected | {i: (0, i, True) for i in [*range(1000, 1000 + len(odd)), 1100]}
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["He asked: Who  wrote it? Nobody knew.", "who wrote its end", "Who wrote it", "who wrota it", "anyone", "One by one", " ", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Who wrote it"), (2, "one"), (3, " \n"), (4, ""), (5, None)], "item_id long, text string")
+    found = decontamination.find_items(docs, benchmark, edits=0.1, keep=["doc_id"]).select("row.doc_id", "item_id", "edits").collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 0), (2, 1, 0), (5, 2, 0)]
+    assert {row.doc_id for row in decontamination.without_items(docs, benchmark).collect()} == {1, 3, 4, 6, 7}
+
+
 def edit_distance_inside(item, text):
     row = [0] * (len(text) + 1)
     for i, sign in enumerate(item, 1):
