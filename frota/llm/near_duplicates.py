@@ -38,8 +38,12 @@ _LINK = 0.35
 #: The same between sets that stand for others on both sides.
 _LINK_BETWEEN = 0.2
 
+#: Leaders of a bucket that meet in a tile.
+_LEADERS = 1 << 14
 #: Bytes of n-grams that meet in a tile.
 _TILE_BYTES = 16 << 20
+#: What link_likely yields.
+_LINKS = "bucket long, divided boolean, node long, root long, leads boolean"
 #: Pairs of a tile that are compared at once.
 _CELLS = 1 << 22
 
@@ -174,15 +178,18 @@ def link_likely(table: pa.Table, least: float) -> pa.RecordBatch:
                                       ["bucket", "divided", "node", "root", "leads"])
 
 
+def _between(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links among the leaders of each divided bucket, which are dealt into tiles where they are many."""
+    leaders = links.where("divided and leads").select("bucket", "node", "divided").distinct()
+    tiles = deal_tiles(leaders, "bucket", F.lit(1), _LEADERS).join(nodes.select("node", "sketch"), "node")
+    return by_tile(tiles, "bucket", lambda table: link_likely(table, _LINK_BETWEEN), _LINKS)
+
+
 def _clusters(nodes: DataFrame, limit: int) -> DataFrame:
     """(node, component): sets that may be similar, directly or over others."""
     marked = _buckets(nodes, limit).join(nodes.select("node", "sketch"), "node")
-    schema = "bucket long, divided boolean, node long, root long, leads boolean"
-    links = by_group(marked, ["bucket", "salt"], lambda table: link_likely(table, _LINK), schema).checkpoint()
-    leaders = (links.where("divided and leads").select("bucket", "node", "divided").distinct()
-               .join(nodes.select("node", "sketch"), "node"))
-    between = by_group(leaders, ["bucket"], lambda table: link_likely(table, _LINK_BETWEEN), schema)
-    return connected_components(links.unionByName(between).where(F.col("node") != F.col("root"))
+    links = by_group(marked, ["bucket", "salt"], lambda table: link_likely(table, _LINK), _LINKS).checkpoint()
+    return connected_components(links.unionByName(_between(links, nodes)).where(F.col("node") != F.col("root"))
                                 .select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 

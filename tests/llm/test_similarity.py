@@ -89,6 +89,25 @@ def test_repeated_rows_count_each_time(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 4)] * 3 + [(2, 1, 4), (3, 3, 1), (3, 3, 1), (4, 1, 4)]
 
 
+def test_leaders_of_a_bucket_meet_in_bounded_tiles(spark, monkeypatch):
+    """Pairs of sketches that agree in half of their places, all in one bucket."""
+    link = near_duplicates.link_likely
+
+    def bounded(table, least):
+        assert table.num_rows <= 100
+        return link(table, least)
+
+    monkeypatch.setattr(near_duplicates, "_LEADERS", 50, raising=False)
+    monkeypatch.setattr(near_duplicates, "link_likely", bounded)
+    dice = np.random.default_rng(4)
+    marks = dice.integers(0, 256, (400, 64), np.uint8)
+    marks[1::2, :32] = marks[::2, :32]
+    nodes = spark.createDataFrame([(i, bytearray(row.tobytes())) for i, row in enumerate(marks)], "node long, sketch binary")
+    links = nodes.selectExpr("7L as bucket", "true as divided", "node", "node as root", "true as leads")
+    found = near_duplicates._between(links, nodes).where("node != root").select("node", "root").distinct().collect()
+    assert {tuple(sorted(row)) for row in found} == {(i, i + 1) for i in range(0, 400, 2)}
+
+
 def test_embeddings_equal_brute_force(spark):
     dice = np.random.default_rng(3)
     base = dice.standard_normal((300, 64))
