@@ -17,13 +17,16 @@ from frota.llm import (
     decontamination,
     embedding_duplicates,
     language,
+    lexical_search,
     licenses,
+    mixing,
     near_duplicates,
     ngrams,
     personal_data,
     secrets,
     token_counts,
     toxicity,
+    whitening,
 )
 from frota.sources.tables import read_table
 
@@ -107,3 +110,27 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that each document names."""
     return licenses.find(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest whitened components of each embedding, fitted on the different vectors.
+
+    A deviation beyond 64 bits is NULL here; whitening.whiten gives it in full.
+    """
+    done = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return done.select("row.vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "explained", "identity_error",
+                       F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.col("explained")[F.col("place")].alias("explained"), "identity_error")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return lexical_search.rank(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a weighted mix of all sources takes of each document."""
+    mixed = mixing.mix(read_table(spark, data_dir, "documents"))
+    return mixed.select("row.doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.col("copies") + F.col("part")).alias("taken"), "copies", "part")
