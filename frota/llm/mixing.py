@@ -56,10 +56,11 @@ def fill(sources: DataFrame, total: float, most: float) -> DataFrame:
     return sources.withColumn("target", F.least(limit, F.col("weight") * level) if state.open else limit)
 
 
-def mix(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0,
+        keep: Sequence[str] | None = None) -> DataFrame:
     """How often each document stands in a mix of `share` times all words.
 
-    `docs` has doc_id, text and source; all its columns come back in `row`.
+    `docs` has doc_id, text and source; its columns named in `keep` (all by default) come back in `row`.
     Sources take their weights from `cycle` in turn, by name.  Further columns:
     `size`, the words of the text; `source_size` and `target`, the words of its
     source and those that the mix takes of it; `copies`, whole repetitions of
@@ -70,7 +71,8 @@ def mix(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1), share: float = 1.5,
     key = [F.col("source").isNull().alias("unnamed"), F.coalesce("source", F.lit("")).alias("name"),
            F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_PARTS)).cast("int").alias("place")]
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    sized = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), *key, size.alias("size"))
+    row = F.struct(*[F.col(f"`{name}`") for name in (docs.columns if keep is None else keep)])
+    sized = docs.select(row.alias("row"), *key, size.alias("size"))
     parts = sized.groupBy("unnamed", "name", "place").agg(F.sum("size").alias("words")).checkpoint()
     sizes = parts.groupBy("unnamed", "name").agg(F.sum("words").alias("source_size"))
     sizes = sizes.select(F.when(~F.col("unnamed"), F.col("name")).alias("source"), "unnamed", "name", "source_size")

@@ -131,6 +131,6 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of all sources takes of each document."""
-    mixed = mixing.mix(read_table(spark, data_dir, "documents"))
+    mixed = mixing.mix(read_table(spark, data_dir, "documents"), keep=["doc_id"])
     return mixed.select("row.doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies") + F.col("part")).alias("taken"), "copies", "part")
