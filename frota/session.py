@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TIME_ZONE = "UTC"
 
@@ -61,6 +61,18 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()``, after which Spark can remove the shuffle files and broadcasts of earlier steps.
+
+    Spark removes them once the driver's JVM has collected the objects that
+    stand for them.  A chain of many steps makes little garbage there, so
+    without a call its files would pile up on the executors' disks.
+    """
+    done = df.checkpoint()
+    df.sparkSession._jvm.System.gc()
+    return done
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern, in whatever store it names; other errors than a missing path are raised."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
