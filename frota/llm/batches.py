@@ -7,17 +7,37 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Python handles about this many bytes of text at once; one longer text is handled alone.
 SLICE_BYTES = 4 << 20
+#: Spark hands Python about this many bytes at once; its own setting counts rows only.
+_BATCH_BYTES = 8 << 20
 
 
-def text_slices(batch: pa.RecordBatch, max_bytes: int = SLICE_BYTES, max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch where its `text` column passes max_bytes, or after max_rows rows."""
-    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+def bound_batches(spark: SparkSession) -> None:
+    """Keeps the batches that Spark sends to Python small, whatever the length of their texts; a user's setting stays."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(_BATCH_BYTES))
+
+
+def _releasing(run: Callable[[Iterable], Iterator]) -> Callable[[Iterable], Iterator]:
+    """`run`, after which the worker process, which lives on, gives unused memory back."""
+    def wrapped(batches: Iterable) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return wrapped
+
+
+def text_slices(batch: pa.RecordBatch, max_bytes: int = SLICE_BYTES, max_rows: int = 4096,
+                texts: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch where its `text` column, or `texts`, passes max_bytes, or after max_rows rows."""
+    texts = batch.column("text") if texts is None else texts
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     start = used = 0
     for row, size in enumerate(sizes.tolist()):
         if row > start and (used + size > max_bytes or row - start >= max_rows):
@@ -46,21 +66,28 @@ def map_texts(
     """
     schema = T.StructType.fromDDL(fields)
     names = docs.columns if keep is None else list(keep)
+    bound_batches(docs.sparkSession)
     source = docs.select(F.struct(*[F.col(f"`{name}`") for name in names]).alias("row"), F.col(text).alias("text"))
     result = T.StructType([source.schema["row"], *schema.fields])
     width = len(schema.fields)
+    within = names.index(text) if text in names else None  # then the text is sent once, inside the row
+    if within is not None:
+        source = source.drop("text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
         types = [field.type for field in to_arrow_schema(schema)]
+        def texts(rows: pa.RecordBatch) -> pa.Array:
+            return rows.column("text") if within is None else rows.column("row").flatten()[within]
+
         for batch in batches:
-            for part in text_slices(batch, max_bytes, max_rows):
-                columns = function([value or "" for value in part.column("text").to_pylist()])
+            for part in text_slices(batch, max_bytes, max_rows, texts(batch)):
+                columns = function([value or "" for value in texts(part).to_pylist()])
                 arrays = [pa.array(columns[i], type=types[i]) for i in range(width)]
                 yield pa.RecordBatch.from_arrays([part.column("row"), *arrays], ["row", *schema.names])
 
-    return source.mapInArrow(run, result)
+    return source.mapInArrow(_releasing(run), result)
 
 
 def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
@@ -86,27 +113,32 @@ def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[p
         yield pa.Table.from_batches(waiting)
 
 
-def deal_tiles(rows: DataFrame, key: str, weight: Column, limit: int) -> DataFrame:
-    """Splits groups whose weights sum to more than `limit` into tiles that cover all their pairs.
+def pair_parts(dealt: DataFrame) -> DataFrame:
+    """Copies rows (`part` of `parts`) into tiles that cover all pairs of their group.
 
-    Rows of a large group are dealt into parts by `node`; tile (i, j) gets
-    parts i and j, so each pair of rows meets in one tile if its rows are in
-    different parts, and in the tile (i, i) otherwise.  Adds the columns
-    `part`, `tile` and `between`, which tells whether i and j differ (see
-    by_tile).
+    Tile (i, j) gets parts i and j, so each pair of rows meets in one tile if
+    its rows are in different parts, and in the tile (i, i) otherwise.  Adds
+    `tile` and `between`, which tells whether i and j differ (see by_tile).
     """
-    large = (rows.groupBy(key).agg(F.sum(weight.cast("long")).alias("total")).where(F.col("total") > limit)
-             .select(key, F.ceil(F.col("total") * 2 / limit).cast("int").alias("parts")))
-    dealt = (rows.join(large, key, "left")
-             .withColumn("parts", F.coalesce("parts", F.lit(1)))
-             .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return (dealt.withColumn("other", other)
+    return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .withColumn("between", F.col("part") != F.col("other"))
             .withColumn("tile", F.least("part", "other").cast("long") * F.col("parts") + F.greatest("part", "other"))
             .drop("other", "parts"))
 
 
+def deal_parts(rows: DataFrame, key: str, weight: Column, limit: int) -> DataFrame:
+    """Adds the row's `part`, by its `node`, and the number of `parts` of its group: any two parts weigh about `limit` at most."""
+    large = (rows.groupBy(key).agg(F.sum(weight.cast("long")).alias("total")).where(F.col("total") > limit)
+             .select(key, F.ceil(F.col("total") * 2 / limit).cast("int").alias("parts")))
+    return (rows.join(large, key, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+            .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
+
+
+def deal_tiles(rows: DataFrame, key: str, weight: Column, limit: int) -> DataFrame:
+    """Splits groups whose weights sum to more than `limit` into tiles that cover all their pairs (see pair_parts)."""
+    return pair_parts(deal_parts(rows, key, weight, limit))
+
+
 def by_group(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.RecordBatch | None], schema: str) -> DataFrame:
     """Runs `function` on the rows of each group, which must fit in a task (see deal_tiles)."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +146,8 @@ def by_group(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table]
             if table.num_rows > 1 and (out := function(table)) is not None:
                 yield out
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    bound_batches(rows.sparkSession)
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_releasing(run), schema)
 
 
 def by_tile(tiles: DataFrame, key: str, function: Callable[[pa.Table], pa.RecordBatch | None], schema: str) -> DataFrame:

@@ -5,7 +5,9 @@ n-grams that a random rule picks from their sets; buckets that are still large
 are split again on further n-grams, down to three levels.  Similar sets pick
 an n-gram in common with a known chance, so the number of runs follows from
 the target recall.  Short sketches link the likely pairs of a bucket into
-clusters, and within a cluster every pair of sets is compared exactly.
+clusters, and within a cluster every pair of sets is compared exactly.  In a
+cluster too large for one task, sets travel as their differences from one of
+them, which are short among near copies.
 """
 
 from __future__ import annotations
@@ -19,10 +21,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frota.llm.batches import by_group, by_tile, deal_tiles, map_texts, spanning_roots
+from frota.llm.batches import by_group, by_tile, deal_parts, deal_tiles, map_texts, pair_parts, spanning_roots
 from frota.llm.links import FOUND, classes
 from frota.llm.membership import split_by_membership
 from frota.operators.components import connected_components
+from frota.session import settle
 
 _LEVELS = 3
 _SKETCH = 64
@@ -86,6 +89,11 @@ def word_ngrams(texts: Sequence[str], words: int = 5) -> list[np.ndarray]:
     return out
 
 
+def _number(grams: np.ndarray) -> int:
+    """What a set is known by."""
+    return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2 ** 63
+
+
 def runs_for(recall: float) -> int:
     """Runs that find a pair of the least similarity with this chance even where all levels are used.
 
@@ -127,17 +135,18 @@ def sketch(grams: np.ndarray) -> bytes:
 
 
 def _features(docs: DataFrame, runs: int, similarity: float) -> DataFrame:
-    """doc_id, the set's number, sketch and paths; documents without words are left out."""
+    """doc_id, the set's number, size, sketch and paths; documents without words are left out."""
     def run(texts: list[str]) -> list:
         sets = word_ngrams(texts)
-        return [[xxhash.xxh3_64_intdigest(grams.tobytes()) - 2 ** 63 if len(grams) else None for grams in sets],
+        return [[_number(grams) if len(grams) else None for grams in sets],
+                [len(grams) for grams in sets],
                 [sketch(grams) for grams in sets],
                 [chosen_paths(grams, runs, similarity) for grams in sets]]
 
     found = map_texts(docs.where(F.col("doc_id").isNotNull()), run,
-                      "node long, sketch binary, paths array<struct<a: long, b: long, c: long>>",
+                      "node long, size int, sketch binary, paths array<struct<a: long, b: long, c: long>>",
                       keep=["doc_id"], max_rows=256)
-    return found.where(F.col("node").isNotNull()).select("row.doc_id", "node", "sketch", "paths")
+    return found.where(F.col("node").isNotNull()).select("row.doc_id", "node", "size", "sketch", "paths")
 
 
 def _buckets(nodes: DataFrame, limit: int) -> DataFrame:
@@ -188,16 +197,61 @@ def _between(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def _clusters(nodes: DataFrame, limit: int) -> DataFrame:
     """(node, component): sets that may be similar, directly or over others."""
     marked = _buckets(nodes, limit).join(nodes.select("node", "sketch"), "node")
-    links = by_group(marked, ["bucket", "salt"], lambda table: link_likely(table, _LINK), _LINKS).checkpoint()
+    links = by_group(marked, ["bucket", "salt"], lambda table: link_likely(table, _LINK), _LINKS)
+    links = settle(links)
     return connected_components(links.unionByName(_between(links, nodes)).where(F.col("node") != F.col("root"))
                                 .select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 
+def _own_sets(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """One row of each node of a table of texts, and its n-grams; rows of other texts with the same id are left out."""
+    names, texts = table.column("node").to_numpy(), table.column("text")
+    rows, sets, seen = [], [], set()
+    for start in range(0, len(names), 256):
+        for row, grams in enumerate(word_ngrams([text or "" for text in texts.slice(start, 256).to_pylist()]), start):
+            if names[row] not in seen and _number(grams) == names[row]:
+                seen.add(names[row])
+                rows.append(row)
+                sets.append(grams)
+    return np.array(rows, int), sets
+
+
+def compare_texts(table: pa.Table, similarity: float) -> pa.RecordBatch | None:
+    """Compares all sets of a cluster that fits in a task."""
+    rows, sets = _own_sets(table)
+    own = table.select(["node", "copies", "part"]).take(rows)
+    none = pa.array(np.zeros(len(rows), int))
+    return compare_sets(own.append_column("grams", pa.array([grams.tobytes() for grams in sets], pa.binary()))
+                        .append_column("lost", none).append_column("base", none), similarity) if len(rows) > 1 else None
+
+
+def differences(table: pa.Table) -> pa.RecordBatch | None:
+    """Turns the sets of a part of a cluster into their differences from the cluster's centre, whose text each part has."""
+    centre = table.column("centre").to_numpy()
+    _, (middle, *_) = _own_sets(table.filter(pa.array(centre)))
+    table = table.filter(pa.array(~centre))
+    rows, sets = _own_sets(table)
+    if not len(rows):
+        return None
+    apart = [np.setxor1d(grams, middle, assume_unique=True) for grams in sets]
+    lost = [(len(middle) - len(grams) + len(other)) // 2 for grams, other in zip(sets, apart)]
+    own = table.select(["component", "node", "copies", "part", "parts"]).take(rows).combine_chunks().to_batches()[0]
+    return pa.RecordBatch.from_arrays([*own.columns, pa.array([other.tobytes() for other in apart], pa.binary()), pa.array(lost, pa.int64()),
+                                       pa.array(np.full(len(rows), len(middle)))], [*own.schema.names, "grams", "lost", "base"])
+
+
 def compare_sets(table: pa.Table, similarity: float) -> pa.RecordBatch | None:
-    """For each set of a tile: the documents it is similar to, and the smallest set it is linked with."""
+    """For each set of a tile: the documents it is similar to, and the smallest set it is linked with.
+
+    `grams` holds the difference between a set and one of `base` n-grams, of
+    which the set lacks `lost`.  Where two sets lack or add the same, their
+    differences agree, so the n-grams they share follow exactly.
+    """
     names = table.column("node").to_numpy()
     sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in table.column("grams")]
+    lost, base = table.column("lost").to_numpy(), table.column("base")[0].as_py()
     sizes = np.array([len(grams) for grams in sets])
+    whole = base + sizes - 2 * lost
     _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts > 1
     number = np.cumsum(shared) - 1
@@ -211,13 +265,13 @@ def compare_sets(table: pa.Table, similarity: float) -> pa.RecordBatch | None:
     links, root = np.zeros(count, np.int64), np.arange(count)
     for top in range(0, count, height):
         own = slice(top, min(top + height, count))
-        common = np.zeros((own.stop - top, count), np.float32)
+        common = (base - lost[own, None] - lost).astype(np.float32)
         for start in range(0, int(shared.sum()), width):
             low, high = np.searchsorted(column, (start, start + width))
             found = np.zeros((count, width), np.float32)
             found[owner[low:high], column[low:high] - start] = 1
             common += found[own] @ found.T
-        similar = common >= similarity * (sizes[own, None] + sizes - common) - 1e-3
+        similar = common >= similarity * (whole[own, None] + whole - common) - 1e-3
         if divided:
             similar &= part[own, None] != part
         similar[np.arange(len(similar)), np.arange(top, own.stop)] = False
@@ -242,36 +296,31 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     without doc_id link with nothing.  A row that is repeated counts each time.
     Sets are told apart by 64-bit hashes.
     """
-    known = _features(docs.select("doc_id", "text"), runs_for(recall), similarity).checkpoint()
-    nodes = (known.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
-                                       F.first("sketch").alias("sketch"), F.first("paths").alias("paths")).checkpoint())
-    members = _clusters(nodes, limit).join(nodes.select("node", "first_id", "copies"), "node").checkpoint()
-
-    def grams_of(texts: list[str]) -> list:
-        sets = word_ngrams(texts)
-        return [[grams.tobytes() for grams in sets], [xxhash.xxh3_64_intdigest(grams.tobytes()) - 2 ** 63 for grams in sets]]
-
+    known = settle(_features(docs.select("doc_id", "text"), runs_for(recall), similarity))
+    nodes = settle(known.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"),
+                                             F.first("sketch").alias("sketch"), F.first("paths").alias("paths")))
+    members = _clusters(nodes, limit).join(nodes.select("node", "first_id", "copies", "size"), "node")
+    members = settle(deal_parts(members, "component", F.greatest(F.col("size") * 8, F.lit(2048)), _TILE_BYTES))
     likely, _ = split_by_membership(docs.select(F.col("doc_id").alias("first_id"), "text"), "first_id", members.select("first_id"))
-
-    def sets_of(texts: DataFrame) -> DataFrame:
-        return (map_texts(texts.join(members, "first_id"), grams_of, "grams binary, own long",
-                          keep=["node", "component", "copies"], max_rows=256)
-                .where(F.col("row.node") == F.col("own")).select("row.*", "grams"))
-
-    repeated = known.groupBy("doc_id", "node").count().where(F.col("count") > 1).select("doc_id").checkpoint()
-    if repeated.isEmpty():
-        sets = sets_of(likely)
-    else:  # a set has one row, and only texts of repeated ids are shuffled for it
-        often, once = split_by_membership(likely, "first_id", repeated)
-        sets = sets_of(once).unionByName(sets_of(often.dropDuplicates(["first_id", "text"])).dropDuplicates(["node"]))
-    tiles = deal_tiles(sets, "component", F.greatest(F.octet_length("grams"), F.lit(2048)), _TILE_BYTES)
-    found = by_tile(tiles, "component", lambda table: compare_sets(table, similarity), FOUND).checkpoint()
+    small = likely.join(members.where(F.col("parts") == 1), "first_id")
+    found = settle(by_group(small, ["component"], lambda table: compare_texts(table, similarity), FOUND)
+                   .unionByName(by_tile(_dealt_differences(likely, members), "component", lambda table: compare_sets(table, similarity), FOUND)))
     placed = classes(nodes, found)
     linked = known.select("doc_id", "node").join(placed, "node").select("doc_id", "class_id", "n_links")
     alone = _without_words(docs)
     return linked.unionByName(alone)
 
 
+def _dealt_differences(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Tiles of the clusters that were dealt into parts, with differences in place of sets."""
+    own = members.where(F.col("parts") > 1).withColumn("centre", F.lit(False))
+    first = own.groupBy("component").agg(F.min("node").alias("node"))
+    centres = (own.join(first, ["component", "node"], "left_semi").withColumn("centre", F.lit(True))
+               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    fields = "component long, node long, copies long, part int, parts int, grams binary, lost long, base long"
+    return pair_parts(by_group(texts.join(own.unionByName(centres), "first_id"), ["component", "part"], differences, fields))
+
+
 def _without_words(docs: DataFrame) -> DataFrame:
     """Documents that link with nothing, each a class of its own."""
     wordless = F.col("doc_id").isNull() | ~F.coalesce(F.col("text").rlike(r"(?U)[^\s\x00\x1c-\x1f]"), F.lit(False))

@@ -45,7 +45,8 @@ def test_large_tiles_are_compared_in_slices():
     count = 2500
     order = np.random.default_rng(3).permutation(count)
     sets = [np.arange(i, i + 100, dtype=np.uint64).tobytes() for i in order]
-    table = pa.table({"node": order, "part": np.zeros(count, int), "copies": np.ones(count, int), "grams": sets})
+    table = pa.table({"node": order, "part": np.zeros(count, int), "copies": np.ones(count, int), "grams": sets,
+                      "lost": np.zeros(count, int), "base": np.zeros(count, int)})
     found = near_duplicates.compare_sets(table, 0.8).to_pydict()
     assert dict(zip(found["node"], found["links"])) == {i: min(i, 11) + min(count - 1 - i, 11) for i in range(count)}
     assert len(set(found["root"])) == 1
