@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import sys
 from array import array
 from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
@@ -27,8 +28,10 @@ from frota.llm.batches import map_texts
 SPLIT_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[LETTER]+| ?[NUMBER]+| ?[^SPACELETTERNUMBER]+|[SPACE]+(?![^SPACE])|[SPACE]+"
 _CLASSES = {"LETTER": r"\p{L}", "NUMBER": r"\p{N}", "SPACE": r"\s"}
 
-#: A worker forgets the pre-tokens it has resolved when it holds this many; they are then resolved anew.
-_REMEMBERED = 400_000
+#: A worker forgets the pre-tokens it has resolved when they take about this many bytes; they are then resolved anew.
+_REMEMBERED = 16 << 20
+#: Bytes of a dictionary's entry besides its key and value.
+_ENTRY = 100
 _PIECES_AT_ONCE = 1 << 16
 
 
@@ -112,6 +115,7 @@ class ByteBpe:
         self.ranks = {token: rank for rank, token in enumerate(self.tokens)}
         self.latin, self.general = splitters(pattern)
         self.resolved: dict[str, bytes] = {}
+        self.remembered = 0
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token, joining the neighbours of lowest rank first, the leftmost among equals."""
@@ -154,11 +158,13 @@ class ByteBpe:
         """Ids as little-endian unsigned 32-bit integers, one after the other."""
         parts = []
         for pieces in self._pieces(text):
-            if len(self.resolved) > _REMEMBERED:
+            if self.remembered > _REMEMBERED:
                 self.resolved.clear()
+                self.remembered = 0
             resolved = self.resolved
             for piece in set(pieces).difference(resolved):
-                resolved[piece] = self._resolve(piece)
+                resolved[piece] = ids = self._resolve(piece)
+                self.remembered += sys.getsizeof(piece) + sys.getsizeof(ids) + _ENTRY
             parts.append(b"".join([resolved[piece] for piece in pieces]))
         return b"".join(parts)
 
