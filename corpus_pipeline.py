@@ -54,9 +54,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Adds `ids`, and `exact`: whether the ids decode to the text again."""
+    """Adds `ids`, and `exact`: whether the ids decode to the text again; they replace columns of these names."""
     ranks = byte_bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return byte_bpe.encode(docs, ranks).select("row.*", "ids", "exact")
+    return byte_bpe.encode(docs.drop("ids", "exact"), ranks).select("row.*", "ids", "exact")
 
 
 STAGES = [
