@@ -29,7 +29,7 @@ SPLIT_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[LETTER]+| ?[NUMBER]+| ?[^SPACELETTER
 _CLASSES = {"LETTER": r"\p{L}", "NUMBER": r"\p{N}", "SPACE": r"\s"}
 
 #: A worker forgets the pre-tokens it has resolved when they take about this many bytes; they are then resolved anew.
-_REMEMBERED = 16 << 20
+_REMEMBERED = 32 << 20
 #: Bytes of a dictionary's entry besides its key and value.
 _ENTRY = 100
 _PIECES_AT_ONCE = 1 << 16
