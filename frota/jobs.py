@@ -16,6 +16,7 @@ from frota import session
 from frota.operators import analytics, clean, identity, marts, quality, reports, service
 from frota.plans import builds, refresh
 from frota.plans.store import TableStore
+from frota.schemas import CLEAN_COLUMNS
 from frota.sources import landing, payloads, tables
 from frota.streaming import jobs as streams
 
@@ -30,8 +31,22 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.feed_payloads(spark, data_dir)
 
 
+def _stored_clean(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
+    """Clean pings and their file's modification time, stored once for each state of the landed pings.
+
+    The raw table is read, parsed and checked whole when they are stored, so a
+    time text that does not parse fails every job that needs clean pings.
+    """
+    landed = _landed(spark, data_dir)
+    store = _store(spark, "clean_pings", data_dir)
+    name = "clean_pings_" + session.content_mark(spark, tables.table_path(data_dir, "landed_pings"))
+    if rebuild or not store.exists(name):
+        return builds.store_clean_pings(store, landed, name, keep=["modificado_em"])
+    return store.table(name).select(*CLEAN_COLUMNS, "modificado_em")
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.clean_pings(_landed(spark, data_dir))
+    return _stored_clean(spark, data_dir).select(*CLEAN_COLUMNS)
 
 
 def bronze_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +128,8 @@ def _store(spark: SparkSession, job: str, data_dir: str) -> TableStore:
 
 
 def clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean pings, written once (partitioned by event date) for every mart to read."""
-    session.prepare(spark)
-    store = _store(spark, "clean_pings", data_dir)
-    return builds.store_clean_pings(store, _landed(spark, data_dir))
+    """Clean pings, written anew (partitioned by event date) for every mart and report to read."""
+    return _stored_clean(spark, data_dir, rebuild=True).select(*CLEAN_COLUMNS)
 
 
 def full_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,14 +141,19 @@ def full_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     store = _store(spark, "compact_marts_build", data_dir)
-    stored = builds.store_clean_pings(store, _landed(spark, data_dir))
-    return builds.compact_marts_build(spark, stored, store)
+    return builds.compact_marts_build(spark, _clean(spark, data_dir), store)
+
+
+def mart_catalog(spark: SparkSession, data_dir: str, schema: str = "brt_marts") -> DataFrame:
+    """All eight marts as tables of the catalog schema ``schema``, with described columns; returns their data dictionary."""
+    store = TableStore(spark, session.job_dir(spark, "mart_catalog", data_dir), schema)
+    return builds.publish_marts(store, _clean(spark, data_dir))
 
 
 def validate_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     raw = _landed(spark, data_dir)
-    layers = {"raw": raw, "clean": clean.clean_pings(raw)}
+    layers = {"raw": raw, "clean": _clean(spark, data_dir)}
     return builds.validate_layers(spark, tables.check_rules(spark, data_dir), layers)
 
 
@@ -211,7 +229,7 @@ def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _check_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     raw = _landed(spark, data_dir)
-    return {"raw": clean.bronze_typed(raw), "clean": clean.clean_pings(raw)}
+    return {"raw": clean.bronze_typed(raw), "clean": _clean(spark, data_dir)}
 
 
 def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +331,7 @@ def vehicle_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rollup, written partitioned by date and read back."""
     rollup = analytics.vehicle_daily_rollup(_clean(spark, data_dir))
     store = _store(spark, "vehicle_daily_rollup", data_dir)
-    store.replace(rollup, "vehicle_daily_rollup", partition_by=["data_gps"])
+    store.replace(rollup.hint("rebalance", "data_gps"), "vehicle_daily_rollup", partition_by=["data_gps"])
     return store.table("vehicle_daily_rollup").select(*rollup.columns)
 
 
@@ -371,7 +389,7 @@ def vehicle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return service.hourly_restatements(clean.clean_pings(_landed(spark, data_dir), keep=["modificado_em"]))
+    return service.hourly_restatements(_stored_clean(spark, data_dir))
 
 
 def line_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,56 +451,56 @@ def _stream_root(spark: SparkSession, job: str) -> str:
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stream_root(spark, "stream_ingest")
-    streams.stream_ingest(spark, data_dir, root, file_glob="feed_payloads.parquet",
+    streams.stream_ingest(spark, tables.stream_path(data_dir, "feed_payloads"), root,
                           trigger=AVAILABLE_NOW, dev_trigger=AVAILABLE_NOW)
     return streams.landed_records(spark, root)
 
 
 def stream_capture_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stream_root(spark, "stream_capture_batches")
-    store = streams.stream_capture_batches(spark, data_dir, root, file_glob="landed_pings.parquet",
+    store = streams.stream_capture_batches(spark, tables.stream_path(data_dir, "landed_pings"), root,
                                            trigger=AVAILABLE_NOW)
-    return store.table("capture_batches")
+    return store.table("capture_batches").drop("data_captura")
 
 
 def stream_clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stream_root(spark, "stream_clean_pings")
-    stored = streams.stream_clean_pings(spark, data_dir, root, file_glob="landed_pings.parquet",
+    stored = streams.stream_clean_pings(spark, tables.stream_path(data_dir, "landed_pings"), root,
                                         trigger=AVAILABLE_NOW)
     return stored.stored_clean().select(*streams.CLEAN_STREAM_COLUMNS)
 
 
 def stream_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stream_root(spark, "stream_hourly_refresh")
-    stored = streams.stream_hourly_refresh(spark, data_dir, root, file_glob="landed_pings.parquet",
+    stored = streams.stream_hourly_refresh(spark, tables.stream_path(data_dir, "landed_pings"), root,
                                            trigger=AVAILABLE_NOW)
     return stored.table("hourly_compact").select(*marts.hourly_compact_columns())
 
 
 def stream_trips_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stream_root(spark, "stream_trips_refresh")
-    stored = streams.stream_trips_refresh(spark, data_dir, root, file_glob="landed_pings.parquet",
+    stored = streams.stream_trips_refresh(spark, tables.stream_path(data_dir, "landed_pings"), root,
                                           trigger=AVAILABLE_NOW)
     return stored.table("trips_full").select(*[c for c in INCREMENTAL_TRIP_COLUMNS if c != "id_viagem"])
 
 
 def stream_line_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stream_root(spark, "stream_line_dimension")
-    store = streams.stream_line_dimension(spark, data_dir, root, file_glob="landed_pings.parquet",
+    store = streams.stream_line_dimension(spark, tables.stream_path(data_dir, "landed_pings"), root,
                                           trigger=AVAILABLE_NOW)
     return store.table("lines_compact")
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stream_root(spark, "stream_latest_state")
-    store = streams.stream_latest_state(spark, data_dir, root, file_glob="landed_pings.parquet",
+    store = streams.stream_latest_state(spark, tables.stream_path(data_dir, "landed_pings"), root,
                                         trigger=AVAILABLE_NOW)
     return store.table("latest_state")
 
 
 def _streamed_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     root = _stream_root(spark, f"stream_{name}")
-    stored = streams.stream_marts(spark, data_dir, root, [name], file_glob="landed_pings.parquet", trigger=AVAILABLE_NOW)
+    stored = streams.stream_marts(spark, tables.stream_path(data_dir, "landed_pings"), root, [name], trigger=AVAILABLE_NOW)
     return stored.table(name).drop("dbt_updated_at")
 
 
@@ -508,13 +526,13 @@ def stream_vehicles_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stream_root(spark, "stream_gold_checks")
-    return streams.stream_gold_checks(spark, data_dir, root, file_glob="landed_pings.parquet", trigger=AVAILABLE_NOW)
+    return streams.stream_gold_checks(spark, tables.stream_path(data_dir, "landed_pings"), root, trigger=AVAILABLE_NOW)
 
 
 def stream_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies what is new since the last run and reports the stored tables, which keep their place."""
     session.prepare(spark)
     root = session.job_dir(spark, "stream_scheduled_run", data_dir)
-    stored = streams.stream_scheduled_run(spark, _landed(spark, data_dir), data_dir, root,
-                                          file_glob="feed_payloads.parquet", trigger=AVAILABLE_NOW)
+    stored = streams.stream_scheduled_run(spark, _landed(spark, data_dir), tables.stream_path(data_dir, "feed_payloads"), root,
+                                          trigger=AVAILABLE_NOW)
     return streams.scheduled_tables(stored)

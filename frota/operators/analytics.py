@@ -8,6 +8,8 @@ than one group's distinct values.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,12 +161,18 @@ TRAILING_COLUMNS = ["id_registro", "codigo_veiculo", "linha_brt", "data_hora_gps
 
 def trailing_window(clean: DataFrame, minutes: int = 10) -> DataFrame:
     """Clean pings in the ``minutes`` before the latest event time (start excluded,
-    end included).  The end is found by one aggregate, then used as a literal."""
-    end = clean.agg(F.max("data_hora_gps").alias("fim")).first()["fim"]
-    if end is None:
+    end included).
+
+    The latest date is found first, so of pings stored by date only the newest
+    dates are read.
+    """
+    day = clean.agg(F.max("data_gps")).first()[0]
+    if day is None:
         return clean.select(*TRAILING_COLUMNS).limit(0)
+    end = clean.filter(F.col("data_gps") == F.lit(day)).agg(F.max("data_hora_gps")).first()[0]
+    start = (end - datetime.timedelta(minutes=minutes)).date()
     in_window = times.trailing_window(F.col("data_hora_gps"), F.lit(end).cast("timestamp"), minutes)
-    return clean.filter(in_window).select(*TRAILING_COLUMNS)
+    return clean.filter(F.col("data_gps").between(F.lit(start), F.lit(day)) & in_window).select(*TRAILING_COLUMNS)
 
 
 def hourly_local_time(clean: DataFrame, zone: str = "America/Sao_Paulo") -> DataFrame:

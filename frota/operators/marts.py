@@ -13,6 +13,11 @@ partial row per map task.  Exact distinct counts go through Catalyst's
 distinct-aggregate rewrite (an ``Expand`` and a second aggregate keyed on
 (group, value)), which never gathers a group's values in one task.  Arrays are
 built only from small domains (the lines of a vehicle, the routes of a line).
+
+Line and vehicle dimensions have no date.  They are rolled up from
+``vehicle_days``, one row per day, vehicle, plate, line and route, which can
+be stored day by day and merged: raw pings are read once for all four, and a
+refresh reads only the new days and these small rows.
 """
 
 from __future__ import annotations
@@ -48,11 +53,6 @@ def rounded_mean_2(col: str) -> Column:
     return F.round(F.sum(cents) / F.count(cents)) / F.lit(100.0)
 
 
-def rounded_mean_0(col: str) -> Column:
-    """Mean of a whole-number measure rounded to 0 places, as a double."""
-    return F.round(F.sum(F.col(col)) / F.count(F.col(col))).cast("double")
-
-
 def rounded_percent_2(part: Column, whole: Column) -> Column:
     """part / whole * 100 rounded to 2 places from the exact ratio; NULL when whole is 0."""
     return F.round(F.try_divide(part * F.lit(10000.0), whole)) / F.lit(100.0)
@@ -84,20 +84,68 @@ def trips_compact(clean: DataFrame) -> DataFrame:
     )
 
 
-def named_lines(clean: DataFrame) -> DataFrame:
-    """Clean pings with a non-NULL, non-empty line."""
+DAY_KEYS = ["data_gps", "codigo_veiculo", "placa_veiculo", "linha_brt", "descricao_trajeto"]
+
+
+def vehicle_days(clean: DataFrame) -> DataFrame:
+    """Figures per day, vehicle, plate, line and route that merge into those of any line or vehicle.
+
+    Speeds are summed in whole cents (hundredths of km/h), so sums and sums of
+    squares are exact in any order.
+    """
+    cents = F.round(F.col(SPEED) * F.lit(100.0)).cast("long")
+    capacity = F.col("capacidade_total")
+    return clean.groupBy(*DAY_KEYS).agg(
+        F.count(F.lit(1)).alias("registros"),
+        F.sum(cents).alias("centesimos"), F.sum(cents * cents).alias("centesimos_quadrados"),
+        F.min(SPEED).alias("velocidade_minima"), F.max(SPEED).alias("velocidade_maxima"),
+        F.min("hodometro_km").alias("hodometro_min"), F.max("hodometro_km").alias("hodometro_max"),
+        F.sum(capacity).alias("lugares"), F.count(capacity).alias("registros_lugares"),
+        F.min(capacity).alias("capacidade_minima"), F.max(capacity).alias("capacidade_maxima"),
+        _count_label("status_ignicao", labels.IGNITION_LABELS["L"]).alias("registros_ligado"),
+        _count_label("status_ignicao", labels.IGNITION_LABELS["D"]).alias("registros_desligado"),
+        F.min("data_hora_gps").alias("primeiro_evento"), F.max("data_hora_gps").alias("ultimo_evento"),
+    )
+
+
+def _different(col: str) -> Column:
+    """Number of different values, from the few rows that a pre-aggregate leaves of a group."""
+    return F.size(F.collect_set(col)).cast("long")
+
+
+def _mean_speed() -> Column:
+    return F.sum("centesimos") / F.sum("registros") / F.lit(100.0)
+
+
+def _mean_speed_2() -> Column:
+    return F.round(F.sum("centesimos") / F.sum("registros")) / F.lit(100.0)
+
+
+def _speed_deviation() -> Column:
+    """Sample standard deviation from exact sums; NULL for a single ping."""
+    n, total, squares = (F.sum(c).cast("decimal(19,0)") for c in ("registros", "centesimos", "centesimos_quadrados"))
+    spread = (n * squares - total * total).cast("double")
+    count = F.sum("registros").cast("double")
+    return F.when(count > 1, F.sqrt(spread / (count * (count - 1))) / F.lit(100.0))
+
+
+def _mean_capacity() -> Column:
+    return F.round(F.try_divide(F.sum("lugares"), F.sum("registros_lugares"))).cast("double")
+
+
+def named_lines(rows: DataFrame) -> DataFrame:
+    """Rows with a non-NULL, non-empty line."""
     line = F.col("linha_brt")
-    return clean.filter(line.isNotNull() & (line != ""))
+    return rows.filter(line.isNotNull() & (line != ""))
 
 
-def lines_compact(clean: DataFrame) -> DataFrame:
-    """Distinct vehicles, pings, mean speed and first and last ping per non-empty line."""
-    grouped = named_lines(clean).groupBy("linha_brt").agg(
-        F.count_distinct("codigo_veiculo").alias("total_veiculos"),
-        F.count(F.lit(1)).alias("total_viagens"),
-        F.avg(SPEED).alias("velocidade_media"),
-        F.min("data_hora_gps").alias("primeira_viagem"),
-        F.max("data_hora_gps").alias("ultima_viagem"),
+def lines_compact_of(days: DataFrame) -> DataFrame:
+    grouped = named_lines(days).groupBy("linha_brt").agg(
+        _different("codigo_veiculo").alias("total_veiculos"),
+        F.sum("registros").alias("total_viagens"),
+        _mean_speed().alias("velocidade_media"),
+        F.min("primeiro_evento").alias("primeira_viagem"),
+        F.max("ultimo_evento").alias("ultima_viagem"),
     )
     return grouped.select(
         keys.plain_key("linha_brt").alias("id_linha"),
@@ -106,13 +154,17 @@ def lines_compact(clean: DataFrame) -> DataFrame:
     )
 
 
-def vehicles_compact(clean: DataFrame, high_days: int = 5, medium_days: int = 2) -> DataFrame:
-    """Greatest plate, active days, pings, mean speed and activity class per vehicle."""
-    grouped = clean.filter(F.col("codigo_veiculo").isNotNull()).groupBy("codigo_veiculo").agg(
+def lines_compact(clean: DataFrame) -> DataFrame:
+    """Distinct vehicles, pings, mean speed and first and last ping per non-empty line."""
+    return lines_compact_of(vehicle_days(clean))
+
+
+def vehicles_compact_of(days: DataFrame, high_days: int = 5, medium_days: int = 2) -> DataFrame:
+    grouped = days.filter(F.col("codigo_veiculo").isNotNull()).groupBy("codigo_veiculo").agg(
         F.max("placa_veiculo").alias("placa_veiculo"),
-        F.count_distinct("data_gps").alias("dias_ativos"),
-        F.count(F.lit(1)).alias("total_registros"),
-        F.avg(SPEED).alias("velocidade_media"),
+        _different("data_gps").alias("dias_ativos"),
+        F.sum("registros").alias("total_registros"),
+        _mean_speed().alias("velocidade_media"),
     )
     return grouped.select(
         keys.plain_key("codigo_veiculo").alias("id_veiculo"),
@@ -121,6 +173,11 @@ def vehicles_compact(clean: DataFrame, high_days: int = 5, medium_days: int = 2)
     )
 
 
+def vehicles_compact(clean: DataFrame, high_days: int = 5, medium_days: int = 2) -> DataFrame:
+    """Greatest plate, active days, pings, mean speed and activity class per vehicle."""
+    return vehicles_compact_of(vehicle_days(clean), high_days, medium_days)
+
+
 def hourly_compact(clean: DataFrame) -> DataFrame:
     """Active vehicles and lines, pings, speed statistics and stopped pings per date and hour."""
     return clean.groupBy("data_gps", "hora_gps").agg(
@@ -208,16 +265,20 @@ def lines_full(clean: DataFrame, as_of=None, route_limit: int = 10) -> DataFrame
     NULL lines are dropped; the empty line is kept.  ``trajetos_operados``
     holds the first ``route_limit`` distinct routes in code-point order.
     """
-    grouped = clean.filter(F.col("linha_brt").isNotNull()).groupBy("linha_brt").agg(
-        F.count_distinct("codigo_veiculo").alias("total_veiculos"),
-        F.count_distinct("placa_veiculo").alias("total_placas_unicas"),
-        F.count_distinct("descricao_trajeto").alias("total_trajetos_distintos"),
-        F.count(F.lit(1)).alias("total_registros"),
-        rounded_mean_2(SPEED).alias("velocidade_media_kmh"),
-        round_half_away(F.max(SPEED), 2).alias("velocidade_maxima_kmh"),
-        rounded_mean_0("capacidade_total").alias("capacidade_media"),
-        F.min("capacidade_total").alias("capacidade_minima"),
-        F.max("capacidade_total").alias("capacidade_maxima"),
+    return lines_full_of(vehicle_days(clean), as_of, route_limit)
+
+
+def lines_full_of(days: DataFrame, as_of=None, route_limit: int = 10) -> DataFrame:
+    grouped = days.filter(F.col("linha_brt").isNotNull()).groupBy("linha_brt").agg(
+        _different("codigo_veiculo").alias("total_veiculos"),
+        _different("placa_veiculo").alias("total_placas_unicas"),
+        _different("descricao_trajeto").alias("total_trajetos_distintos"),
+        F.sum("registros").alias("total_registros"),
+        _mean_speed_2().alias("velocidade_media_kmh"),
+        round_half_away(F.max("velocidade_maxima"), 2).alias("velocidade_maxima_kmh"),
+        _mean_capacity().alias("capacidade_media"),
+        F.min("capacidade_minima").alias("capacidade_minima"),
+        F.max("capacidade_maxima").alias("capacidade_maxima"),
         F.min("data_gps").alias("primeira_data_registro"),
         F.max("data_gps").alias("ultima_data_registro"),
         F.slice(F.sort_array(F.collect_set("descricao_trajeto")), 1, route_limit).alias("trajetos_operados"),
@@ -238,22 +299,26 @@ def lines_full(clean: DataFrame, as_of=None, route_limit: int = 10) -> DataFrame
 
 def vehicles_full(clean: DataFrame, as_of=None, high_days: int = 20, medium_days: int = 10) -> DataFrame:
     """Lines, activity, speed, distance, capacity, ignition share and classes per vehicle and plate."""
-    grouped = clean.filter(F.col("codigo_veiculo").isNotNull()).groupBy("codigo_veiculo", "placa_veiculo").agg(
-        F.count_distinct("linha_brt").alias("total_linhas_operadas"),
+    return vehicles_full_of(vehicle_days(clean), as_of, high_days, medium_days)
+
+
+def vehicles_full_of(days: DataFrame, as_of=None, high_days: int = 20, medium_days: int = 10) -> DataFrame:
+    grouped = days.filter(F.col("codigo_veiculo").isNotNull()).groupBy("codigo_veiculo", "placa_veiculo").agg(
+        _different("linha_brt").alias("total_linhas_operadas"),
         F.sort_array(F.collect_set("linha_brt")).alias("linhas_operadas"),
-        F.count(F.lit(1)).alias("total_registros"),
-        F.count_distinct("data_gps").alias("dias_ativos"),
-        rounded_mean_2(SPEED).alias("velocidade_media_kmh"),
-        round_half_away(F.min(SPEED), 2).alias("velocidade_minima_kmh"),
-        round_half_away(F.max(SPEED), 2).alias("velocidade_maxima_kmh"),
-        round_half_away(F.stddev_samp(SPEED), 2).alias("velocidade_desvio_padrao_kmh"),
-        (F.max("hodometro_km") - F.min("hodometro_km")).alias("distancia_bruta"),
-        F.max("capacidade_total").alias("capacidade_maxima"),
-        rounded_mean_0("capacidade_total").alias("capacidade_media"),
+        F.sum("registros").alias("total_registros"),
+        _different("data_gps").alias("dias_ativos"),
+        _mean_speed_2().alias("velocidade_media_kmh"),
+        round_half_away(F.min("velocidade_minima"), 2).alias("velocidade_minima_kmh"),
+        round_half_away(F.max("velocidade_maxima"), 2).alias("velocidade_maxima_kmh"),
+        round_half_away(_speed_deviation(), 2).alias("velocidade_desvio_padrao_kmh"),
+        (F.max("hodometro_max") - F.min("hodometro_min")).alias("distancia_bruta"),
+        F.max("capacidade_maxima").alias("capacidade_maxima"),
+        _mean_capacity().alias("capacidade_media"),
         F.min("data_gps").alias("primeira_data_registro"),
         F.max("data_gps").alias("ultima_data_registro"),
-        _count_label("status_ignicao", labels.IGNITION_LABELS["L"]).alias("registros_ligado"),
-        _count_label("status_ignicao", labels.IGNITION_LABELS["D"]).alias("registros_desligado"),
+        F.sum("registros_ligado").alias("registros_ligado"),
+        F.sum("registros_desligado").alias("registros_desligado"),
     )
     distance = F.col("distancia_bruta")
     return grouped.orderBy(F.desc_nulls_last("distancia_bruta"), "codigo_veiculo", "placa_veiculo").select(

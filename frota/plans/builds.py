@@ -10,12 +10,15 @@ by day, line and vehicle.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota import session
 from frota.operators import clean, marts
+from frota.plans import descriptions
 from frota.plans.store import TableStore
 from frota.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from frota.sources import landing, payloads
@@ -28,15 +31,15 @@ def build_time() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
-def store_clean_pings(store: TableStore, raw: DataFrame, name: str = "clean_pings") -> DataFrame:
+def store_clean_pings(store: TableStore, raw: DataFrame, name: str = "clean_pings", keep: Sequence[str] = ()) -> DataFrame:
     """Write clean pings once, partitioned by event date, and return the stored copy
-    in the clean layer's column order.
+    in the clean layer's column order, with the raw columns in ``keep`` at the end.
 
     The rows of a date meet in few tasks, so the number of files per date does
     not grow with the number of tasks; a date that is too large is split.
     """
-    store.replace(clean.clean_pings(raw).hint("rebalance", "data_gps"), name, partition_by=["data_gps"])
-    return store.table(name).select(*CLEAN_COLUMNS)
+    store.replace(clean.clean_pings(raw, keep).hint("rebalance", "data_gps"), name, partition_by=["data_gps"])
+    return store.table(name).select(*CLEAN_COLUMNS, *keep)
 
 
 def full_marts_build(spark: SparkSession, raw: DataFrame, store: TableStore,
@@ -50,31 +53,69 @@ def full_marts_build(spark: SparkSession, raw: DataFrame, store: TableStore,
     stored.createOrReplaceTempView("clean_pings")
     counts = [("bronze_typed", "view", spark.table("bronze_typed").count()),
               ("clean_pings", "view", spark.table("clean_pings").count())]
-    counts.append(("trips_full", "table", store.replace(
-        marts.trips_full(stored, stamp), "trips_full", partition_by=["data_viagem"],
-        cluster_by=["data_viagem", "linha_brt", "codigo_veiculo"])))
-    counts.append(("lines_full", "table", store.replace(marts.lines_full(stored, stamp), "lines_full")))
-    counts.append(("vehicles_full", "table", store.replace(marts.vehicles_full(stored, stamp), "vehicles_full")))
-    counts.append(("hourly_full", "table", store.replace(
-        marts.hourly_full(stored, stamp), "hourly_full", partition_by=["data_analise"])))
+    counts += [(name, "table", rows) for name, rows in store_full_marts(store, stored, stamp)]
     return spark.createDataFrame(counts, "modelo string, materializacao string, registros bigint")
 
 
+def store_days(store: TableStore, clean_pings: DataFrame) -> DataFrame:
+    """Store the figures per day and vehicle that line and vehicle dimensions are rolled up from."""
+    store.replace(marts.vehicle_days(clean_pings), "vehicle_days")
+    return store.table("vehicle_days")
+
+
+def store_full_marts(store: TableStore, stored: DataFrame, stamp: _dt.datetime) -> list[tuple[str, int]]:
+    """Replace the four full marts and return their row counts."""
+    days = store_days(store, stored)
+    counts = []
+    for name, mart, layout in (
+        ("trips_full", marts.trips_full(stored, stamp),
+         {"partition_by": ["data_viagem"], "cluster_by": ["data_viagem", "linha_brt", "codigo_veiculo"]}),
+        ("lines_full", marts.lines_full_of(days, stamp), {}),
+        ("vehicles_full", marts.vehicles_full_of(days, stamp), {}),
+        ("hourly_full", marts.hourly_full(stored, stamp), {"partition_by": ["data_analise"]}),
+    ):
+        counts.append((name, store.replace(mart, name, descriptions=descriptions.of(name), **layout)))
+    return counts
+
+
 COMPACT_ORDER = ["lines_compact", "vehicles_compact", "trips_compact", "hourly_compact"]
 
 
 def compact_marts_build(spark: SparkSession, clean_pings: DataFrame, store: TableStore) -> DataFrame:
     """Replace the four compact marts, in order, and report their row counts."""
-    builders = {
-        "lines_compact": marts.lines_compact,
-        "vehicles_compact": marts.vehicles_compact,
-        "trips_compact": marts.trips_compact,
-        "hourly_compact": marts.hourly_compact,
+    days = store_days(store, clean_pings)
+    built = {
+        "lines_compact": marts.lines_compact_of(days),
+        "vehicles_compact": marts.vehicles_compact_of(days),
+        "trips_compact": marts.trips_compact(clean_pings),
+        "hourly_compact": marts.hourly_compact(clean_pings),
     }
-    counts = [(name, store.replace(builders[name](clean_pings), name)) for name in COMPACT_ORDER]
+    counts = [(name, store.replace(built[name], name, descriptions=descriptions.of(name))) for name in COMPACT_ORDER]
     return spark.createDataFrame(counts, "tabela string, registros bigint")
 
 
+FULL_ORDER = ["trips_full", "lines_full", "vehicles_full", "hourly_full"]
+
+
+def publish_marts(store: TableStore, clean_pings: DataFrame) -> DataFrame:
+    """Store all eight marts under their names in the store's namespace and return their data dictionary:
+    per table and column its type and description, the table's rows and those in which the column is not NULL."""
+    spark = store.spark
+    store_full_marts(store, clean_pings, build_time())
+    compact_marts_build(spark, clean_pings, store)
+    entries = []
+    for name in FULL_ORDER + COMPACT_ORDER:
+        table = spark.table(store.qualified(name))
+        filled = table.agg(F.count(F.lit(1)).alias("registros"),
+                           F.array(*[F.count(F.col(field.name)) for field in table.schema]).alias("preenchidos"))
+        columns = F.array(*[F.struct(F.lit(field.name).alias("coluna"), F.lit(field.dataType.simpleString()).alias("tipo"),
+                                     F.lit(field.metadata.get("comment")).alias("descricao")) for field in table.schema])
+        entries.append(filled.select(F.lit(name).alias("tabela"), "registros",
+                                     F.explode(F.arrays_zip(columns.alias("c"), F.col("preenchidos").alias("n"))).alias("e"))
+                       .select("tabela", "e.c.coluna", "e.c.tipo", "e.c.descricao", "registros", F.col("e.n").alias("preenchidos")))
+    return reduce(DataFrame.unionByName, entries)
+
+
 class ValidationFailed(RuntimeError):
     pass
 
@@ -138,7 +179,7 @@ def raw_pings(spark: SparkSession, landed: DataFrame, landing_dir: str | None) -
     base = landed.select(*RAW_COLUMNS)
     if not landing_dir:
         return base
-    pattern = f"{landing_dir.rstrip('/')}/gps_*.csv"
+    pattern = f"{landing_dir.rstrip('/')}/gps_*/gps_*.csv"
     if not session.matching_paths(spark, pattern):
         return base
     new = landing.read_landing(spark, pattern, recursive=False)

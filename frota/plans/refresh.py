@@ -5,11 +5,14 @@ Incremental refreshes follow one rule: store the clean pings of every load
 under (event date, load id), then recompute each touched date from all stored
 pings of that date and overwrite only those date partitions.  Storing by load
 id makes a replayed load overwrite its own rows; recomputing whole dates keeps
-every table equal to a full rebuild, late rows included.
+every table equal to a full rebuild, late rows included.  Each stored ping
+names the file it came from, so the pings of a file that has changed are
+replaced.  Tables without a date are rolled up from stored figures per day.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -77,14 +80,12 @@ def landing_refresh(store: TableStore, landed: DataFrame, feed: DataFrame, table
     """Replace the raw ping table with the records of a new feed load, but only
     when the load holds at least one record; otherwise keep it unchanged.
 
-    The new load is written to its own version folder first and the table is
-    repointed afterwards, so a failure before the swap leaves the old rows.
+    ``landed`` are the raw pings as they are now.  The rows are written to a
+    version folder of their own first and the table is repointed afterwards,
+    so a failure before the swap leaves the old rows.
     """
-    if not store.exists(table):
-        store.replace(landed.select(*RAW_COLUMNS), table)
     new = payloads.landing_records(feed).select(*RAW_COLUMNS)
-    if not new.isEmpty():
-        store.replace(new, table)
+    store.replace(landed.select(*RAW_COLUMNS) if new.isEmpty() else new, table)
     return store.table(table).select(*RAW_COLUMNS)
 
 
@@ -99,95 +100,148 @@ class MartSpec:
     date_col: str
 
 
+#: The table of figures per day that tables without a date are made of.
+DAYS = "vehicle_days"
+_LOADS = "nome string, marca string, ordem long, carga string"
+#: Mark of a file that is no longer there.
+_GONE = "gone"
+
+
 class DateRefresh:
     """Keep marts equal to a full rebuild as loads arrive.
 
-    ``apply(load_id, raw)`` stores the load's clean pings under ``data_gps``
-    and ``carga``, rebuilds every date they touch from all stored pings of
-    that date and replaces only those date partitions.  Marts in ``whole``
-    have no date and are replaced in full.  The load is recorded last: pings
-    of a load that stopped before that are ignored, and applying it again
-    gives the same tables.  Nothing is read from the marts themselves.
+    ``apply(load_id, raw)`` stores the load's clean pings under their date and
+    ``carga``, rebuilds every date they touch from all stored pings of that
+    date and replaces only those date partitions.  Marts in ``whole`` have no
+    date: they are made of the stored figures per day (``marts.vehicle_days``)
+    and replaced in full.  The load is recorded last: pings of a load that
+    stopped before that are ignored, and applying it again gives the same
+    tables.  Nothing is read from the marts themselves.
+
+    ``prepare(raw, keep)`` makes the rows to store, by default clean pings,
+    with the raw columns in ``keep``; ``date_col`` is their date.
     """
 
     def __init__(self, store: TableStore, mart_specs: dict[str, MartSpec],
-                 whole: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
+                 whole: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+                 prepare: Callable[[DataFrame, list[str]], DataFrame] = clean.clean_pings, date_col: str = "data_gps"):
         self.store = store
         self.spark = store.spark
-        self.marts = mart_specs
         self.whole = whole or {}
+        self.marts = mart_specs | ({DAYS: MartSpec(marts.vehicle_days, "data_gps")} if whole else {})
+        self.prepare = prepare
+        self.date_col = date_col
         self.clean_path = store.partitioned_path("clean_by_load")
         self.progress_path = store.partitioned_path("loads_done")
         session.shared_dir(self.spark)
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+    def _read(self, path: str, schema: T.StructType | str) -> DataFrame:
         """A stored table with its types as written (text stays text), empty before the first load."""
         if not session.matching_paths(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
     def loads(self) -> DataFrame:
-        """(nome, carga) of everything applied: the name that a load was given and where its pings are."""
-        return self._read(self.progress_path, T.StructType.fromDDL("nome string, carga string"))
-
-    def stored_clean(self, load_id: str | None = None) -> DataFrame:
-        """Clean pings of all recorded loads and, while it is applied, of ``load_id``."""
-        schema = clean.clean_pings(self.spark.createDataFrame([], LANDED_SCHEMA)).schema.add("carga", "string")
-        known = self.loads().select("carga")
-        if load_id is not None:
-            known = known.union(self.spark.createDataFrame([(load_id,)], "carga string"))
-        return self._read(self.clean_path, schema).join(known.distinct(), "carga", "left_semi").select(*CLEAN_COLUMNS)
+        """Everything applied: ``nome``, what a load held (a file, or the load itself), ``marca``, the
+        state of that file, ``ordem``, when it was applied, and ``carga``, where its pings are."""
+        return self._read(self.progress_path, _LOADS)
+
+    def current(self) -> DataFrame:
+        """(nome, marca, carga) of the last load of each name."""
+        last = self.loads().groupBy("nome").agg(F.max_by(F.struct("marca", "carga"), "ordem").alias("last"))
+        return last.select("nome", "last.marca", "last.carga")
+
+    def _stored(self, places: DataFrame) -> DataFrame:
+        """Stored rows of the names and loads in ``places``."""
+        empty = self.spark.createDataFrame([], LANDED_SCHEMA).withColumn("nome", F.lit(""))
+        schema = self.prepare(empty, ["nome"]).schema.add("carga", "string")
+        columns = [name for name in schema.names if name not in ("nome", "carga")]
+        return (self._read(self.clean_path, schema)
+                .join(places.select("nome", "carga"), ["nome", "carga"], "left_semi").select(*columns))
+
+    def stored_clean(self) -> DataFrame:
+        """Clean pings of all recorded loads, for changed files those of the last one."""
+        return self._stored(self.current())
 
     def apply(self, load_id: str, raw: DataFrame, names: DataFrame | None = None) -> None:
-        """Apply one load; ``names`` (column ``nome``) lists what it holds, by default its own id."""
-        (clean.clean_pings(raw).withColumn("carga", F.lit(load_id)).hint("rebalance", "data_gps")
+        """Apply one load.  ``names`` (nome, marca) lists the files it holds, whose earlier pings it
+        replaces; the column ``nome`` of ``raw`` then tells each row's file."""
+        if names is None:
+            names = self.spark.createDataFrame([(load_id, "")], "nome string, marca string")
+            raw = raw.withColumn("nome", F.lit(load_id))
+        (self.prepare(raw, ["nome"]).withColumn("carga", F.lit(load_id)).hint("rebalance", self.date_col)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("data_gps", "carga").parquet(self.clean_path))
-        pings = self.stored_clean(load_id)
-        if session.matching_paths(self.spark, f"{self.clean_path}/data_gps=*/carga={_folder_value(load_id)}"):
-            touched = (self.spark.read.parquet(self.clean_path).where(F.col("carga").cast("string") == load_id)
-                       .select("data_gps").distinct())
+         .partitionBy(self.date_col, "carga").parquet(self.clean_path))
+        before, new = self.current(), names.select("nome", F.lit(load_id).alias("carga"))
+        replaced = before.join(names, "nome", "left_semi").where(F.col("carga") != load_id)
+        changed = not replaced.isEmpty()
+        touched = self._stored(new).select(self.date_col)
+        if changed:
+            touched = touched.union(self._stored(replaced).select(self.date_col))
+        touched = touched.distinct().checkpoint()
+        if not touched.isEmpty():
+            rows = self._stored(before.join(names, "nome", "left_anti").select("nome", "carga").union(new))
             for name, spec in self.marts.items():
-                (spec.builder(pings.join(touched, "data_gps", "left_semi").select(*CLEAN_COLUMNS))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                built = spec.builder(rows.join(touched, self.date_col, "left_semi").select(*rows.columns))
+                (built.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy(spec.date_col).parquet(self.store.partitioned_path(name)))
+                if changed:
+                    self._empty_dates(name, spec.date_col, touched, built)
             for name, builder in self.whole.items():
-                self.store.replace(builder(pings), name)
-        if names is None:
-            names = self.spark.createDataFrame([(load_id,)], "nome string")
-        (names.select("nome", F.lit(load_id).alias("carga")).write.mode("overwrite")
+                self.store.replace(builder(self.table(DAYS)), name)
+        (names.select("nome", "marca", F.lit(time.time_ns()).alias("ordem"), F.lit(load_id).alias("carga")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("carga").parquet(self.progress_path))
 
+    def _empty_dates(self, name: str, date_col: str, touched: DataFrame, built: DataFrame) -> None:
+        """Empties the touched dates for which a mart has no rows any more; dynamic overwrite leaves them as they were."""
+        left = touched.toDF(date_col).join(built.select(date_col), date_col, "left_anti").collect()
+        for day in left:
+            path = f"{self.store.partitioned_path(name)}/{date_col}={day[0]}"
+            if session.matching_paths(self.spark, path):
+                self.spark.createDataFrame([], built.drop(date_col).schema).write.mode("overwrite").parquet(path)
+
     def table(self, name: str) -> DataFrame:
         """A stored mart with its columns in the builder's order, empty before the first ping."""
         if name in self.whole:
-            return self.store.table(name) if self.store.exists(name) else self.whole[name](self.stored_clean())
+            return self.store.table(name) if self.store.exists(name) else self.whole[name](self.table(DAYS))
         schema = self.marts[name].builder(self.stored_clean()).schema
         return self._read(self.store.partitioned_path(name), schema).select(*schema.names)
 
 
-def _folder_value(load_id: str) -> str:
-    if not load_id.replace("-", "").replace("_", "").isalnum():
-        raise ValueError(f"a load id has letters, digits, - and _ only: {load_id!r}")
-    return load_id
-
-
 def trips_refresh(store: TableStore) -> DateRefresh:
     """Per-load refresh of the full trip table, partitioned by ``data_viagem``."""
     return DateRefresh(store, {"trips_full": MartSpec(marts.trips_full, "data_viagem")})
 
 
-def merge_loads(refresh: DateRefresh, landed: DataFrame, load_key: str = "arquivo") -> int:
-    """Apply the rows of all loads that are not recorded yet, and return how many loads these are.
+def merge_loads(refresh: DateRefresh, landed: DataFrame, load_key: str = "arquivo", time_key: str = "modificado_em",
+                rows_per_load: int = 100_000_000) -> int:
+    """Apply all files (values of ``load_key``) that are new, have changed or are gone, and return how many these are.
 
-    Each distinct value of ``load_key`` is a load of its own in the record, so
-    a file that arrives late is applied whatever was applied before.
+    A file's state is a digest of its rows, in any order.  Files are applied by
+    ``time_key`` in loads of about ``rows_per_load`` rows, each recorded when it
+    is done, so a run that stopped goes on with the load where it stopped.
     """
-    keyed = landed.withColumn("__nome", F.coalesce(F.col(load_key).cast("string"), F.lit("")))
-    names = (keyed.select(F.col("__nome").alias("nome")).distinct()
-             .join(refresh.loads(), "nome", "left_anti").checkpoint())
-    count = names.count()
-    if count:
-        new = keyed.join(names.withColumnRenamed("nome", "__nome"), "__nome", "left_semi").drop("__nome")
-        refresh.apply(uuid.uuid4().hex, new, names)
+    keyed = landed.withColumn("nome", F.coalesce(F.col(load_key).cast("string"), F.lit("")))
+    row = F.xxhash64(*[F.col(f"`{name}`") for name in landed.columns])
+    mark = F.concat_ws("-", F.count(F.lit(1)), F.sum(F.pmod(row, F.lit(1 << 31))), F.bit_xor(row))
+    files = keyed.groupBy("nome").agg(mark.alias("marca"), F.count(F.lit(1)).alias("linhas"),
+                                      F.coalesce(F.unix_micros(F.min(time_key).cast("timestamp")), F.lit(0)).alias("momento")).checkpoint()
+    known = refresh.current()
+    gone = known.where(F.col("marca") != _GONE).join(files, "nome", "left_anti").select("nome", F.lit(_GONE).alias("marca"))
+    new = (files.join(known, ["nome", "marca"], "left_anti")
+           .unionByName(gone.withColumn("linhas", F.lit(0).cast("long")).withColumn("momento", F.lit(0).cast("long"))).checkpoint())
+    count, rows = new.agg(F.count(F.lit(1)), F.sum("linhas")).first()
+    if not count:
+        return 0
+    loads = rows // rows_per_load + 1
+    cuts = new.agg(F.percentile_approx("momento", [i / loads for i in range(1, loads)] or [1.0], 10_000)).first()[0]
+    for low, high in zip([None, *cuts], cuts if loads == 1 else [*cuts, None]):
+        own = F.lit(True)
+        if low is not None:
+            own &= F.col("momento") > low
+        if high is not None:
+            own &= F.col("momento") <= high
+        names = new.where(own).select("nome", "marca").checkpoint()
+        if not names.isEmpty():
+            refresh.apply(uuid.uuid4().hex, keyed.join(names, "nome", "left_semi"), names)
     return count

@@ -1,9 +1,9 @@
 """Where jobs keep the tables they write.
 
 A ``TableStore`` is a folder below the shared storage plus a catalog namespace.
-Full replacements write a new version folder and then repoint the catalog
-table at it, so a failure before the swap leaves the previous version in
-place and readers never see a half-written table.  Tables refreshed a few
+Full replacements write a new version folder and then repoint the catalog's
+view of that name at it in one step, so a failure before the swap leaves the
+previous version in place, and readers always find one complete table.  Tables refreshed a few
 dates at a time live in ``partitioned_path(name)`` and are rewritten with
 dynamic partition overwrite by the refresh jobs, which replaces only the
 partitions present in the new rows.
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from frota import session
 
@@ -54,9 +55,11 @@ class TableStore:
                        f"LOCATION '{self.root.rstrip('/')}/{self.namespace}'")
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                cluster_by: list[str] | None = None) -> int:
+                cluster_by: list[str] | None = None, descriptions: dict[str, str] | None = None) -> int:
         """Write ``df`` as the new full content of table ``name`` and return its row count.
 
+        ``descriptions`` by column name are stored with the table.
+
         ``cluster_by`` range-partitions rows on those columns before writing and
         sorts within each task, so each task writes a contiguous key range into
         few files, sorted for Parquet min/max pruning.  A key that holds many
@@ -72,15 +75,18 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
-        self._point(name, target, df.schema, partition_by)
+        self._point(name, target, df.schema, descriptions or {})
         return self.spark.read.parquet(target).count()
 
-    def _point(self, name: str, location: str, schema, partition_by: list[str] | None) -> None:
-        qualified = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(qualified, path=location, source="parquet")
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    def _point(self, name: str, location: str, schema: T.StructType, descriptions: dict[str, str]) -> None:
+        """Names the version in the catalog, with the columns' types as built and their descriptions."""
+        def text(value: str) -> str:
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+        columns = ", ".join(f"`{field.name}`" + (f" COMMENT {text(descriptions[field.name])}" if field.name in descriptions else "")
+                            for field in schema)
+        values = ", ".join(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} ({columns}) AS SELECT {values} FROM parquet.`{location}`")
 
     def location(self, name: str) -> str | None:
         """Folder of the newest complete version, found in storage, so that a new session sees it too."""

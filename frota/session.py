@@ -80,6 +80,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or [])
 
 
+def content_mark(spark: SparkSession, path: str) -> str:
+    """Names the state of a stored table: it changes when a file is added, removed, resized or written anew."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
+    files = []
+    while found.hasNext():
+        status = found.next()
+        files.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """The folder of a job's tables for one input folder, the same in every run."""
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir") or shared_dir(spark)

@@ -142,13 +142,16 @@ def landing_name(prefix: str, stamp: str | None, load: int) -> str:
 
 def write_landing(records: DataFrame, landing_dir: str, prefix: str = "gps",
                   stamp: str | None = None, load: int | None = None) -> str | None:
-    """Write records as header CSV files ``<batch>-<part>.csv``; return the glob
-    pattern of the batch, or None when the load is empty (nothing is written then).
+    """Write records as header CSV files ``<batch>/<batch>-<part>.csv``; return the
+    folder of the batch, or None when the load is empty (nothing is written then).
 
     The batch is named by ``stamp`` (``yyyy-MM-dd HH:mm:ss``), by default the
     latest capture time of the records, and by ``load``, by default a digest
-    of the records; landing the same load again adds no copy.  Files get their
-    names once they are complete.  Whitespace is kept as is and quotes are doubled.
+    of the records.  A load is there as a whole or not at all: its files are
+    written to a hidden folder, which is renamed when all are complete.  So
+    landing the same load again adds nothing, in whatever number of files it
+    comes, and one that stopped halfway can be landed again.  Whitespace is
+    kept as is and quotes are doubled.
     """
     if records.isEmpty():
         return None
@@ -159,16 +162,18 @@ def write_landing(records: DataFrame, landing_dir: str, prefix: str = "gps",
         latest, number = records.agg(F.max("timestamp_captura"), digest).first()
         stamp, load = stamp or latest, number if load is None else load
     batch = landing_name(prefix, stamp, load)
-    folder = f"{landing_dir.rstrip('/')}/_writing-{batch}-{uuid.uuid4().hex}"
-    records.write.options(**CSV_WRITE_OPTIONS).csv(folder)
+    root = landing_dir.rstrip("/")
     path_of = spark._jvm.org.apache.hadoop.fs.Path
-    files = path_of(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for number, part in enumerate(session.matching_paths(spark, f"{folder}/part-*.csv")):
-        target = path_of(f"{landing_dir.rstrip('/')}/{batch}-{number:05d}.csv")
-        if not files.exists(target):
-            files.rename(path_of(part), target)
-    files.delete(path_of(folder), True)
-    return f"{landing_dir.rstrip('/')}/{batch}-*.csv"
+    target = path_of(f"{root}/{batch}")
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        folder = f"{root}/_writing-{batch}-{uuid.uuid4().hex}"
+        records.write.options(**CSV_WRITE_OPTIONS).csv(folder)
+        for number, part in enumerate(session.matching_paths(spark, f"{folder}/part-*.csv")):
+            files.rename(path_of(part), path_of(f"{folder}/{batch}-{number:05d}.csv"))
+        if not files.rename(path_of(folder), target) and not files.exists(target):
+            raise OSError(f"could not rename {folder} to {target}")
+    return f"{root}/{batch}"
 
 
 def accumulate_snapshots(current: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

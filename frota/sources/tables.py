@@ -9,6 +9,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """What a stream reads a whole table from, be it a file or a folder of files.
+
+    Spark streams take a single file only as the match of a pattern; this one
+    matches nothing else.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

@@ -9,10 +9,12 @@ the last committed micro-batch.  Sinks are idempotent per micro-batch:
 * per-date refreshes store clean pings under (event date, batch id) and
   rebuild the touched dates from everything stored for them, so late rows
   (even days late) update their own date and nothing is dropped;
-* exact running aggregates (distinct vehicles per line, latest state per
-  vehicle, ten-minute capture batches) use Spark's state store with no
-  watermark, so no row is ever dropped as late, and upsert the changed keys
-  into a table.
+* tables without a date (lines and vehicles) are rolled up from stored figures
+  per day, and ten-minute capture batches from stored counts per window and
+  vehicle, so a batch reads its own dates and small rows only, and no state
+  grows with the history;
+* the latest state per vehicle uses Spark's state store with no watermark, so
+  no row is ever dropped as late, and upserts the changed keys into a table.
 
 ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``; the
 defaults are the production cadence, and ``{"availableNow": True}`` processes
@@ -201,8 +203,8 @@ DATED_MARTS = {
     "hourly_compact": MartSpec(marts.hourly_compact, "data_gps"),
 }
 WHOLE_MARTS = {
-    "lines_full": marts.lines_full, "vehicles_full": marts.vehicles_full,
-    "lines_compact": marts.lines_compact, "vehicles_compact": marts.vehicles_compact,
+    "lines_full": marts.lines_full_of, "vehicles_full": marts.vehicles_full_of,
+    "lines_compact": marts.lines_compact_of, "vehicles_compact": marts.vehicles_compact_of,
 }
 FULL_MARTS = {"trips": "trips_full", "lines": "lines_full", "vehicles": "vehicles_full", "hourly": "hourly_full"}
 
@@ -316,52 +318,50 @@ def _upsert_stream(stream: DataFrame, store: TableStore, name: str, keys: list[s
     return q
 
 
+def capture_counts(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """Rows and event span per ten-minute window of capture time and vehicle (trimmed code)."""
+    rows = raw.select(F.window(parse_time_lenient(F.col("timestamp_captura")), "10 minutes")["start"].alias("janela_inicio"),
+                      F.btrim(F.col("codigo"), F.lit(" ")).alias("codigo"),
+                      parse_time_lenient(F.col("dataHora")).alias("evento"), *keep)
+    return (rows.filter(F.col("janela_inicio").isNotNull()).groupBy("janela_inicio", "codigo", *keep)
+            .agg(F.count(F.lit(1)).alias("registros"), F.min("evento").alias("primeiro_evento"), F.max("evento").alias("ultimo_evento"))
+            .withColumn("data_captura", F.to_date("janela_inicio")))
+
+
+def capture_batches(counts: DataFrame) -> DataFrame:
+    """One row per ten-minute window: rows, distinct vehicles and event span."""
+    grouped = counts.groupBy("data_captura", "janela_inicio").agg(
+        F.sum("registros").alias("registros"), F.count_distinct("codigo").alias("veiculos"),
+        F.min("primeiro_evento").alias("primeiro_evento"), F.max("ultimo_evento").alias("ultimo_evento"))
+    return grouped.select("janela_inicio", (F.col("janela_inicio") + F.expr("INTERVAL 10 MINUTES")).alias("janela_fim"),
+                          "registros", "veiculos", "primeiro_evento", "ultimo_evento", "data_captura")
+
+
 def stream_capture_batches(spark: SparkSession, source: str, root: str, max_files: int | None = None,
                            file_glob: str | None = None,
-                           trigger: dict | None = None, wait: bool = True) -> TableStore:
-    """Ten-minute capture batches: rows, distinct vehicles (trimmed codes) and
-    event span per window of capture time.  No watermark, so late rows still
-    count in their window."""
-    store = TableStore(spark, root)
+                           trigger: dict | None = None, wait: bool = True) -> DateRefresh:
+    """Ten-minute capture batches, exact for rows that arrive at any time.
+
+    Counts per window and vehicle are stored by date, and the windows of the
+    dates that a batch touches are made anew from them: nothing is held in
+    memory between batches, however long the stream runs.
+    """
+    refresh = DateRefresh(TableStore(spark, root), {"capture_batches": MartSpec(capture_batches, "data_captura")},
+                          prepare=capture_counts, date_col="data_captura")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        refresh.apply(str(batch_id), batch)
+
     stream = read_landed_stream(spark, source, max_files, file_glob)
-    cap = parse_time_lenient(F.col("timestamp_captura"))
-    rows = stream.select(cap.alias("captura"), F.btrim(F.col("codigo"), F.lit(" ")).alias("codigo"),
-                         parse_time_lenient(F.col("dataHora")).alias("evento"))
-    rows = rows.filter(F.col("captura").isNotNull())
-    agg = rows.groupBy(F.window("captura", "10 minutes").alias("janela")).agg(
-        F.count(F.lit(1)).alias("registros"),
-        F.size(F.collect_set("codigo")).cast("long").alias("veiculos"),
-        F.min("evento").alias("primeiro_evento"),
-        F.max("evento").alias("ultimo_evento"))
-    out = agg.select(F.col("janela.start").alias("janela_inicio"), F.col("janela.end").alias("janela_fim"),
-                     "registros", "veiculos", "primeiro_evento", "ultimo_evento")
-    _upsert_stream(out, store, "capture_batches", ["janela_inicio"], f"{root}/_checkpoints/capture_batches",
-                   trigger or EVERY_TEN_MINUTES, wait)
-    return store
+    _finish(_run(stream, f"{root}/_checkpoints/capture_batches", handle, trigger or EVERY_TEN_MINUTES), wait)
+    return refresh
 
 
 def stream_line_dimension(spark: SparkSession, source: str, root: str, max_files: int | None = None,
                           file_glob: str | None = None,
-                          trigger: dict | None = None, wait: bool = True) -> TableStore:
-    """Compact line dimension kept exact over the whole history: the state
-    store holds each line's running count, speed sum, first and last ping and
-    its set of vehicles (bounded by the fleet), so a vehicle seen in two
-    batches counts once."""
-    store = TableStore(spark, root)
-    pings = marts.named_lines(clean.clean_pings(read_landed_stream(spark, source, max_files, file_glob)))
-    agg = pings.groupBy("linha_brt").agg(
-        F.size(F.collect_set("codigo_veiculo")).cast("long").alias("total_veiculos"),
-        F.count(F.lit(1)).alias("total_viagens"),
-        F.sum(marts.SPEED).alias("soma"),
-        F.count(marts.SPEED).alias("n"),
-        F.min("data_hora_gps").alias("primeira_viagem"),
-        F.max("data_hora_gps").alias("ultima_viagem"))
-    out = agg.select(F.md5(F.col("linha_brt")).alias("id_linha"), F.col("linha_brt").alias("codigo_linha"),
-                     "total_veiculos", "total_viagens", (F.col("soma") / F.col("n")).alias("velocidade_media"),
-                     "primeira_viagem", "ultima_viagem")
-    _upsert_stream(out, store, "lines_compact", ["codigo_linha"], f"{root}/_checkpoints/lines",
-                   trigger or EVERY_MINUTE, wait)
-    return store
+                          trigger: dict | None = None, wait: bool = True) -> DateRefresh:
+    """Compact line dimension kept exact over the whole history, every minute."""
+    return stream_marts(spark, source, root, ["lines_compact"], max_files, file_glob, trigger or EVERY_MINUTE, wait)
 
 
 def stream_latest_state(spark: SparkSession, source: str, root: str, max_files: int | None = None,

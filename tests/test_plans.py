@@ -61,6 +61,6 @@ def test_refresh_reads_prune_date_partitions(spark, raw, tmp_path):
     day = trips.stored_clean().select(F.min("data_gps")).first()[0]
     p = plan(trips.stored_clean().filter(F.col("data_gps").isin([day])).filter(F.col("hora_gps") == 10))
     partition_filters = [line for line in p.splitlines() if "PartitionFilters" in line]
-    # One scan of the stored pings, pruned by date, and one of the small record of loads.
-    assert len(partition_filters) == 2 and sum("data_gps" in line for line in partition_filters) == 1
+    # One scan of the stored pings, pruned by date; the small record of loads is read whole.
+    assert len(partition_filters) == 1 and "data_gps" in partition_filters[0]
     assert any("EqualTo(hora_gps,10)" in line for line in p.splitlines() if "PushedFilters" in line)

@@ -12,7 +12,7 @@ from frota.operators.components import connected_components
 from frota.operators.identity import vehicle_components
 from frota.plans.store import TableStore
 from frota.schemas import RAW_COLUMNS, RAW_SCHEMA
-from frota.sources import landing, payloads
+from frota.sources import landing, payloads, tables
 
 OTHER_SESSION = """
 import sys
@@ -45,11 +45,32 @@ def test_two_loads_of_one_second_stay_and_empty_text_is_not_null(spark):
 
     for records in (load("A", ""), load("B", None), load("A", "")):
         landing.write_landing(records, root)
-    back = landing.read_landing(spark, f"{root}/gps_*.csv", recursive=False)
+    back = landing.read_landing(spark, f"{root}/gps_*")
     assert sorted(map(tuple, back.select("codigo", "placa").collect())) == [("A", ""), ("B", None)]
     assert landing.register_raw_table(spark, root, namespace="landing_test").first()["registros"] == 2
 
 
+def test_a_load_lands_once_in_any_number_of_files(spark, sf0001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-landing-")
+    records = tables.landed_pings(spark, sf0001).limit(1000).select(*RAW_COLUMNS).checkpoint()
+
+    def stopped(spark, pattern):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:  # all files are written, but the load is not finished
+        patch.setattr(session, "matching_paths", stopped)
+        try:
+            landing.write_landing(records.repartition(3), root)
+        except KeyboardInterrupt:
+            pass
+    assert not session.matching_paths(spark, f"{root}/gps_*") and session.matching_paths(spark, f"{root}/_writing*")
+    for parts in (2, 4):
+        folder = landing.write_landing(records.repartition(parts), root)
+        assert len(session.matching_paths(spark, f"{folder}/*.csv")) == 2
+        assert landing.read_landing(spark, root).count() == 1000
+    assert landing.register_raw_table(spark, root, namespace="landing_once").first()["registros"] == 1000
+
+
 def test_response_bodies(spark):
     session.prepare(spark)
     bodies = [('[{"codigo": "A", "codigo": "B"}]', ["B"]), ('[{"codigo": "A"}] rest', []), ('[{"codigo": "A"}], [1]', []),

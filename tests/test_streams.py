@@ -8,12 +8,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from frota import jobs
 from frota.operators import analytics, clean, marts
 from frota.plans import refresh
 from frota.plans.store import TableStore
 from frota.schemas import CLEAN_COLUMNS
 from frota.sources import payloads, tables
 from frota.streaming import jobs as streams
+from tests.compare import assert_same
 
 ONE_BATCH_PER_FILE = {"availableNow": True}
 
@@ -46,13 +48,13 @@ def split_source(spark, sf0001):
 def _resume(run, split_source, name):
     """Run a stream over the first half, stop, then resume over everything."""
     _, first, full, base = split_source
-    root = os.path.join(base, name)
-    run(first, root)
+    root, source = os.path.join(base, name), os.path.join(base, f"{name}-source")
+    shutil.copytree(first, source)
+    run(source, root)
     # The resumed query must see the same source path; copy the rest in place.
-    for f in os.listdir(full):
-        if not os.path.exists(os.path.join(first, f)):
-            shutil.copy(os.path.join(full, f), os.path.join(first, f))
-    return run(first, root)
+    for f in set(os.listdir(full)) - set(os.listdir(source)):
+        shutil.copy(os.path.join(full, f), os.path.join(source, f))
+    return run(source, root)
 
 
 def test_stream_clean_pings_equals_batch(spark, split_source):
@@ -111,7 +113,22 @@ def test_stream_capture_batches_equals_batch(spark, split_source):
                      F.min(ev).alias("primeiro_evento"), F.max(ev).alias("ultimo_evento"))
                 .select(F.col("w.start").alias("janela_inicio"), F.col("w.end").alias("janela_fim"),
                         "registros", "veiculos", "primeiro_evento", "ultimo_evento"))
-    assert multiset(store.table("capture_batches")) == multiset(expected)
+    assert multiset(store.table("capture_batches").drop("data_captura")) == multiset(expected)
+
+
+def as_folder(landed, feed, folder):
+    """The tables as Spark writes them: folders of several files."""
+    landed.repartition(3).write.parquet(f"{folder}/landed_pings.parquet")
+    feed.repartition(2).write.parquet(f"{folder}/feed_payloads.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_ingest, jobs.stream_capture_batches, jobs.stream_trips_refresh, jobs.stream_scheduled_run], ids=lambda job: job.__name__)
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path, job):
+    folder = as_folder(tables.landed_pings(spark, sf0001), tables.feed_payloads(spark, sf0001), tmp_path)
+    expected = job(spark, sf0001).toPandas()
+    assert_same(job(spark, folder), expected)
+    assert len(expected)
 
 
 def test_stream_ingest_equals_batch_landing(spark, sf001):
@@ -159,3 +176,23 @@ def test_incremental_merge_equals_rebuild_and_replays(spark, sf0001):
     again = landed.select("arquivo").first()[0]
     assert trips.stored_clean().count() == clean.clean_pings(landed).count(), again
     assert multiset(trips.table("trips_full"), cols) == expected
+
+
+def test_changed_files_are_applied_again(spark, sf0001, tmp_path):
+    """A file that gains, loses or changes rows, one that goes, and the only file of a date that then has no trips."""
+    landed = tables.landed_pings(spark, sf0001)
+    names = [row.arquivo for row in landed.groupBy("arquivo").count().orderBy(F.desc("count"), "arquivo").limit(4).collect()]
+    alone = landed.where(F.col("arquivo") == names[0]).withColumn("arquivo", F.lit("other day")).withColumn(
+        "dataHora", F.regexp_replace("dataHora", "^[0-9-]{10}", "2031-01-01"))
+    alone = alone.unionByName(alone.withColumn("dataHora", F.regexp_replace("dataHora", "[0-9]{2}:[0-9]{2}$", "59:59")))
+    before = landed.unionByName(alone)
+    after = (before.where(~F.col("arquivo").isin(names[1], "other day"))
+             .where((F.col("arquivo") != names[2]) | (F.hash("codigo") % 2 == 0))
+             .withColumn("velocidade", F.when(F.col("arquivo") == names[3], 7.0).otherwise(F.col("velocidade")))
+             .unionByName(landed.where(F.col("arquivo") == names[0])).unionByName(alone.limit(1)))
+    trips = refresh.trips_refresh(TableStore(spark, str(tmp_path)))
+    cols = ["codigo_veiculo", "placa_veiculo", "linha_brt", "data_viagem", "hora_viagem", "total_registros_gps", "velocidade_maxima"]
+    for rows, limit in ((before, 10 ** 9), (after, 200)):
+        assert refresh.merge_loads(trips, rows, rows_per_load=limit) > 0
+        assert multiset(trips.table("trips_full"), cols) == multiset(marts.trips_full(clean.clean_pings(rows)), cols)
+        assert refresh.merge_loads(trips, rows.repartition(5)) == 0
