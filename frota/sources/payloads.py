@@ -3,8 +3,10 @@
 A response body is JSON text: an object whose ``veiculos`` key holds the record
 array, or a bare array of records.  The body is parsed once per response into
 Spark's VARIANT type (``try_parse_json`` gives NULL for invalid text), the
-record array is exploded, and each field is read with ``try_variant_get``,
-which casts numeric strings and gives NULL for values it cannot cast.  Nothing
+record array is exploded, and numbers are read with ``try_variant_get``,
+which casts numeric strings and gives NULL for values it cannot cast.  Text
+fields are read from the record's own JSON text, since VARIANT keeps neither
+the decimals of a number (``12.0``) nor the order of keys.  Nothing
 here runs Python per row: every step is a built-in expression inside the scan
 stage, so responses are processed where they are read.
 """
@@ -50,16 +52,20 @@ def whole_json(text: Column) -> Column:
 
 
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
-    """Responses with the parsed body (``doc``), the record array (``elementos``)
-    and the capture time every record of the response shares.
+    """Responses with the parsed body (``doc``), the record array (``elementos``), the
+    JSON text of its elements (``originais``) and the capture time every record
+    of the response shares.
 
     Capture time is ``capturado_em`` read by the mixed-format rules, else the
     time the response was stored.
     """
     doc = whole_json(F.col("corpo"))
+    bare = F.try_variant_get(doc, "$", "array<variant>").isNotNull()
+    originals = (F.when(bare, F.from_json("corpo", "array<string>"))
+                 .otherwise(F.from_json("corpo", "veiculos array<string>")["veiculos"]))
     return payloads.select(
         "payload_id", "fonte", "capturado_em", "recebido_em",
-        doc.alias("doc"),
+        doc.alias("doc"), originals.alias("originais"),
         capture_time(payloads).alias("captura"),
     ).withColumn("elementos", _record_array(F.col("doc")))
 
@@ -76,10 +82,13 @@ def latest_capture_text(payloads: DataFrame) -> str | None:
 
 
 def record_objects(payloads: DataFrame) -> DataFrame:
-    """One row per object element of every response's record array (``registro``)."""
+    """One row per object element of every response's record array (``registro``), with its text fields as sent (``textos``)."""
     parsed = parsed_payloads(payloads)
-    exploded = parsed.select("payload_id", "fonte", "captura", F.explode("elementos").alias("registro"))
-    return exploded.filter(_is_object(F.col("registro")))
+    pairs = F.explode(F.arrays_zip(F.col("elementos").alias("registro"), F.col("originais").alias("original")))
+    exploded = parsed.select("payload_id", "fonte", "captura", pairs.alias("par")).select("*", "par.registro", "par.original")
+    fields = ", ".join(f"{name} string" for name in RECORD_KEYS)
+    return (exploded.filter(_is_object(F.col("registro")))
+            .select("payload_id", "fonte", "captura", "registro", F.from_json("original", fields).alias("textos")))
 
 
 def _field(name: str) -> Column:
@@ -94,7 +103,7 @@ def _field(name: str) -> Column:
         # a cast to double would also take the suffixes of number types, as in "12d"
         suffixed = (kind == "STRING") & F.try_variant_get(rec, path, "string").rlike(r"[0-9.]\s*[dDfF]\s*\z")
         return F.when((kind != "BOOLEAN") & ~suffixed, F.try_variant_get(rec, path, target))
-    return F.try_variant_get(rec, path, "string")
+    return F.col("textos")[name]
 
 
 def payload_flatten(payloads: DataFrame) -> DataFrame:

@@ -266,7 +266,7 @@ def test_landing_round_trip(spark, csv_frames):
     path = landing.write_landing(scanned.select(*RAW_COLUMNS), f"{root}/landing")
     assert os.path.basename(path).startswith("gps_20260901_100100_")
     assert landing.write_landing(scanned.select(*RAW_COLUMNS), f"{root}/landing") == path
-    back = landing.read_landing(spark, f"{root}/landing/gps_*.csv", recursive=False)
+    back = landing.read_landing(spark, f"{root}/landing/gps_*/gps_*.csv", recursive=False)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, scanned.select(*RAW_COLUMNS).collect()))
     assert landing.write_landing(scanned.filter(F.lit(False)), f"{root}/empty") is None
     assert not os.path.exists(f"{root}/empty")

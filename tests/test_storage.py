@@ -86,6 +86,15 @@ def test_response_bodies(spark):
     assert tuple(payloads.payload_flatten(numbers).select("velocidade", "hodometro").first()) == (None, 12.5)
 
 
+def test_text_fields_keep_decimals_and_the_order_of_keys(spark):
+    session.prepare(spark)
+    record = '{"codigo": 12.0, "placa": 100, "linha": {"b": 1, "a": [2.0, "x"]}, "sentido": "I\\u00e9 \\"q\\"", "trajeto": true, "direcao": null, "velocidade": "7.5"}'
+    feed = spark.createDataFrame([(1, "producao", None, None, f"[7, {record}]"), (2, "producao", None, None, f'{{"x": 1, "veiculos": [{record}]}}')],
+                                 "payload_id long, fonte string, capturado_em string, recebido_em timestamp, corpo string")
+    found = payloads.payload_flatten(feed).select("codigo", "placa", "linha", "sentido", "trajeto", "direcao", "velocidade", "ignicao").collect()
+    assert [tuple(row) for row in found] == [("12.0", "100", '{"b":1,"a":[2.0,"x"]}', 'Ié "q"', "true", None, 7.5, None)] * 2
+
+
 def test_a_time_with_a_line_break_is_rejected(spark):
     feed = spark.createDataFrame([(1, "2026-09-01 10:00:00\n"), (2, "2026-09-01 10:00:00")], "payload_id long, capturado_em string")
     assert {r.payload_id: r.rejeitado for r in payloads.normalize_mixed_times(feed).collect()} == {1: True, 2: False}
