@@ -89,7 +89,7 @@ def train(docs: DataFrame, per_language: int = 500, landmarks: int = 256) -> Lan
     language and answers `und`.
     """
     chosen = sample_per_class(docs.where(~held_out(F.col("doc_id"))), "lang", per_language)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"])
     packed = map_texts(texts, lambda batch: [[row.tobytes() for row in np.packbits(presence(batch), axis=1)]],
                        "found binary", keep=["doc_id", "lang"], max_rows=64)
     rows = packed.select("row.doc_id", "row.lang", "found").collect()

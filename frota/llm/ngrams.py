@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 _STEP = np.uint32(0x01000193)
 _MIX = np.uint32(0x9E3779B1)
+#: Slices of a class that are sampled on their own first.
+_SLICES = 64
 
 
 def hashed_ngrams(texts: Sequence[str], lengths: Sequence[int], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -42,12 +44,14 @@ def held_out(doc_id: Column) -> Column:
 
 
 def sample_per_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
-    """At most per_class ids of each label, those with the smallest hashes.
+    """At most per_class different ids of each label, those with the smallest hashes.
 
-    `rows` has the columns doc_id and `label`.  Each partition passes on no
-    more than per_class rows of a label.
+    `rows` has the columns doc_id and `label`.  Each of many slices of a label
+    passes on no more than per_class ids, so no task sorts a whole class.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (rows.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-            .select("doc_id", label).withColumn("place", F.row_number().over(order))
+    known = rows.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select("doc_id", label).distinct()
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    slices = Window.partitionBy(label, F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(_SLICES))).orderBy(*order)
+    few = known.withColumn("place", F.row_number().over(slices)).where(F.col("place") <= per_class)
+    return (few.withColumn("place", F.row_number().over(Window.partitionBy(label).orderBy(*order)))
             .where(F.col("place") <= per_class).drop("place"))

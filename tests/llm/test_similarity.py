@@ -173,6 +173,10 @@ def test_edited_benchmark_items_are_found(spark):
     assert set(map(tuple, found.select("row.doc_id", "item_id", "edits").collect())) == expected and len(expected) > 30
     in_blocks = decontamination.find_items(docs, benchmark, block_chars=300)
     assert set(map(tuple, in_blocks.select("row.doc_id", "item_id", "edits").collect())) == expected
+    # An item with two texts is found once in a document, whatever the number of blocks.
+    double = benchmark.unionByName(benchmark.where("item_id < 12").selectExpr("item_id", "concat(text, ' x') AS text"))
+    whole, in_blocks = (decontamination.find_items(docs, double, block_chars=n).select("row.doc_id", "item_id", "edits").collect() for n in (10 ** 6, 300))
+    assert sorted(whole) == sorted(in_blocks) and len({row[:2] for row in whole}) == len(whole)
     clean = {row.doc_id for row in decontamination.without_items(docs, benchmark).collect()}
     assert clean == {*range(150), 500, 501} - {i for i, _, _ in expected}
     assert decontamination.find_items(docs, benchmark.limit(0)).count() == 0

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from frota.llm import language, licenses, personal_data, secrets, toxicity
+from frota.llm import language, licenses, ngrams, personal_data, secrets, toxicity
 
 PERSONAL = [
     "", "a@b.c@d.e x@y", "mail me: jo.doe+x@mail-1.example.com.", "@a.b", "ü@x.org é1@x.yy", "1.2.3.4.5.6.7.8 256.1.1.1 01.002.3.255",
@@ -225,3 +225,15 @@ def test_toxicity_of_held_out_texts(labelled):
     assert sum(right) >= 0.98 * len(right) and all(0 <= row.score <= 1 for row in found)
     assert toxicity.train(labelled, labelled.where(F.lit(False)).select("doc_id", "toxic")) is None
     assert {row.score for row in toxicity.score(labelled, None).select("score").collect()} == {0.0}
+
+
+def test_samples_keep_repeated_ids_apart_by_label(spark):
+    """600 rows with one id and two languages are one example of each."""
+    rows = [(1, f"text {i}", "de" if i % 2 else "en") for i in range(600)] + [(i, "text", "fr") for i in range(2, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    chosen = ngrams.sample_per_class(docs, "lang", 50)
+    assert {row.lang: row["count"] for row in chosen.groupBy("lang").count().collect()} == {"de": 1, "en": 1, "fr": 50}
+    best = sorted(docs.where("lang = 'fr'").selectExpr("xxhash64(doc_id) AS h", "doc_id").collect())[:50]
+    assert {row.doc_id for row in chosen.where("lang = 'fr'").collect()} == {row.doc_id for row in best}
+    texts = docs.join(chosen, ["doc_id", "lang"])
+    assert texts.where("doc_id = 1").count() == 600
