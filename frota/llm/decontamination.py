@@ -121,13 +121,13 @@ class ItemFinder:
 
 
 def _finders(benchmark: DataFrame, edits: float, min_chars: int, block_chars: int):
-    """One finder for each block of the benchmark, so a block of any benchmark fits in memory."""
+    """One finder for each block of the benchmark, so a block of any benchmark fits in memory; all texts of an item are in one."""
     items = (benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
              .select("item_id", "text").distinct())
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // block_chars + 1
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) if blocks > 1 else items
+        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
         yield ItemFinder([(row.item_id, row.text) for row in own.orderBy("item_id", "text").collect()], edits, min_chars)
 
 
