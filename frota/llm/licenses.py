@@ -39,7 +39,7 @@ def _gnu_headers() -> dict[str, dict[str, str]]:
 
 
 def _names() -> dict[str, list[str]]:
-    """Licences in the order in which they are given, and their names in short notices, as _licence_name leaves them."""
+    """Licences in the order in which they are given, and their names in short notices, as _licence_names leaves them."""
     out = {"Apache-2.0": ["apache license 2 0", "apache license 2", "apache 2 0", "apache 2", "apache software license 2 0"],
            "MIT": ["mit", "expat"]}
     for family, version in _GNU_VERSIONS:
@@ -54,7 +54,13 @@ def _names() -> dict[str, list[str]]:
     return out | {"MPL-2.0": ["mozilla public license 2 0", "mozilla public license 2", "mpl 2 0", "mpl 2"],
                   "BSD-3-Clause": ["bsd 3 clause", "3 clause bsd", "new bsd", "modified bsd", "revised bsd"],
                   "BSD-2-Clause": ["bsd 2 clause", "2 clause bsd", "simplified bsd"],
-                  "ISC": ["isc"]}
+                  "ISC": ["isc"],
+                  "CC0-1.0": ["cc0", "cc0 1 0", "cc0 1 0 universal", "creative commons zero", "creative commons zero 1 0",
+                              "creative commons cc0 1 0 universal", "creative commons zero 1 0 universal"],
+                  "EPL-2.0": ["eclipse public license 2 0", "eclipse public license 2", "epl 2 0"],
+                  "BSL-1.0": ["boost software license 1 0", "boost software license", "boost 1 0", "bsl 1 0"],
+                  "Unlicense": ["unlicense"],
+                  "Zlib": ["zlib", "zlib libpng"]}
 
 
 NAMES = _names()
@@ -94,6 +100,12 @@ SENTENCES = {
                  "granted provided that the above copyright notice and this permission notice appear in all copies",
     "isc-grant-and": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby "
                      "granted provided that the above copyright notice and this permission notice appear in all copies",
+    "mit-title": "the mit license mit",
+    "mit-title-short": "mit license",
+    "bsd-style": "use of this source code is governed by a bsd style license that can be found in the license file",
+    "unlicense-grant": "this is free and unencumbered software released into the public domain",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to "
+                  "alter it and redistribute it freely subject to the following restrictions",
     **{name: sentence for header in _HEADERS.values() for name, sentence in header.items()},
 }
 
@@ -117,12 +129,17 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("ISC", ("isc-grant",)),
     ("ISC", ("isc-grant-and",)),
+    ("MIT", ("mit-title",)),
+    ("MIT", ("mit-title-short",)),
+    ("BSD-3-Clause", ("bsd-style",)),
+    ("Unlicense", ("unlicense-grant",)),
+    ("Zlib", ("zlib-grant",)),
     *((licence, (name,)) for licence, header in _HEADERS.items() for name in header),
     *((licence, (f"{licence.lower()}-named",)) for licence in NAMES),
 )
 
 #: Each known sentence has one of these in it, so only sentences with one need to be looked up.
-_CUE = r"(?i)licen[sc]|redistribut|permission|(?:released|distributed|published|provided|available)\s+under"
+_CUE = r"(?i)licen[sc]|redistribut|permission|unencumbered|(?:released|distributed|published|provided|available)\s+under"
 #: A sentence ends at a blank line, a new line after a stop, or a stop before white space; lists number their sentences.
 #: The stops of "v. 2.0", "Identifier: MIT" and "; either version 2 of the License" do not end one.
 _END = (r"(?:(?<!\b[vV]|Identifier)(?:[.:!?]|;(?!\W+(?:either\W+)?version\W+[0-9.]+\W+of\b))+(?:\s+|$)|\n\s*\n)"
@@ -131,12 +148,15 @@ _END = (r"(?:(?<!\b[vV]|Identifier)(?:[.:!?]|;(?!\W+(?:either\W+)?version\W+[0-9
 _WORKS = ("work|project|software|program|file|library|package|module|plugin|script|tool|app|application|code|source code|repository|"
           "document|documentation|text|article|book|page|site|website|content|material|image|data|dataset|font")
 #: How short notices begin.
-_OPENING = (rf"^(?:(?:(?:this|the|our|all) (?:{_WORKS})s? (?:is|are) |it is )?(?:free software |open source (?:software )?)?(?:and )?"
-            r"(?:licensed|released|distributed|published|provided|(?:made )?available) under (?:the terms of )?(?:(?:the|an?) )?"
+_OPENING = (rf"^(?:(?:(?:this|the|our|all) (?:{_WORKS})s? (?:and the accompanying materials )?(?:is|are) |it is )?"
+            r"(?:free software |open source (?:software )?)?(?:and )?(?:dual |double )?(?:licensed|released|distributed|published|provided|(?:made )?available) under (?:the terms of )?(?:(?:the|an?) )?"
             r"|spdx license identifier )")
-#: What is taken from the rest of a short notice, in this order, so that one spelling of the licence's name is left.
+#: What ends a short notice, and what stands between the licences of one that offers several.
+_ENDING = r" (?:see (?:the )?license\b.*|https? .*|which (?:is|accompanies) .*|the license|at your option)$"
+_BETWEEN = r" (?:or|and) (?!at your option|any |later|newer)(?:the |an? )?"
+#: What is taken from a licence's name, in this order, so that one spelling of it is left.
 _SPELLINGS = (
-    (r" (?:see (?:the )?license\b.*|https? .*|the license)$", ""),
+    (r"^(?:either )?(?:the |an? )?", ""),
     (r" or (?:at your option )?(?:any )?(?:later|newer)(?: versions?)?$", " or later"),
     (r" ?(?:version|v) ?(?=[0-9])", " "),
     (r"(?: license| only)+$", ""),
@@ -149,11 +169,14 @@ def normalise(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
 
 
-def _licence_name(sentence: Column) -> Column:
-    """The licence's name in a normalised short notice; NULL for other sentences."""
+def _licence_names(sentence: Column) -> Column:
+    """The names of the licences in a normalised short notice, in order; NULL for other sentences."""
+    def plain(name: Column) -> Column:
+        return reduce(lambda rest, change: F.regexp_replace(rest, *change), _SPELLINGS, name)
+
     sentence = F.replace(sentence, F.lit("licence"), F.lit("license"))
-    rest = reduce(lambda name, change: F.regexp_replace(name, *change), _SPELLINGS, F.regexp_replace(sentence, _OPENING, ""))
-    return F.when(sentence.rlike(_OPENING), rest)
+    rest = F.regexp_replace(F.regexp_replace(sentence, _OPENING, ""), _ENDING, "")
+    return F.when(sentence.rlike(_OPENING), F.transform(F.split(rest, _BETWEEN), plain))
 
 
 def _identifiers(text: Column) -> Column:
@@ -164,7 +187,8 @@ def _identifiers(text: Column) -> Column:
 
     def name(sentence: Column) -> Column:
         plain = normalise(sentence)
-        return F.coalesce(F.try_element_at(known, plain), F.try_element_at(named, _licence_name(plain)))
+        found = F.array_compact(F.transform(_licence_names(plain), lambda part: F.try_element_at(named, part)))
+        return F.coalesce(F.try_element_at(known, plain), F.when(F.size(found) > 0, F.array_join(found, ",")))
 
     # a notice on a line of its own counts even where the line before has no stop
     sentences = F.concat(F.array(F.lit("")), F.split(text, _END, -1))

@@ -237,3 +237,29 @@ def test_samples_keep_repeated_ids_apart_by_label(spark):
     assert {row.doc_id for row in chosen.where("lang = 'fr'").collect()} == {row.doc_id for row in best}
     texts = docs.join(chosen, ["doc_id", "lang"])
     assert texts.where("doc_id = 1").count() == 600
+
+
+def test_notices_of_several_and_of_less_common_licences(spark):
+    """Notices as they stand in files; the last ones name no licence."""
+    notices = [
+        (["Apache-2.0", "MIT"], "// SPDX-License-Identifier: MIT OR Apache-2.0"),
+        (["Apache-2.0", "MIT"], "This project is dual-licensed under the MIT License or the Apache License, Version 2.0."),
+        (["Apache-2.0", "MIT"], "Licensed under either the Apache License, Version 2.0 or the MIT license, at your option."),
+        (["MIT", "GPL-2.0-or-later"], "SPDX-License-Identifier: GPL-2.0-or-later OR MIT"),
+        (["MIT"], "The MIT License (MIT)\n\nCopyright (c) 2020 Somebody"),
+        (["CC0-1.0"], "This work is licensed under CC0 1.0 Universal."),
+        (["EPL-2.0"], """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/"""),
+        (["BSL-1.0"], "Distributed under the Boost Software License, Version 1.0."),
+        (["Unlicense"], "This is free and unencumbered software released into the public domain."),
+        (["Zlib"], """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:"""),
+        (["BSD-3-Clause"], "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+        ([], "A driving license or a fishing licence is not permission to fish."), ([], "Licensed under another name or none."),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(notices)] * 2, "doc_id long, text string")
+    found = licenses.find(docs).collect()
+    assert len(found) == 2 * len(notices) and {row.doc_id: row.licenses for row in found} == dict(enumerate(own for own, _ in notices))
+    assert licenses.find(docs.limit(0)).count() == 0
