@@ -404,6 +404,22 @@ def speed_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.speed_map(_clean(spark, data_dir))
 
 
+def waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.waiting_times(_clean(spark, data_dir))
+
+
+def line_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.line_scorecard(_clean(spark, data_dir))
+
+
+def engine_idling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.engine_idling(_clean(spark, data_dir))
+
+
+def mileage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.mileage_audit(_clean(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- layouts and refreshes
 
 

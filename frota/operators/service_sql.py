@@ -65,6 +65,85 @@ SELECT celula_lat, celula_lon, periodo_dia, count(*) AS registros, count(DISTINC
 FROM cells JOIN usual USING (celula_lat, celula_lon) GROUP BY celula_lat, celula_lon, periodo_dia
 """)
 
+_INTERVALS = """
+, known AS (
+    SELECT DISTINCT linha_brt, sentido_trajeto, codigo_veiculo, data_gps, data_hora_gps AS t,
+           floor(CAST(latitude AS DECIMAL(18, 6)) * 100) AS y, floor(CAST(longitude AS DECIMAL(18, 6)) * 100) AS x
+    FROM clean_pings WHERE latitude BETWEEN -23.0 AND -22.7 AND longitude BETWEEN -43.8 AND -43.1
+      AND linha_brt <> '' AND sentido_trajeto <> 'DESCONHECIDO'
+), arrivals AS (
+    SELECT * FROM known
+    QUALIFY coalesce(t - lag(t) OVER (PARTITION BY linha_brt, sentido_trajeto, y, x, codigo_veiculo ORDER BY t) > INTERVAL 600 SECOND, true)
+), intervals AS (
+    SELECT *, epoch(t - lag(t) OVER (PARTITION BY linha_brt, sentido_trajeto, y, x, data_gps ORDER BY t)) / 60 AS m FROM arrivals
+)
+"""
+
+WAITING_TIMES_SQL = with_clean(_INTERVALS + """
+SELECT linha_brt, sentido_trajeto,
+       CASE WHEN hour(t) BETWEEN 6 AND 9 THEN 'PICO_MANHA' WHEN hour(t) BETWEEN 10 AND 16 THEN 'FORA_PICO'
+            WHEN hour(t) BETWEEN 17 AND 20 THEN 'PICO_TARDE' WHEN hour(t) >= 21 THEN 'NOITE' ELSE 'MADRUGADA' END AS periodo_dia,
+       count(*) AS intervalos, avg(m) AS intervalo_medio_min, sum(m * m) / nullif(2 * sum(m), 0) AS espera_media_min,
+       avg(m) / 2 AS espera_regular_min
+FROM intervals WHERE m IS NOT NULL GROUP BY ALL
+""")
+
+LINE_SCORECARD_SQL = with_clean(_INTERVALS + f"""
+, weeks AS (
+    SELECT linha_brt, CAST(date_trunc('week', data_gps) AS DATE) AS semana, count(DISTINCT codigo_veiculo) AS veiculos,
+           count(*) AS registros, avg(velocidade_kmh) AS velocidade_media
+    FROM clean_pings WHERE linha_brt <> '' GROUP BY ALL
+), short AS (
+    SELECT linha_brt, date_trunc('week', data_gps) AS semana, count(*) AS horas FROM ({SERVICE_SHORTFALLS_SQL}) GROUP BY ALL
+), bunched AS (
+    SELECT linha_brt, date_trunc('week', data_gps) AS semana, sum(minutos) AS minutos FROM ({LINE_BUNCHING_SQL}) GROUP BY ALL
+), waits AS (
+    SELECT linha_brt, date_trunc('week', data_gps) AS semana, sum(m * m) / nullif(2 * sum(m), 0) AS espera, avg(m) / 2 AS regular
+    FROM intervals WHERE m IS NOT NULL GROUP BY ALL
+)
+SELECT linha_brt, semana, veiculos, registros, velocidade_media, coalesce(horas, 0) AS horas_deficit,
+       CAST(coalesce(minutos, 0) AS BIGINT) AS minutos_agrupados, espera AS espera_media_min, regular AS espera_regular_min
+FROM weeks LEFT JOIN short USING (linha_brt, semana) LEFT JOIN bunched USING (linha_brt, semana) LEFT JOIN waits USING (linha_brt, semana)
+""")
+
+ENGINE_IDLING_SQL = with_clean("""
+, moments AS (
+    SELECT codigo_veiculo, data_gps, data_hora_gps AS t,
+           bool_and(coalesce(status_ignicao = 'LIGADO' AND velocidade_kmh = 0, false)) AS ocioso
+    FROM clean_pings GROUP BY ALL
+), steps AS (
+    SELECT *, epoch(lead(t) OVER w - t) AS s, ocioso AND lead(ocioso) OVER w AS parado
+    FROM moments WINDOW w AS (PARTITION BY codigo_veiculo ORDER BY t)
+)
+SELECT codigo_veiculo, data_gps, coalesce(sum(s) FILTER (s <= 600), 0) / 60 AS minutos_observados,
+       coalesce(sum(s) FILTER (s <= 600 AND parado), 0) / 60 AS minutos_ociosos,
+       coalesce(sum(s) FILTER (s <= 600 AND parado), 0) / sum(s) FILTER (s <= 600) * 100 AS percentual_ocioso
+FROM steps GROUP BY ALL
+""")
+
+MILEAGE_AUDIT_SQL = with_clean("""
+, positions AS (
+    SELECT codigo_veiculo, data_gps, data_hora_gps AS t, latitude, longitude, max(hodometro_km) AS km FROM clean_pings GROUP BY ALL
+), readings AS (
+    SELECT codigo_veiculo, data_gps, t, radians(avg(latitude)) AS lat, radians(avg(longitude)) AS lon, max(km) AS km
+    FROM positions GROUP BY ALL
+), moves AS (
+    SELECT *, epoch(t - lag(t) OVER w) / 24 AS alcance, 2 * 6371 * asin(sqrt(sin((lat - lag(lat) OVER w) / 2) ** 2
+               + cos(lat) * cos(lag(lat) OVER w) * sin((lon - lag(lon) OVER w) / 2) ** 2)) AS d
+    FROM readings WINDOW w AS (PARTITION BY codigo_veiculo, data_gps ORDER BY t)
+), driven AS (
+    SELECT codigo_veiculo, data_gps, sum(d) FILTER (d <= alcance) AS km_gps, count(*) FILTER (d > alcance) AS saltos
+    FROM moves GROUP BY ALL
+), changes AS (
+    SELECT codigo_veiculo, data_gps, km - lag(km) OVER w AS mudanca, epoch(t - lag(t) OVER w) / 24 AS alcance
+    FROM readings WHERE km IS NOT NULL WINDOW w AS (PARTITION BY codigo_veiculo, data_gps ORDER BY t)
+), counted AS (
+    SELECT codigo_veiculo, data_gps, coalesce(sum(mudanca) FILTER (abs(mudanca) <= alcance), 0) AS km_hodometro FROM changes GROUP BY ALL
+)
+SELECT codigo_veiculo, data_gps, coalesce(km_gps, 0) AS km_gps, saltos, km_hodometro, km_hodometro - coalesce(km_gps, 0) AS diferenca_km
+FROM driven LEFT JOIN counted USING (codigo_veiculo, data_gps)
+""")
+
 # Clean pings drop the arrival time, so the raw rows that pass the same rules are read again with it.
 HOURLY_RESTATEMENTS_SQL = """
 WITH pings AS (

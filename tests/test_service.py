@@ -15,6 +15,10 @@ REPORTS = [
     (jobs.service_shortfalls, service_sql.SERVICE_SHORTFALLS_SQL),
     (jobs.speed_map, service_sql.SPEED_MAP_SQL),
     (jobs.hourly_restatements, service_sql.HOURLY_RESTATEMENTS_SQL),
+    (jobs.waiting_times, service_sql.WAITING_TIMES_SQL),
+    (jobs.line_scorecard, service_sql.LINE_SCORECARD_SQL),
+    (jobs.engine_idling, service_sql.ENGINE_IDLING_SQL),
+    (jobs.mileage_audit, service_sql.MILEAGE_AUDIT_SQL),
 ]
 
 
