@@ -87,6 +87,28 @@ def test_keys_of_one_case_are_random_strings(spark):
     assert not any(found[i] for i in range(80, 120))
 
 
+def test_ordinary_names_are_seldom_reported_as_random_strings(spark):
+    """Names, paths and titles made up for the test, with random keys among them."""
+    dice = random.Random(12)
+    words = """customer invoice summary winter holiday kitchen garden mountain bicycle history science engine planet letter music
+    window market bridge animal doctor school summer coffee travel camera budget quarter financial meeting notes release""".split()
+
+    def name(i):
+        parts = [dice.choice(words).capitalize() for _ in range(dice.randrange(3, 7))] + [str(dice.randrange(1, 2030))]
+        return dice.choice(["", "-", "/", "_"]).join(parts if i % 2 else [parts[-1], *parts[:-1]])
+
+    names = [found for found in map(name, range(600)) if len(found) >= 20]
+    names += ["HelloWorldExample123Test", "docs/Chapter12/Section3/index", "Q3-2024-Financial-Report"]
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["".join(dice.choices(signs, k=44)) for _ in range(60)]
+    texts = [f"We saw {text} in the old folder yesterday." for text in names + keys]
+    for rows, least in ((texts, 54), (texts[:len(names)], 0)):
+        docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+        found = {row.doc_id for row in secrets.find(docs).collect() if row.spans}
+        wrong = sum(i < len(names) for i in found)
+        assert wrong <= max(3, 0.1 * len(found)) and len(found) - wrong >= least, (wrong, len(found))
+
+
 def test_licences_follow_ordered_sentences(spark):
     mit = [licenses.SENTENCES["mit-grant"], licenses.SENTENCES["mit-keep"]]
     texts = {1: "Some text\nReleased under the MIT License.", 2: ". ".join(mit), 3: ". ".join(reversed(mit)), 4: None, 5: "",
