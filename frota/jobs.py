@@ -17,7 +17,7 @@ from frota.operators import analytics, clean, identity, marts, quality, reports,
 from frota.plans import builds, refresh
 from frota.plans.store import TableStore
 from frota.schemas import CLEAN_COLUMNS
-from frota.sources import landing, payloads, tables
+from frota.sources import backfill, landing, payloads, tables
 from frota.streaming import jobs as streams
 
 
@@ -224,6 +224,22 @@ def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.strict_load(tables.landing_csv(spark, data_dir), f"{out}/raw_pings")
 
 
+def outage_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages of the production feed and what fills them.
+
+    The recovered records are stored anew in each run, and the view
+    ``raw_pings`` appends them to the landed pings, so none is there twice.
+    """
+    landed = _landed(spark, data_dir)
+    store = _store(spark, "outage_backfill", data_dir)
+    store.replace(backfill.outages(landed), "outages")
+    gaps = store.table("outages")
+    store.replace(backfill.recovered_pings(gaps, tables.landing_csv(spark, data_dir)), "recovered_pings")
+    recovered = store.table("recovered_pings")
+    landing.accumulate_snapshots(recovered.drop("inicio"), landed).createOrReplaceTempView("raw_pings")
+    return backfill.outage_report(gaps, recovered)
+
+
 # --------------------------------------------------------------------------- data-quality checks
 
 

@@ -90,10 +90,11 @@ def parsed_records(files: DataFrame) -> DataFrame:
     return recs.withColumn("motivo", reason)
 
 
-def csv_scan(files: DataFrame) -> DataFrame:
-    """Typed records of landing files; short rows kept with missing fields NULL,
-    records with extra fields or malformed numbers left out."""
-    recs = parsed_records(files).filter(F.col("motivo").isNull() | (F.col("motivo") == REASON_SHORT))
+def csv_scan(files: DataFrame, short_rows: bool = True) -> DataFrame:
+    """Typed records of landing files; short rows kept with missing fields NULL
+    (or left out), records with extra fields or malformed numbers left out."""
+    kept = F.col("motivo").isNull()
+    recs = parsed_records(files).filter(kept | (F.col("motivo") == REASON_SHORT) if short_rows else kept)
     out = []
     for c in RAW_COLUMNS:
         v = F.col("f")[c]
