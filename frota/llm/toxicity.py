@@ -53,8 +53,9 @@ class ToxicityModel:
         return place
 
     def score(self, texts: Sequence[str], place: np.ndarray) -> np.ndarray:
-        found = presence(texts, place, len(self.grams)).astype(np.float32)
-        return sigmoid(found @ self.weights + self.offset)
+        """Scores that do not depend on the other texts of the batch: each row is added up alone, in one order."""
+        found = presence(texts, place, len(self.grams))
+        return sigmoid(np.where(found, self.weights, 0.0).sum(axis=1, dtype=np.float64) + self.offset)
 
 
 def _class_counts(sample: DataFrame) -> DataFrame:
