@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota import session
-from frota.operators import analytics, clean, identity, marts, quality, reports, service
+from frota.operators import analytics, clean, identity, marts, quality, reports, service, travel
 from frota.plans import builds, refresh
 from frota.plans.store import TableStore
 from frota.schemas import CLEAN_COLUMNS
@@ -436,6 +436,18 @@ def mileage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.mileage_audit(_clean(spark, data_dir))
 
 
+def travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return travel.travel_times(_clean(spark, data_dir))
+
+
+def arrival_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return travel.arrival_forecast(_clean(spark, data_dir))
+
+
+def stop_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return travel.stop_places(_clean(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- layouts and refreshes
 
 
@@ -561,6 +573,11 @@ def stream_gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_gold_checks(spark, tables.stream_path(data_dir, "landed_pings"), root, trigger=AVAILABLE_NOW)
 
 
+def stream_geofence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "stream_geofence_alerts")
+    return streams.stream_geofence_alerts(spark, tables.stream_path(data_dir, "landed_pings"), root, trigger=AVAILABLE_NOW)
+
+
 def stream_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies what is new since the last run and reports the stored tables, which keep their place."""
     session.prepare(spark)

@@ -11,7 +11,7 @@ so the two always agree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -211,6 +211,33 @@ def check_geofence(clean: DataFrame) -> DataFrame:
             .groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("invalid_count")))
 
 
+def city_stretches(clean: DataFrame) -> DataFrame:
+    """Each vehicle's stretches inside and outside the city box (`fora`), cut at midnight.
+
+    At one moment a vehicle is outside when all its pings then are.
+    """
+    day = ["codigo_veiculo", "data_gps"]
+    moments = clean.groupBy(*day, F.col("data_hora_gps").alias("inicio")).agg(
+        F.bool_and(outside_city(F.col("latitude"), F.col("longitude"))).alias("fora"), F.count(F.lit(1)).alias("registros"))
+    return _alternating(moments.withColumn("fim", F.col("inicio")), day)
+
+
+def _alternating(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Joins successive rows that agree on `fora`."""
+    order = Window.partitionBy(*keys).orderBy("inicio")
+    changed = rows.withColumn("mudou", F.when(F.col("fora") != F.lag("fora").over(order), 1).otherwise(0))
+    return changed.withColumn("trecho", F.sum("mudou").over(order)).groupBy(*keys, "trecho", "fora").agg(
+        F.min("inicio").alias("inicio"), F.max("fim").alias("fim"), F.sum("registros").alias("registros")).drop("trecho")
+
+
+def geofence_alerts(stretches: DataFrame) -> DataFrame:
+    """One alert for each time a vehicle leaves the city, open (`retorno` NULL) until it is seen inside again."""
+    whole = _alternating(stretches, ["codigo_veiculo"])
+    back = F.lead("inicio").over(Window.partitionBy("codigo_veiculo").orderBy("inicio"))
+    return whole.withColumn("retorno", back).where("fora").select(
+        "codigo_veiculo", "inicio", F.col("fim").alias("ultimo_fora"), "retorno", "registros")
+
+
 def type_name(data_type: T.DataType) -> str:
     """Lower-case type name; timestamps with or without a zone are both ``timestamp``."""
     name = data_type.simpleString().lower()

@@ -159,3 +159,43 @@ SELECT CAST(t AS DATE) AS data_gps, CAST(hour(t) AS BIGINT) AS hora_gps,
        avg(v) FILTER (cedo) AS velocidade_inicial, avg(v) AS velocidade_final, max(chegada) AS ultima_alteracao
 FROM timed GROUP BY ALL
 """
+
+TRAVEL_TIMES_SQL = with_clean("""
+, known AS (
+    SELECT DISTINCT codigo_veiculo, linha_brt, sentido_trajeto, data_hora_gps AS t,
+           CAST(floor(CAST(latitude AS DECIMAL(18, 6)) * 100) / 100 AS DECIMAL(5, 2)) AS y,
+           CAST(floor(CAST(longitude AS DECIMAL(18, 6)) * 100) / 100 AS DECIMAL(5, 2)) AS x
+    FROM clean_pings WHERE latitude BETWEEN -23.0 AND -22.7 AND longitude BETWEEN -43.8 AND -43.1
+      AND linha_brt <> '' AND sentido_trajeto <> 'DESCONHECIDO'
+), gaps AS (
+    SELECT *, CASE WHEN t - lag(t) OVER w > INTERVAL 600 SECOND THEN 1 ELSE 0 END AS quebra
+    FROM known WINDOW w AS (PARTITION BY codigo_veiculo, linha_brt, sentido_trajeto ORDER BY t)
+), stretches AS (
+    SELECT *, sum(quebra) OVER (PARTITION BY codigo_veiculo, linha_brt, sentido_trajeto ORDER BY t) AS trecho FROM gaps
+), visits AS (
+    SELECT codigo_veiculo, linha_brt, sentido_trajeto, trecho, y, x, min(t) AS t FROM stretches GROUP BY ALL
+), journeys AS (
+    SELECT o.linha_brt, o.sentido_trajeto, o.y AS origem_lat, o.x AS origem_lon, d.y AS destino_lat, d.x AS destino_lon,
+           CASE WHEN hour(o.t) BETWEEN 6 AND 9 THEN 'PICO_MANHA' WHEN hour(o.t) BETWEEN 10 AND 16 THEN 'FORA_PICO'
+                WHEN hour(o.t) BETWEEN 17 AND 20 THEN 'PICO_TARDE' WHEN hour(o.t) >= 21 THEN 'NOITE' ELSE 'MADRUGADA' END AS periodo_dia,
+           epoch(d.t - o.t) / 60 AS minutos
+    FROM visits o JOIN visits d USING (codigo_veiculo, linha_brt, sentido_trajeto, trecho) WHERE d.t > o.t
+)
+SELECT linha_brt, sentido_trajeto, origem_lat, origem_lon, destino_lat, destino_lon, periodo_dia, count(*) AS viagens,
+       median(minutos) AS minutos_mediana, quantile_disc(minutos, 0.9) AS minutos_p90
+FROM journeys GROUP BY ALL
+""")
+
+GEOFENCE_ALERTS_SQL = with_clean("""
+, moments AS (
+    SELECT codigo_veiculo, data_hora_gps AS t, count(*) AS n,
+           bool_and(NOT (latitude BETWEEN -23.0 AND -22.7 AND longitude BETWEEN -43.8 AND -43.1)) AS fora
+    FROM clean_pings GROUP BY ALL
+), returns AS (
+    SELECT *, min(CASE WHEN NOT fora THEN t END) OVER (
+        PARTITION BY codigo_veiculo ORDER BY t ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS retorno
+    FROM moments
+)
+SELECT codigo_veiculo, min(t) AS inicio, max(t) AS ultimo_fora, retorno, CAST(sum(n) AS BIGINT) AS registros
+FROM returns WHERE fora GROUP BY codigo_veiculo, retorno
+""")

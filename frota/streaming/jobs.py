@@ -254,6 +254,29 @@ def stream_gold_checks(spark: SparkSession, source: str, root: str, max_files: i
         F.col("camada").alias("tabela"), "coluna", "tipo", "falhas", "linhas_com_falha", "status")
 
 
+def stream_geofence_alerts(spark: SparkSession, source: str, root: str, max_files: int | None = None,
+                           file_glob: str | None = None, trigger: dict | None = None, wait: bool = True) -> DataFrame:
+    """Keep a table of alerts for vehicles that leave the city, closed when they return.
+
+    Each vehicle's stretches inside and outside are stored by date, and a batch
+    makes anew only those of the dates it touches.  The alerts are joined from
+    these stretches, so a late ping also splits, joins or removes earlier
+    alerts.  A replayed batch gives the same table.
+    """
+    store = TableStore(spark, root)
+    refresh = DateRefresh(store, {"city_stretches": MartSpec(quality.city_stretches, "data_gps")})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        refresh.apply(str(batch_id), batch)
+        store.replace(quality.geofence_alerts(refresh.table("city_stretches")), "geofence_alerts")
+
+    stream = read_landed_stream(spark, source, max_files, file_glob)
+    _finish(_run(stream, f"{root}/_checkpoints/geofence_alerts", handle, trigger or EVERY_MINUTE), wait)
+    if store.exists("geofence_alerts"):
+        return store.table("geofence_alerts")
+    return quality.geofence_alerts(refresh.table("city_stretches"))
+
+
 # Pings that a row of each mart stands for.
 PINGS_OF = {"trips_full": "total_registros_gps", "hourly_full": "total_registros_gps", "lines_compact": "total_viagens"}
 

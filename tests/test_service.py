@@ -19,6 +19,8 @@ REPORTS = [
     (jobs.line_scorecard, service_sql.LINE_SCORECARD_SQL),
     (jobs.engine_idling, service_sql.ENGINE_IDLING_SQL),
     (jobs.mileage_audit, service_sql.MILEAGE_AUDIT_SQL),
+    (jobs.travel_times, service_sql.TRAVEL_TIMES_SQL),
+    (jobs.stream_geofence_alerts, service_sql.GEOFENCE_ALERTS_SQL),
 ]
 
 
@@ -64,6 +66,16 @@ def test_marts_stay_equal_to_a_rebuild_after_late_rows(spark, sf0001, tmp_path):
         assert_same(refresh.table(name).drop("dbt_updated_at"), expected.toPandas(), rel=1e-9, abs_=1e-9)
 
 
+def test_alerts_follow_late_pings_and_replays(spark, sf0001, tmp_path):
+    landed = tables.landed_pings(spark, sf0001)
+    source, root = str(tmp_path / "source"), str(tmp_path / "tables")
+    late = landed.where("hash(arquivo) % 3 = 0")
+    for rows in (landed.exceptAll(late), late, landed.limit(0)):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        alerts = streams.stream_geofence_alerts(spark, source, root, trigger={"availableNow": True})
+    assert_same(alerts, duck(sf0001, service_sql.GEOFENCE_ALERTS_SQL))
+
+
 def test_streamed_gold_checks_equal_the_stored_ones(spark, sf0001):
     got = jobs.stream_gold_checks(spark, sf0001).collect()
     expected = {tuple(row) for row in jobs.gold_checks(spark, sf0001).collect()}
