@@ -20,7 +20,8 @@ from frota.llm.batches import by_tile, deal_tiles, spanning_roots
 from frota.llm.links import FOUND, classes
 
 _BLOCKS = 8
-_ROWS = 2048
+#: A tile holds about this many coordinates (8 MB as doubles), whatever the vectors' width.
+_COORDINATES = 1 << 20
 _PAIRS = 1 << 16
 _PIECE = 1 << 18
 
@@ -129,7 +130,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
              .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"),
                   F.first("embedding").alias("embedding")).withColumn("width", F.size("embedding")).checkpoint())
     cells = _cells(nodes.drop("first_id"), cosine)
-    found = by_tile(deal_tiles(cells, "place", F.lit(1), _ROWS), "place",
+    found = by_tile(deal_tiles(cells, "place", F.col("width"), _COORDINATES), "place",
                     lambda table: compare_vectors(table, cosine), FOUND).checkpoint()
     done = rows.select("vec_id", "node").join(classes(nodes, found), "node", "left")
     component = F.coalesce("class_id", "vec_id")

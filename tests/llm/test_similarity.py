@@ -74,7 +74,7 @@ def test_near_duplicates_equal_brute_force(spark, corpus):
 def test_pairs_count_once_where_a_part_is_empty(spark, monkeypatch):
     """Groups of four, dealt into four or more parts, of which some stay empty."""
     monkeypatch.setattr(near_duplicates, "_TILE_BYTES", 4096)
-    monkeypatch.setattr(embedding_duplicates, "_ROWS", 2)
+    monkeypatch.setattr(embedding_duplicates, "_COORDINATES", 2 * 8)
     texts = [(i, " ".join(f"g{i // 4}w{k}" for k in range(60)) + f" end{i}") for i in range(40)]
     found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {row.doc_id: (row.class_id, row.n_links) for row in found} == {i: (i // 4 * 4, 3) for i in range(40)}
