@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from frota.llm.batches import by_tile, deal_tiles, spanning_roots
 from frota.llm.links import FOUND, classes
 
-_BLOCKS = 8
+_BLOCKS = 4
 #: A tile holds about this many coordinates (8 MB as doubles), whatever the vectors' width.
 _COORDINATES = 1 << 20
 _PAIRS = 1 << 16
