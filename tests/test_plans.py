@@ -64,3 +64,23 @@ def test_refresh_reads_prune_date_partitions(spark, raw, tmp_path):
     # One scan of the stored pings, pruned by date; the small record of loads is read whole.
     assert len(partition_filters) == 1 and "data_gps" in partition_filters[0]
     assert any("EqualTo(hora_gps,10)" in line for line in p.splitlines() if "PushedFilters" in line)
+
+
+def test_refresh_sends_no_load_to_a_single_task(raw, tmp_path):
+    """All pings of a load share its name, so joins with the names and dates of a load must not shuffle the pings."""
+    from pyspark.sql import functions as F
+
+    from frota.plans import refresh
+    from frota.plans.store import TableStore
+
+    plans = []
+
+    def days(pings):
+        plans.append(plan(pings))
+        return pings.groupBy("data_gps").agg(F.count(F.lit(1)).alias("registros"))
+
+    kept = refresh.DateRefresh(TableStore(raw.sparkSession, str(tmp_path)), {"days": refresh.MartSpec(days, "data_gps")})
+    kept.apply("0", raw)
+    for text in (plans[0], plan(kept.stored_clean())):
+        assert "BroadcastHashJoin" in text
+        assert "SortMergeJoin LeftSemi" not in text
