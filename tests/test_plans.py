@@ -84,3 +84,13 @@ def test_refresh_sends_no_load_to_a_single_task(raw, tmp_path):
     for text in (plans[0], plan(kept.stored_clean())):
         assert "BroadcastHashJoin" in text
         assert "SortMergeJoin LeftSemi" not in text
+
+
+def test_pings_move_to_their_date_before_the_key_is_added(raw):
+    """The key is random text, which does not compress."""
+    conf = raw.sparkSession.conf
+    conf.set("spark.sql.adaptive.enabled", "true")  # without it Spark ignores the hint
+    text = clean.clean_pings(raw, by_date=True)._jdf.queryExecution().optimizedPlan().toString()
+    conf.set("spark.sql.adaptive.enabled", "false")
+    assert "RebalancePartitions" in text
+    assert text.index("md5(") < text.index("RebalancePartitions")
