@@ -111,3 +111,31 @@ def test_components_of_stars_loops_and_pairs(spark):
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {5: 5, 9: 1, 1: 1, 2: 1, 3: 3, 4: 3}
     assert connected_components(links.where(F.lit(False))).count() == 0
+
+
+def test_pings_are_stored_without_a_sort_by_date(spark, tmp_path):
+    """A sort by folder holds all rows of a task in memory; Spark leaves it out where several folders may be open."""
+    from frota.operators.clean import clean_pings
+    from frota.plans import builds, refresh
+
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    class Watched(TableStore):
+        def replace(self, *args, **options):
+            seen.append(int(spark.conf.get(name)))
+            return super().replace(*args, **options)
+
+    def prepare(raw, keep):
+        seen.append(int(spark.conf.get(name)))
+        return clean_pings(raw, keep, by_date=True)
+
+    before = spark.conf.get(name)
+    raw = spark.createDataFrame([("A", "P", -22.9, -43.2, f"2026-01-0{day} 10:00:00", 5.0) for day in (1, 2, 3)],
+                                "codigo string, placa string, latitude double, longitude double, dataHora string, velocidade double")
+    raw = raw.select(*[F.col(f.name) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA])
+    assert builds.store_clean_pings(Watched(spark, str(tmp_path / "batch")), raw).count() == 3
+    loads = refresh.DateRefresh(TableStore(spark, str(tmp_path / "loads")), {}, prepare=prepare)
+    loads.apply("0", raw)
+    assert loads.stored_clean().count() == 3
+    assert seen[0] > 1 and seen[1] > 1
+    assert spark.conf.get(name) == before
