@@ -40,6 +40,19 @@ def test_bunching_is_found_at_the_date_line_and_near_the_pole(spark):
     assert found == {("a", "b"), ("c", "d")}
 
 
+def test_bunching_copies_few_positions_and_finds_each_pair(spark):
+    """Vehicles 0.9 km apart, also across the edges of cubes; only neighbours are within reach."""
+    pings = spark.range(400).selectExpr(
+        "lpad(id * 7 % 400, 3, '0') AS codigo_veiculo", "-22.9D AS latitude", "-43.8D + id * 0.9D / 102.4D AS longitude",
+        "'1' AS linha_brt", "'IDA' AS sentido_trajeto", "DATE '2026-01-01' AS data_gps", "TIMESTAMP '2026-01-01 10:00:30' AS data_hora_gps")
+    found = service.line_bunching(pings).collect()
+    assert {(row.veiculo_a, row.veiculo_b) for row in found} == {
+        tuple(sorted((f"{i * 7 % 400:03}", f"{(i + 1) * 7 % 400:03}"))) for i in range(399)}
+    assert len(found) == 399
+    plan = service.line_bunching(pings)._jdf.queryExecution().optimizedPlan().toString()
+    assert "origem" in plan  # positions are copied to higher cubes only
+
+
 def test_strict_load_refuses_whole_files(spark, tmp_path):
     header = ",".join(landing.RAW_COLUMNS)
     good = "A1,P1,10,-22.9,-43.2,2026-01-01 10:00:00,10.5,1,I,r,1.0,N,L,50,30,2026-01-01 10:00:05"
